@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from cuadre.ingest import queries as ingest
+from cuadre.learning import queries as learning
 from cuadre.marts import queries as marts
 from cuadre.plans import drills
 from cuadre.plans import queries as plans
@@ -17,7 +18,7 @@ from cuadre.streaming import queries as streaming
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (ingest, staging, quality, marts, plans, drills, streaming)
+    for module in (ingest, staging, quality, marts, learning, plans, drills, streaming)
     for name, function in vars(module).items()
     if inspect.getmodule(function) is module and not name.startswith("_")
 }
