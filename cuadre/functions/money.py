@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 HALF_CENT = 0.005
 
-_SETTLED_DECIMALS = 6
+_PARTS_PER_PESO = 1e6
 _RELATIVE_NOISE = 1e-13
 
 
 def settle(amount: Column) -> Column:
-    """Clear a computed amount of floating-point noise."""
-    return F.round(amount, _SETTLED_DECIMALS)
+    """Clear a computed amount of floating-point noise, far more cheaply than ``round`` would."""
+    pesos = F.rint(amount) + 0.0  # Adding zero turns -0.0 into 0.0.
+    return F.nanvl(pesos + F.rint((amount - pesos) * _PARTS_PER_PESO) / _PARTS_PER_PESO, amount)
 
 
 def total(amount: Column | str) -> Column:

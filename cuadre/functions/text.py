@@ -25,14 +25,15 @@ def is_filled(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
-def has_words(text: Column) -> Column:
+def has_words(text: Column | str) -> Column:
     """Whether ``fold`` would leave anything, at a fraction of the cost of folding."""
-    return text.rlike(f"[^{_SPACE}]")
+    return _starts_visibly(text) | F.rlike(text, F.lit(f"[^{_SPACE}]"))
 
 
 def has_content(cells: Column | str) -> Column:
     """Whether any cell of a worksheet row holds more than white space."""
-    return F.concat_ws("", cells).rlike(f"[^{_BLANK}]")
+    first = F.coalesce(F.get(cells, 0), F.lit(""))
+    return _starts_visibly(first) | F.concat_ws("", cells).rlike(f"[^{_BLANK}]")
 
 
 def fold(text: Column | str) -> Column:
@@ -40,7 +41,7 @@ def fold(text: Column | str) -> Column:
 
     Accents are kept: they tell Spanish words and names apart.
     """
-    return blank_to_null(F.trim(F.regexp_replace(F.lower(text), f"{_SPACE}+", " ")))
+    return F.when(has_words(text), F.trim(F.regexp_replace(F.lower(text), f"{_SPACE}+", " ")))
 
 
 def fold_label(text: Column | str) -> Column:
@@ -61,3 +62,8 @@ def choose(key: Column, options: Mapping[str, object]) -> Column:
     for name, value in others:
         chosen = chosen.when(key == name, F.lit(value))
     return chosen
+
+
+def _starts_visibly(text: Column | str) -> Column:
+    """Whether the text starts with visible ASCII. Most does, and then needs no pattern matched."""
+    return (F.col(text) if isinstance(text, str) else text).between("!", "~")

@@ -101,7 +101,7 @@ def fetch_profiles(grid: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> DataFra
 
 
 def good_fetches(grid: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> DataFrame:
-    """The fetches whose status is ``ok``, with their ``header`` cells and the ``lanes`` they use."""
+    """The fetches whose status is ``ok``, with their ``header`` cells and ``lanes``."""
     row_num = F.col("row_num")
     could_be_header = row_num.isin(sorted({sheet.header_row for sheet in sheets}))
     return (
@@ -114,9 +114,10 @@ def good_fetches(grid: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> DataFrame
 
 def data_rows(grid: DataFrame, fetches: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> DataFrame:
     """The data rows of some of the ``good_fetches``, each with the other columns of its fetch."""
-    rows = grid.where(is_configured(sheets) & is_data_row(sheets)).select(*FETCH, "row_num", "cells")
+    filled = grid.where(is_configured(sheets) & is_data_row(sheets))
+    rows = filled.select(*FETCH, "row_num", "cells").distinct()
     copies = fetches.withColumn("lane", F.explode("lanes")).drop("lanes")
-    return rows.distinct().withColumn("lane", _lane()).join(copies, [*FETCH, "lane"]).drop("lane")
+    return rows.withColumn("lane", _lane()).join(copies, [*FETCH, "lane"]).drop("lane")
 
 
 def promote_headers(grid: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> DataFrame:

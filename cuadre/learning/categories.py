@@ -40,7 +40,9 @@ def fit_category_rules(expenses: DataFrame) -> DataFrame:
     )
 
 
-def predict_categories(expenses: DataFrame, rules: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def predict_categories(
+    expenses: DataFrame, rules: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Each expense's position and ``carry`` columns with its ``predicted_category``."""
     votes = rules.select("clue", F.struct("confidence", "category").alias("vote"))
     clues = _with_clues(expenses).select(*POSITION, *carry, "clue")

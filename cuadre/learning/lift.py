@@ -33,7 +33,9 @@ _CHANNEL = ("workbook_id", "channel")
 _MARKET_WEIGHT = 20
 
 
-def incremental_lift(sales: DataFrame, campaigns: DataFrame, as_of: date = CLOSING_DATE) -> DataFrame:
+def incremental_lift(
+    sales: DataFrame, campaigns: DataFrame, as_of: date = CLOSING_DATE
+) -> DataFrame:
     """Every campaign's sessions and revenue beside their baselines.
 
     ``z_score`` is the excess of sessions in standard errors: below about 2 it may well be chance.
@@ -51,13 +53,13 @@ def incremental_lift(sales: DataFrame, campaigns: DataFrame, as_of: date = CLOSI
             total("revenue").alias("revenue"),
         )
     )
-    variance = F.expr("baseline_sessions * (1 + expected / evidence)")
+    error = F.expr("sqrt(baseline_sessions * (1 + expected / evidence))")
     estimates = (
         salted_join(earned, _usual_trade(earned), _CHANNEL, ["campaign_id"])
         .withColumn("baseline_sessions", F.expr("usual_share * expected"))
         .withColumn("baseline_clp", F.expr("baseline_sessions * mean_price"))
         .withColumn("incremental_clp", F.expr("revenue - baseline_clp"))
-        .withColumn("z_score", F.try_divide(F.expr("sessions - baseline_sessions"), F.sqrt(variance)))
+        .withColumn("z_score", F.try_divide(F.expr("sessions - baseline_sessions"), error))
     )
     figures = (
         "credited_days",

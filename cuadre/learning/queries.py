@@ -46,7 +46,9 @@ def campaign_incremental_lift(spark: SparkSession, root: str) -> DataFrame:
     return lift.incremental_lift(read_sales(spark, root), read_input(spark, root, "campaigns"))
 
 
-def return_probability_model(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def return_probability_model(
+    spark: SparkSession, root: str, output: str | None = None
+) -> DataFrame:
     """How likely each client was, at the cutoff, to come back within 180 days."""
     sales, folder = read_sales(spark, root), output or scratch_folder(spark, "return-model")
     ReturnModel.fit(sales, CUTOFF).save(spark, folder)
@@ -56,7 +58,7 @@ def return_probability_model(spark: SparkSession, root: str, output: str | None
 def expense_category_model(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """A category for every expense, to fill in those that the owners left blank."""
     expenses = read_staged(spark, root, EXPENSES).withColumns(
-        {"split": _split(has_words(F.col("category")), "unlabelled"), "label": fold("category")}
+        {"split": _split(has_words("category"), "unlabelled"), "label": fold("category")}
     )
     rules = Table(spark, output or scratch_folder(spark, "category-model"))
     rules.overwrite(categories.fit_category_rules(expenses.where("split = 'train'")))

@@ -58,7 +58,8 @@ class ReturnModel:
         if examples.isEmpty():
             return cls(horizon_days, 0.0, {})
         fitted = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(examples)
-        return cls(horizon_days, fitted.intercept, dict(zip(_FEATURES, fitted.coefficients.tolist())))
+        weights = dict(zip(_FEATURES, fitted.coefficients.toArray().tolist()))
+        return cls(horizon_days, fitted.intercept, weights)
 
     def score(self, sales: DataFrame, cutoff: date) -> DataFrame:
         """Each client known at ``cutoff`` with a probability, and whether they did return."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.catalog import SALE_SHEETS
@@ -50,7 +50,7 @@ def revenue_facts(sales: DataFrame) -> DataFrame:
 
 def with_client(sales: DataFrame) -> DataFrame:
     """The sales that have a client key, tested on the name to spare folding it twice."""
-    return sales.where(has_words(F.col("client_name")))
+    return sales.where(has_words("client_name"))
 
 
 def dated(entries: DataFrame) -> DataFrame:
@@ -58,7 +58,11 @@ def dated(entries: DataFrame) -> DataFrame:
     return computed_once(entries, "transaction_date").where("transaction_date IS NOT NULL")
 
 
+def is_on_the_books(day: Column, as_of: date) -> Column:
+    """Whether a date is neither a booking after ``as_of`` nor in a mistyped year."""
+    return day.between(EARLIEST_PLAUSIBLE_DATE, as_of)
+
+
 def on_the_books(sales: DataFrame, as_of: date = CLOSING_DATE) -> DataFrame:
-    """The sales that had taken place by ``as_of``: no future bookings, no mistyped years."""
-    is_past = F.col("transaction_date").between(EARLIEST_PLAUSIBLE_DATE, as_of)
-    return dated(sales).where(is_past)
+    """The sales that had taken place by ``as_of``."""
+    return dated(sales).where(is_on_the_books(F.col("transaction_date"), as_of))

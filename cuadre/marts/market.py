@@ -24,37 +24,32 @@ def filter_cube(sales: DataFrame) -> DataFrame:
     """Sales, revenue and clients per workbook for every subset of year, line and payment method.
 
     ``rolled_up`` tells a dimension left out from a null value: it adds 4 for the year, 2 for the
-    line and 1 for the payment method. Sales are summed per client before being fanned out.
+    line and 1 for the payment method. ``cube`` with a distinct count would shuffle eight copies of
+    every client. Here a client's few combinations are fanned out and merged where they lie.
     """
-    dimensions = ("year", "business_line", "payment_method")
-    subsets = [
-        ["workbook_id", *(name for bit, name in enumerate(dimensions) if choice >> bit & 1)]
-        for choice in range(2 ** len(dimensions))
-    ]
+    bits = {"year": 4, "business_line": 2, "payment_method": 1}
+    cell = ("workbook_id", "rolled_up", *bits)
     return (
         sales.withColumn("payment_method", fold("payment_method"))
-        .groupBy(*CLIENT, *dimensions)
+        .groupBy(*CLIENT, *bits)
         .agg(
             F.count("*").alias("sales"),
             F.count("price_clp").alias("priced"),
             F.sum("price_clp").alias("spent"),
         )
-        .groupingSets(subsets, "workbook_id", *dimensions)
+        .repartition(*CLIENT)
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .withColumns(
+            {name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in bits.items()}
+        )
+        .groupBy(*cell, "client_key")
+        .agg(*(F.sum(name).alias(name) for name in ("sales", "priced", "spent")))
+        .groupBy(*cell)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
             F.sum("sales").alias("sale_rows"),
             total("spent").alias("revenue"),
             F.try_divide(F.sum("spent"), F.sum("priced")).alias("mean_price"),
-            F.count_distinct("client_key").alias("client_count"),
-        )
-        .select(
-            "workbook_id",
-            "rolled_up",
-            *dimensions,
-            "sale_rows",
-            "revenue",
-            "mean_price",
-            "client_count",
+            F.count("client_key").alias("client_count"),
         )
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from cuadre.catalog import EXPENSES, OUTFLOW_SHEETS, SALE_SHEETS, TATTOOS
 from cuadre.functions.money import total
 from cuadre.marts import campaigns, clients, finance, identity, market, retention, trends
 from cuadre.marts.facts import PERIOD, read_sales, revenue_facts, sale_facts
+from cuadre.policy import CLOSING_DATE
 from cuadre.sources.inputs import read_input
 from cuadre.sources.scratch import scratch_folder
 from cuadre.sources.tables import Table
@@ -62,14 +65,14 @@ def expense_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return finance.spending_by_category(read_ledger(spark, root, OUTFLOW_SHEETS))
 
 
-def revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+def revenue_trend(spark: SparkSession, root: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """A gap-free monthly revenue series with growth rates and a trailing twelve-month total."""
-    return trends.revenue_growth(read_sales(spark, root))
+    return trends.revenue_growth(read_sales(spark, root), as_of)
 
 
-def seasonality(spark: SparkSession, root: str) -> DataFrame:
+def seasonality(spark: SparkSession, root: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """The calendar months that are reliably strong or weak for each business."""
-    return trends.strong_and_weak_months(read_sales(spark, root))
+    return trends.strong_and_weak_months(read_sales(spark, root), as_of)
 
 
 def sales_cube(spark: SparkSession, root: str) -> DataFrame:
@@ -104,39 +107,39 @@ def loyal_clients(spark: SparkSession, root: str) -> DataFrame:
     return clients.loyal(read_sales(spark, root))
 
 
-def churn_risk(spark: SparkSession, root: str) -> DataFrame:
+def churn_risk(spark: SparkSession, root: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """The clients who have not come back in a while, with their contact details."""
-    return clients.at_risk(read_sales(spark, root))
+    return clients.at_risk(read_sales(spark, root), as_of)
 
 
-def winback_top_clients(spark: SparkSession, root: str) -> DataFrame:
+def winback_top_clients(spark: SparkSession, root: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """A call list of each business's twenty most valuable lapsed clients."""
-    return clients.call_list(read_sales(spark, root))
+    return clients.call_list(read_sales(spark, root), as_of=as_of)
 
 
-def channel_performance(spark: SparkSession, root: str) -> DataFrame:
+def channel_performance(spark: SparkSession, root: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """Which acquisition channels bring clients who come back and stay."""
-    return clients.channel_results(read_sales(spark, root))
+    return clients.channel_results(read_sales(spark, root), as_of)
 
 
-def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, root: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """How many clients of each first-visit month are still buying in each later month."""
-    return retention.cohorts(read_sales(spark, root))
+    return retention.cohorts(read_sales(spark, root), as_of)
 
 
-def client_base_movement(spark: SparkSession, root: str) -> DataFrame:
+def client_base_movement(spark: SparkSession, root: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """The active client base month by month: gained, lapsed and won back."""
-    return retention.base_movement(read_sales(spark, root))
+    return retention.base_movement(read_sales(spark, root), as_of)
 
 
-def visit_rhythm(spark: SparkSession, root: str) -> DataFrame:
+def visit_rhythm(spark: SparkSession, root: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """Each returning client's usual time between visits, and whether the next one is overdue."""
-    return retention.rhythms(read_sales(spark, root))
+    return retention.rhythms(read_sales(spark, root), as_of)
 
 
-def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, root: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """Every client scored from 1 to 5 on recency, frequency and spend."""
-    return retention.rfm_quintiles(read_sales(spark, root))
+    return retention.rfm_quintiles(read_sales(spark, root), as_of)
 
 
 def cross_line_clients(spark: SparkSession, root: str) -> DataFrame:
@@ -144,9 +147,9 @@ def cross_line_clients(spark: SparkSession, root: str) -> DataFrame:
     return retention.line_crossings(read_sales(spark, root))
 
 
-def return_survival_curve(spark: SparkSession, root: str) -> DataFrame:
+def return_survival_curve(spark: SparkSession, root: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """How long each channel's new clients take to come back."""
-    return retention.survival_curves(read_sales(spark, root))
+    return retention.survival_curves(read_sales(spark, root), as_of)
 
 
 def client_contacts(spark: SparkSession, root: str) -> DataFrame:
@@ -179,10 +182,12 @@ def campaign_payback(spark: SparkSession, root: str) -> DataFrame:
     return campaigns.payback(read_sales(spark, root), read_input(spark, root, "campaigns"))
 
 
-def ad_spend_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+def ad_spend_reconciliation(
+    spark: SparkSession, root: str, as_of: date = CLOSING_DATE
+) -> DataFrame:
     """Campaign spend against booked advertising, to find costs missing from the books."""
     expenses = read_ledger(spark, root, [EXPENSES])
-    return campaigns.spend_against_books(expenses, read_input(spark, root, "campaigns"))
+    return campaigns.spend_against_books(expenses, read_input(spark, root, "campaigns"), as_of)
 
 
 def _sessions(spark: SparkSession, root: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from cuadre.catalog import BUSINESS_LINES, CLIENT
 from cuadre.functions.money import in_cents, total
-from cuadre.marts.clients import client_profiles
-from cuadre.marts.facts import on_the_books, with_client
+from cuadre.marts.clients import first_channel
+from cuadre.marts.facts import is_on_the_books, on_the_books, with_client
 from cuadre.operators.periods import fill_months, month_of, months_apart
 from cuadre.operators.quantiles import order_statistics
 from cuadre.operators.skew import salted_join
@@ -27,7 +27,7 @@ _SCORES = 5
 
 
 def visit_days(sales: DataFrame, as_of: date = CLOSING_DATE) -> DataFrame:
-    """Each ``day`` on which a client bought, with the client's ``previous_day`` and ``next_day``."""
+    """Each ``day`` on which a client bought, with their ``previous_day`` and ``next_day``."""
     in_time = Window.partitionBy(*CLIENT).orderBy("day")
     return (
         on_the_books(with_client(sales), as_of)
@@ -109,19 +109,23 @@ def survival_curves(sales: DataFrame, as_of: date = CLOSING_DATE) -> DataFrame:
 
     A client who has not returned by ``as_of`` counts as at risk for as long as was observed.
     """
+    day = F.col("transaction_date")
+    days_seen = F.sort_array(F.collect_set(F.when(is_on_the_books(day, as_of), day)))
+    first, second = F.get("days_seen", 0), F.get("days_seen", 1)
     waits = (
-        visit_days(sales, as_of)
-        .where("previous_day IS NULL")
+        with_client(sales)
+        .groupBy(*CLIENT)
+        .agg(first_channel().alias("channel"), days_seen.alias("days_seen"))
+        .where(first.isNotNull())
         .select(
-            *CLIENT,
-            F.datediff(F.coalesce("next_day", F.lit(as_of)), "day").alias("days"),
-            F.isnotnull("next_day").alias("has_returned"),
+            "channel",
+            F.datediff(F.coalesce(second, F.lit(as_of)), first).alias("days"),
+            second.isNotNull().alias("has_returned"),
         )
     )
     by_channel = Window.partitionBy("channel")
     return (
-        waits.join(client_profiles(sales).select(*CLIENT, "channel"), list(CLIENT))
-        .groupBy("channel", "days")
+        waits.groupBy("channel", "days")
         .agg(F.count("*").alias("clients"), F.count_if("has_returned").alias("returned"))
         .withColumn("at_risk", F.sum("clients").over(by_channel.orderBy(F.desc("days"))))
         .where("returned > 0")

@@ -59,5 +59,8 @@ def with_group_aggregates(
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[str], ways: int) -> DataFrame:
-    """The salt is a hash, not a random number, so a retried task routes its rows the same way."""
-    return rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(ways)))
+    """The salt is a hash, not a random number, so a retried task routes its rows the same way.
+
+    It is never null, and says so, or the join would compute it a second time to filter on it.
+    """
+    return rows.withColumn(_SALT, F.coalesce(F.pmod(F.hash(*spread_by), F.lit(ways)), F.lit(0)))

@@ -40,7 +40,7 @@ def merge_clients(dimension: KeyedTable, stored_ledger: DataFrame, grid: DataFra
     compared = _merge(dimension, clients_of, stored_ledger, grid, SALE_SHEETS)
     before, after = (F.col(side).dropFields("lifetime_value") for side in ("before", "after"))
     action = _action(_has_moved("lifetime_value") | (before != after))
-    return compared.select(*CLIENT, action.alias("action"), "after.*").where("action <> 'unchanged'")
+    return compared.where(action != "unchanged").select(*CLIENT, action.alias("action"), "after.*")
 
 
 def clients_of(ledger: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cuadre.catalog import BUSINESS_LINES, CASHFLOW_TYPES, SHEETS
 from cuadre.ingest.grids import good_fetches
 from cuadre.operators.frames import union_all
-from cuadre.quality import entries, fetches
+from cuadre.quality import entries, fetches, repairs
 from cuadre.quality.checks import (
     DECLARED_CHECKS,
     AcceptedValues,
@@ -53,8 +53,9 @@ def check_suite_report(
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """The sales and outflows that lack a client, a date or an amount."""
     tags = {"business_line": "entry_type", "cashflow_type": "entry_type"}
-    models = {name: rows.withColumnsRenamed(tags) for name, rows in read_models(spark, root).items()}
-    found = violations(models, COMPLETENESS_CHECKS, ["workbook_id", "entry_type", "row_num"])
+    models = read_models(spark, root)
+    ledgers = {name: models[name].withColumnsRenamed(tags) for name in models}
+    found = violations(ledgers, COMPLETENESS_CHECKS, ["workbook_id", "entry_type", "row_num"])
     return found.drop("value_field")
 
 
@@ -105,3 +106,13 @@ def duplicate_entries(spark: SparkSession, root: str) -> DataFrame:
 def amount_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Amounts that can be read but are implausibly low or high."""
     return entries.outliers(read_ledger(spark, root))
+
+
+def misplaced_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches whose header has moved away from the configured row, and the row it is now in."""
+    return repairs.moved_headers(read_input(spark, root, "sheet_rows"))
+
+
+def cell_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """What owners most likely meant by the dates and amounts that staging loses or misreads."""
+    return repairs.suggested_cells(read_raw_tables(spark, root))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cuadre.catalog import POSITION, SHEETS, Sheet
+from cuadre.sources.concurrency import run_together
 
 SCHEMAS = {
     "sheet_rows": (
@@ -29,6 +32,8 @@ SCHEMAS = {
     },
 }
 
+_BATCH_LIMIT = ("maxBytesPerTrigger", 256 << 30)
+
 
 class MissingColumnsError(ValueError):
     """A raw table lacks columns that staging needs."""
@@ -46,10 +51,12 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_input(
     spark: SparkSession, root: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream of arriving files, under its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """An input table as a stream of arriving files, under its declared schema.
+
+    A backlog is worked off in batches of bounded size, so that a stop loses little work.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else _BATCH_LIMIT
+    reader = spark.readStream.schema(SCHEMAS[name]).option(*limit)
     # A file stream refuses a plain path to a single file, but takes a pattern that matches one.
     return reader.parquet(table_path(root, f"{{{name}}}"))
 
@@ -65,7 +72,41 @@ def read_raw(spark: SparkSession, root: str, sheet: Sheet) -> DataFrame:
 def read_raw_tables(
     spark: SparkSession, root: str, sheets: Sequence[Sheet] = SHEETS
 ) -> dict[Sheet, DataFrame]:
-    return {sheet: read_raw(spark, root, sheet) for sheet in sheets}
+    reads = (partial(read_raw, spark, root, sheet) for sheet in sheets)
+    return dict(zip(sheets, run_together(spark, reads)))
+
+
+def read_single_workbook(
+    spark: SparkSession, root: str, workbook_id: int, sheets: Sequence[Sheet] = SHEETS
+) -> dict[Sheet, DataFrame]:
+    """Raw tables from one workbook's sheets, each saved as one Parquet file of just its cells.
+
+    Rows are numbered as they stand in the file, starting below the header.
+    """
+    tables = {}
+    for sheet in sheets:
+        cells = spark.read.parquet(table_path(root, sheet.table))
+        position = {
+            "workbook_id": F.lit(workbook_id).cast("bigint"),
+            "row_num": F.col("_metadata.row_index") + sheet.header_row + 1,
+        }
+        tables[sheet] = raw_columns(cells.withColumns(position), sheet)
+    return tables
+
+
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """JSON Lines files, one worksheet with its ``workbook_id`` per line, as ``sheet_exports``.
+
+    An export is as old as its file, and its id is a hash of the file's name and the line. A line
+    that names no workbook gets the id -1, so that it is seen rather than lost.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "xxhash64(_metadata.file_path, value) AS export_id",
+        "coalesce(try_cast(get_json_object(value, '$.workbook_id') AS bigint), -1) AS workbook_id",
+        "convert_timezone('UTC', _metadata.file_modification_time) AS exported_at",
+        "value AS payload",
+    )
+    return lines.distinct()
 
 
 def raw_columns(table: DataFrame, sheet: Sheet) -> DataFrame:
@@ -80,4 +121,6 @@ def raw_columns(table: DataFrame, sheet: Sheet) -> DataFrame:
     missing = [name for name, source in sources.items() if source not in stored]
     if missing:
         raise MissingColumnsError(f"raw table {sheet.table} lacks {', '.join(missing)}")
+    if table.columns == list(sources):
+        return table
     return table.selectExpr(*(f"`{source}` AS {name}" for name, source in sources.items()))

@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 COMPRESSION = "zstd"
 
 
-def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write compressed Parquet to a path that does not exist yet."""
-    if partition_by:
-        # Gathers a small partition into one file and splits a large one among many tasks.
+def write_parquet(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), gather: bool = True
+) -> None:
+    """Write compressed Parquet to a path that does not exist yet.
+
+    With ``gather``, a shuffle brings each small partition into one file and splits each large one
+    among many tasks. Without it every task writes a file for each partition it meets, which is
+    cheaper where there are only a few.
+    """
+    if partition_by and gather:
         frame = frame.hint("rebalance", *partition_by)
     frame.write.partitionBy(*partition_by).parquet(path, compression=COMPRESSION)
 
 
-def write_together(spark: SparkSession, writes: Iterable[Callable[[], object]]) -> None:
-    """Run independent writes side by side, so that a small one does not idle the cluster.
-
-    Returns once all have ended, raising the first failure if there was one.
-    """
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for write in running:
-        write.result()
+def write_and_read(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), gather: bool = True
+) -> DataFrame:
+    """Write a frame and return the stored rows, under the schema they were written with."""
+    write_parquet(frame, path, partition_by, gather)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cuadre.sources.parquet import write_and_read
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -37,11 +39,6 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_by(frame: DataFrame, column: str) -> DataFrame:
-    """Compute a frame once, stored so that a filter on ``column`` reads only the matching part.
-
-    Every task writes a file for each value it meets, so the column should have only a few.
-    """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, "parts")
-    frame.write.partitionBy(column).parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    """Compute a frame once, stored so that a filter on a few-valued column reads only its part."""
+    folder = scratch_folder(frame.sparkSession, "parts")
+    return write_and_read(frame, folder, [column], gather=False)

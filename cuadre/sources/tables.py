@@ -51,6 +51,8 @@ class Table:
     is delivered again after a restart is recognised and written only once.
     """
 
+    _gather_partitions = True
+
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = root
@@ -77,7 +79,7 @@ class Table:
     def write_files(self, rows: DataFrame) -> list[str]:
         """The first half of a write: store the rows, as yet unlisted, and name their folders."""
         folder = f"{_WRITE_ID}={self._manifest().version + 1:09d}-{uuid.uuid4().hex[:8]}"
-        write_parquet(rows, f"{self.root}/{folder}", self.partition_by)
+        write_parquet(rows, f"{self.root}/{folder}", self.partition_by, self._gather_partitions)
         return [folder]
 
     def _commit(self, rows: DataFrame, folders: list[str], batch_id: int | None = None) -> None:
@@ -101,6 +103,8 @@ class Table:
 class DailyTable(Table):
     """A table partitioned by ``run_date``, whose days are read and replaced one by one."""
 
+    _gather_partitions = False
+
     def __init__(self, spark: SparkSession, root: str, then_by: Sequence[str] = ()):
         super().__init__(spark, root, ("run_date", *then_by))
 

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.catalog import BUSINESS_LINES, CASHFLOW_TYPES, POSITION, SHEETS, Sheet
-from cuadre.functions.cells import parse_amount, parse_date
 from cuadre.functions.text import choose, is_filled
 from cuadre.operators.frames import computed_once, union_all
-from cuadre.staging.sheets import read_staged
+from cuadre.sources.inputs import read_raw_tables
+from cuadre.staging.sheets import parsed, raw_entries
 
 LEDGER_COLUMNS = tuple(dict.fromkeys(field.ledger for sheet in SHEETS for field in sheet.fields))
 
@@ -47,25 +47,31 @@ OUTFLOW_COLUMNS = (
 )
 
 
-def conform(staged: DataFrame, sheet: Sheet) -> DataFrame:
-    """Tag a staged sheet with its entry type, rename its columns and pad those it lacks."""
-    sources = {field.ledger: field.staged for field in sheet.fields}
-    return staged.selectExpr(
-        *POSITION,
-        f"'{sheet.entry_type}' AS entry_type",
-        *(f"{sources.get(name, 'CAST(NULL AS STRING)')} AS {name}" for name in LEDGER_COLUMNS),
+def unite(staged: Mapping[Sheet, DataFrame]) -> DataFrame:
+    """The ledger of some staged sheets. Repeated entries all stay, and amounts keep their sign."""
+    return union_all(
+        _conform(rows, sheet, {field.ledger: field.staged for field in sheet.fields})
+        for sheet, rows in staged.items()
     )
 
 
-def unite(staged: Mapping[Sheet, DataFrame]) -> DataFrame:
-    """The ledger of some staged sheets. Repeated entries all stay, and amounts keep their sign."""
-    return union_all(conform(rows, sheet) for sheet, rows in staged.items())
+def build_ledger(raw: Mapping[Sheet, DataFrame], strict: bool = False) -> DataFrame:
+    """The ledger of some raw tables or streams: the same as staging each and uniting them."""
+    as_text = union_all(
+        _conform(
+            raw_entries(rows, sheet, strict),
+            sheet,
+            {field.ledger: field.raw for field in sheet.fields},
+        )
+        for sheet, rows in raw.items()
+    )
+    return as_text.withColumns(parsed("transaction_date", "amount_clp"))
 
 
 def read_ledger(
     spark: SparkSession, root: str, sheets: Sequence[Sheet] = SHEETS, strict: bool = False
 ) -> DataFrame:
-    return unite({sheet: read_staged(spark, root, sheet, strict) for sheet in sheets})
+    return build_ledger(read_raw_tables(spark, root, sheets), strict)
 
 
 def ledger_from_cells(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -73,21 +79,18 @@ def ledger_from_cells(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     This equals staging and uniting the five tables, but passes over ``rows`` once, not five times.
     """
-    table = F.col("table_name")
-
-    def cell(positions: Mapping[str, int]) -> Column:
-        return F.get("cells", choose(table, positions))
-
-    values = {name: cell(_positions_of(name)) for name in LEDGER_COLUMNS}
-    values["transaction_date"] = parse_date(values["transaction_date"])
-    values["amount_clp"] = parse_amount(values["amount_clp"])
-    required = cell({sheet.table: sheet.columns.index(sheet.required) for sheet in SHEETS})
-    entries = computed_once(rows, "cells").where(is_filled(required))
-    return entries.select(
-        *POSITION,
-        entry_type_of(table).alias("entry_type"),
-        *(value.alias(name) for name, value in values.items()),
-        *carry,
+    required = _cell({sheet.table: sheet.columns.index(sheet.required) for sheet in SHEETS})
+    return (
+        computed_once(rows, "cells")
+        .where(is_filled(F.expr(required)))
+        .withColumn("entry_type", entry_type_of(F.col("table_name")))
+        .selectExpr(
+            *POSITION,
+            "entry_type",
+            *(f"{_cell(_positions_of(name))} AS {name}" for name in LEDGER_COLUMNS),
+            *carry,
+        )
+        .withColumns(parsed("transaction_date", "amount_clp"))
     )
 
 
@@ -111,6 +114,21 @@ def outflows_of(ledger: DataFrame) -> DataFrame:
     return outflows.withColumnRenamed("entry_type", "cashflow_type").selectExpr(*OUTFLOW_COLUMNS)
 
 
+def _conform(rows: DataFrame, sheet: Sheet, sources: Mapping[str, str]) -> DataFrame:
+    """Tag a sheet's rows with their entry type, rename its columns and pad those it lacks."""
+    return rows.selectExpr(
+        *POSITION,
+        f"'{sheet.entry_type}' AS entry_type",
+        *(f"{sources.get(name, 'CAST(NULL AS STRING)')} AS {name}" for name in LEDGER_COLUMNS),
+    )
+
+
+def _cell(positions: Mapping[str, int]) -> str:
+    """SQL for the cell at the position given for a row's table."""
+    cases = " ".join(f"WHEN '{table}' THEN cells[{at}]" for table, at in positions.items())
+    return f"CASE table_name {cases} END"
+
+
 def _positions_of(ledger_column: str) -> dict[str, int]:
     """Where each raw table that tracks a ledger column keeps it."""
     return {

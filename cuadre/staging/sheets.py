@@ -21,19 +21,25 @@ def is_entry(sheet: Sheet) -> Column:
     return is_filled(F.col(sheet.required))
 
 
+def raw_entries(raw: DataFrame, sheet: Sheet, strict: bool = False) -> DataFrame:
+    """The raw rows that are entries."""
+    return raw.where(_is_entry_or_fail(sheet) if strict else is_entry(sheet))
+
+
+def parsed(date: str, amount: str) -> dict[str, Column]:
+    """Typed replacements for a date and an amount column that hold text."""
+    return {date: parse_date(F.col(date)), amount: parse_amount(F.col(amount))}
+
+
 def stage(raw: DataFrame, sheet: Sheet, strict: bool = False) -> DataFrame:
     """The sheet's entries with a typed date and amount. All other text is copied exactly.
 
     A date or amount that cannot be read becomes null and the entry stays. With ``strict``, an
     unreadable amount instead fails the job that meets it, saying where it stands.
     """
-    typed = {
-        sheet.date.raw: parse_date(F.col(sheet.date.raw)),
-        sheet.amount.raw: parse_amount(F.col(sheet.amount.raw)),
-    }
     return (
-        raw.where(_is_entry_or_fail(sheet) if strict else is_entry(sheet))
-        .withColumns(typed)
+        raw_entries(raw, sheet, strict)
+        .withColumns(parsed(sheet.date.raw, sheet.amount.raw))
         .selectExpr(*POSITION, *(f"{field.raw} AS {field.staged}" for field in sheet.fields))
     )
 

@@ -20,22 +20,21 @@ from cuadre.streaming.jobs import StreamJob
 
 
 class LoyaltyAlerts(StreamJob):
-    """Adds a row to ``alerts`` when a client becomes loyal, and keeps ``loyal`` current.
+    """Adds a row to ``alerts`` when a client becomes loyal, and keeps the loyal ones current.
 
-    An alert is never repeated. An older sale that arrives late corrects ``loyal`` only.
+    An alert is never repeated. An older sale that arrives late corrects ``table`` only.
     """
 
     def __init__(self, spark: SparkSession, root: str, min_visits: int = LOYAL_VISITS):
-        super().__init__(root)
+        super().__init__(root, KeyedTable(spark, f"{root}/table", CLIENT))
         self.min_visits = min_visits
         self.alerts = Table(spark, f"{root}/alerts")
-        self.loyal = KeyedTable(spark, f"{root}/loyal", CLIENT)
         self._tallies = KeyedTable(spark, f"{root}/tallies", CLIENT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_client(sale_facts(stream)).select(*CLIENT, "transaction_date", "business_line")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: int | None) -> None:
         if self._tallies.has_batch(batch_id):
             return
         tallies = materialize(self._updated_tallies(batch))
@@ -48,12 +47,12 @@ class LoyaltyAlerts(StreamJob):
             (F.col("visits") - F.col("arrived") < self.min_visits).alias("is_new"),
         )
         self.alerts.append(loyal.where("is_new").drop("is_new"), batch_id)
-        self.loyal.upsert(loyal.drop("is_new"), batch_id)
+        self.table.upsert(loyal.drop("is_new"), batch_id)
         # Last, so that a batch cut short is worked out again from the same tallies.
         self._tallies.upsert(tallies.drop("arrived"), batch_id)
 
     def _updated_tallies(self, sales: DataFrame) -> DataFrame:
-        """The batch's clients with all their ``visits``, those just ``arrived`` and the first few."""
+        """The batch's clients with their ``visits``: all, just ``arrived``, and ``earliest``."""
         visit = F.struct(
             F.isnull("transaction_date").alias("is_undated"), "transaction_date", "business_line"
         )
@@ -76,30 +75,29 @@ class LoyaltyAlerts(StreamJob):
 
 
 class ClientSpells(StreamJob):
-    """Keeps each client's ``spells`` of activity: sales with no lapse between them.
+    """Keeps each client's spells of activity: sales with no lapse between them.
 
     A late sale can lengthen a spell backwards or join two, and the spells it replaces are deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str, lapse_days: int = LAPSE_DAYS):
-        super().__init__(root)
+        super().__init__(root, KeyedTable(spark, f"{root}/table", [*CLIENT, "spell_start"]))
         self.lapse_days = lapse_days
-        self.spells = KeyedTable(spark, f"{root}/spells", [*CLIENT, "spell_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         sales = dated(with_client(sale_facts(stream)))
         return sales.select(*CLIENT, "transaction_date", "price_clp")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: int | None) -> None:
         day = F.col("transaction_date")
         days = batch.groupBy(*CLIENT, day.alias("spell_start"), day.alias("spell_end")).agg(
             F.count("*").alias("visits"), F.sum("price_clp").alias("revenue")
         )
-        if self.spells.exists():
-            known = materialize(self.spells.read(matching=days.select(*CLIENT)))
-            self.spells.replace_rows(known, self._merged(days.unionByName(known)), batch_id)
+        if self.table.exists():
+            known = materialize(self.table.read(matching=days.select(*CLIENT)))
+            self.table.replace_rows(known, self._merged(days.unionByName(known)), batch_id)
         else:
-            self.spells.upsert(self._merged(days), batch_id)
+            self.table.upsert(self._merged(days), batch_id)
 
     def _merged(self, spans: DataFrame) -> DataFrame:
         sums = [F.sum("visits").alias("visits"), total("revenue").alias("revenue")]

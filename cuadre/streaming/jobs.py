@@ -7,26 +7,27 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cuadre.sources.tables import KeyedTable
+from cuadre.sources.tables import KeyedTable, Table
 
 
 class StreamJob(ABC):
-    """Feeds a stream into tables under ``root``, where it also keeps its checkpoint.
+    """Feeds a stream into ``table`` under ``root``, where it also keeps its checkpoint.
 
     After a restart Spark delivers the unfinished batch again, so ``store`` must be safe to repeat.
     """
 
     output_mode = "append"
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, table: Table):
         self.root = root
+        self.table = table
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs as a streaming plan."""
         return stream
 
     @abstractmethod
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: int | None) -> None:
         """Bring the tables up to date with one batch of the prepared stream."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -42,8 +43,10 @@ class StreamJob(ABC):
         )
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Process all that has arrived since the last time, then return."""
+        """Process what has arrived since the last time. If nothing ever has, leave empty tables."""
         self.start(stream).awaitTermination()
+        if not self.table.exists():
+            self.store(stream.sparkSession.createDataFrame([], self.prepare(stream).schema), None)
 
 
 class AggregateJob(StreamJob):
@@ -57,8 +60,7 @@ class AggregateJob(StreamJob):
     keys: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(root)
-        self.table = KeyedTable(spark, f"{root}/table", self.keys)
+        super().__init__(root, KeyedTable(spark, f"{root}/table", self.keys))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: int | None) -> None:
         self.table.upsert(batch)

@@ -23,7 +23,7 @@ def stream_grid_ingest(spark: SparkSession, root: str, output: str | None = None
     job = GridLanding(spark, output or scratch_folder(spark, "landing"))
     job.catch_up(stream_input(spark, root, "sheet_rows"))
     return (
-        job.rows.read()
+        job.table.read()
         .groupBy(*FETCH)
         .agg(
             F.count("*").alias("landed_rows"),
@@ -38,7 +38,7 @@ def stream_export_upsert(spark: SparkSession, root: str, output: str | None = No
     """Keep the newest good export of every worksheet, and size each one."""
     job = CurrentWorksheets(spark, output or scratch_folder(spark, "worksheets"))
     job.catch_up(stream_input(spark, root, "sheet_exports"))
-    return job.sheets.read().selectExpr(
+    return job.table.read().selectExpr(
         *WORKSHEET,
         "export_id",
         "exported_at",
@@ -73,11 +73,11 @@ def stream_loyalty_alerts(spark: SparkSession, root: str, output: str | None = N
     """Announce each client who reaches five visits, and list the loyal clients."""
     job = LoyaltyAlerts(spark, output or scratch_folder(spark, "loyalty"))
     job.catch_up(stream_ledger(spark, root, SALE_SHEETS))
-    return job.loyal.read()
+    return job.table.read()
 
 
 def stream_client_spells(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Group each client's arriving sales into spells of activity."""
     job = ClientSpells(spark, output or scratch_folder(spark, "spells"))
     job.catch_up(stream_ledger(spark, root, SALE_SHEETS))
-    return job.spells.read()
+    return job.table.read()

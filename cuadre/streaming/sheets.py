@@ -14,45 +14,43 @@ from cuadre.streaming.jobs import AggregateJob, StreamJob
 
 
 class GridLanding(StreamJob):
-    """Lands each grid row once in ``rows``, however late or often it arrives.
+    """Lands each grid row once, however late or often it arrives.
 
     A batch is checked against the landed keys of just its own run dates. Streaming state would
     have to hold a key for every row ever landed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(root)
-        self.rows = DailyTable(spark, f"{root}/rows")
+        super().__init__(root, DailyTable(spark, f"{root}/table"))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: int | None) -> None:
         key = [*FETCH, "row_num"]
         arrived = batch.distinct()
-        if self.rows.exists():
-            arrived = arrived.join(self.rows.read_days(run_dates(batch)), key, "left_anti")
-        self.rows.append(arrived, batch_id)
+        if self.table.exists():
+            arrived = arrived.join(self.table.read_days(run_dates(batch)), key, "left_anti")
+        self.table.append(arrived, batch_id)
 
 
 class CurrentWorksheets(StreamJob):
-    """Keeps each worksheet's latest good export in ``sheets`` and bad exports in ``quarantine``."""
+    """Keeps each worksheet's latest good export, and puts bad exports in ``quarantine``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(root)
-        self.sheets = KeyedTable(spark, f"{root}/sheets", WORKSHEET)
+        super().__init__(root, KeyedTable(spark, f"{root}/table", WORKSHEET))
         self.quarantine = Table(spark, f"{root}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_exports(stream)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: int | None) -> None:
         parsed = materialize(batch)
         winners = newest(good_exports(parsed), WORKSHEET, RECENCY)
-        if self.sheets.exists():
-            held = self.sheets.read().select(*WORKSHEET, F.struct(*RECENCY).alias("held"))
+        if self.table.exists():
+            held = self.table.read().select(*WORKSHEET, F.struct(*RECENCY).alias("held"))
             is_later = F.isnull("held") | (F.struct(*RECENCY) > F.col("held"))
             compared = winners.join(held, list(WORKSHEET), "left")
             winners = compared.where(is_later).select(winners.columns)
         self.quarantine.append(bad_exports(parsed), batch_id)
-        self.sheets.upsert(winners, batch_id)
+        self.table.upsert(winners, batch_id)
 
 
 class ExportHealth(AggregateJob):
