@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from cuadre.session import create_session
+from tests.books import Books, messy_books
 
 
 @pytest.fixture(scope="session")
@@ -31,12 +32,15 @@ def configure(spark):
 
     def change(settings):
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -48,3 +52,18 @@ def as_if_large(configure):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
+
+
+@pytest.fixture
+def books():
+    return Books()
+
+
+@pytest.fixture(scope="session")
+def messy_root(tmp_path_factory):
+    return messy_books(seed=1).write(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def empty_root(tmp_path_factory):
+    return Books().write(tmp_path_factory.mktemp("empty"))

@@ -1,6 +1,7 @@
 """Comparing results."""
 
 import math
+from pathlib import Path
 
 import duckdb
 
@@ -45,7 +46,9 @@ def evaluate(root, statement):
     """The typed columns and the rows of a SQL statement over the tables in a folder."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{table_path(root, name)}'")
+            table = Path(table_path(root, name))
+            files = table / "*.parquet" if table.is_dir() else table
+            database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
         described = database.execute(f"DESCRIBE {statement}").fetchall()
         columns = [(name, _SPARK_TYPES[kind]) for name, kind, *_ in described]
         return columns, database.execute(statement).fetchall()

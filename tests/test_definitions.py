@@ -1,10 +1,12 @@
 """Every query that has a SQL definition returns exactly what the definition says."""
 
+import re
+
 import pytest
 
 from cuadre.definitions import has_definition
 from cuadre.registry import QUERIES
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, plan_of
 
 DEFINED = [name for name in QUERIES if has_definition(name)]
 
@@ -13,3 +15,19 @@ DEFINED = [name for name in QUERIES if has_definition(name)]
 def test_on_sample_books(spark, data_dir, name):
     root = str(data_dir / "sf0.01")
     assert_matches_definition(QUERIES[name](spark, root), root, name)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_messy_books(spark, messy_root, as_if_large, name):
+    result = QUERIES[name](spark, messy_root)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_definition(result, messy_root, name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_books(spark, empty_root, name):
+    result = QUERIES[name](spark, empty_root)
+    if name in DEFINED:
+        assert_matches_definition(result, empty_root, name)
+    else:
+        assert result.collect() == []
