@@ -1,0 +1,44 @@
+"""The dot-matrix characters of a till printer: five dots by seven, and one dot between them."""
+
+import numpy as np
+
+HEIGHT, PITCH = 7, 6
+
+_SPECIMENS = {
+    "0123456789$/.-": """
+        .###. ..#.. .###. ####. ...#. ##### ..##. ##### .###. .###. ..#.. ....# ..... .....
+        #...# .##.. #...# ....# ..##. #.... .#... ....# #...# #...# .#### ....# ..... .....
+        #..## #.#.. ....# ....# .#.#. ####. #.... ...#. #...# #...# #.#.. ...#. ..... .....
+        #.#.# ..#.. ...#. .###. #..#. ....# ####. ..#.. .###. .#### .###. ..#.. ..... #####
+        ##..# ..#.. ..#.. ....# ##### ....# #...# .#... #...# ....# ..#.# .#... ..... .....
+        #...# ..#.. .#... ....# ...#. #...# #...# .#... #...# ...#. ####. #.... .##.. .....
+        .###. ##### ##### ####. ...#. .###. .###. .#... .###. .##.. ..#.. #.... .##.. .....
+    """,
+    "ABCDEFGHIJKLM": """
+        ..#.. ####. .###. ###.. ##### ##### .###. #...# ##### ..### #...# #.... #...#
+        .#.#. #...# #...# #..#. #.... #.... #...# #...# ..#.. ...#. #..#. #.... ##.##
+        #...# #...# #.... #...# #.... #.... #.... #...# ..#.. ...#. #.#.. #.... #.#.#
+        #...# ####. #.... #...# ####. ####. #.### ##### ..#.. ...#. ##... #.... #.#.#
+        ##### #...# #.... #...# #.... #.... #...# #...# ..#.. ...#. #.#.. #.... #...#
+        #...# #...# #...# #..#. #.... #.... #...# #...# ..#.. #..#. #..#. #.... #...#
+        #...# ####. .###. ###.. ##### #.... .#### #...# ##### .##.. #...# ##### #...#
+    """,
+    "NOPQRSTUVWXYZ": """
+        #...# .###. ####. .###. ####. .#### ##### #...# #...# #...# #...# #...# #####
+        #...# #...# #...# #...# #...# #.... ..#.. #...# #...# #...# #...# #...# ....#
+        ##..# #...# #...# #...# #...# #.... ..#.. #...# #...# #...# .#.#. .#.#. ...#.
+        #.#.# #...# ####. #...# ####. .###. ..#.. #...# #...# #.#.# ..#.. ..#.. ..#..
+        #..## #...# #.... #.#.# #.#.. ....# ..#.. #...# #...# #.#.# .#.#. ..#.. .#...
+        #...# #...# #.... #..#. #..#. ....# ..#.. #...# .#.#. #.#.# #...# ..#.. #....
+        #...# .###. #.... .##.# #...# ####. ..#.. .###. ..#.. .#.#. #...# ..#.. #####
+    """,
+}
+
+
+def glyphs() -> dict[str, np.ndarray]:
+    """Each character's cell of ``HEIGHT`` by ``PITCH`` dots, true where there is ink."""
+    cells = {" ": np.zeros((HEIGHT, PITCH), dtype=bool)}
+    for characters, drawing in _SPECIMENS.items():
+        rows = [list(row.strip() + " ") for row in drawing.strip().splitlines()]
+        cells.update(zip(characters, np.hsplit(np.array(rows) == "#", len(characters))))
+    return cells
