@@ -76,6 +76,10 @@ class Table:
         if not self.has_batch(batch_id):
             self._commit(rows, self._manifest().folders + self.write_files(rows), batch_id)
 
+    def compact(self) -> None:
+        """Rewrite many small writes as one, which shortens the manifest and speeds up reading."""
+        self.overwrite(self.read())
+
     def write_files(self, rows: DataFrame) -> list[str]:
         """The first half of a write: store the rows, as yet unlisted, and name their folders."""
         folder = f"{_WRITE_ID}={self._manifest().version + 1:09d}-{uuid.uuid4().hex[:8]}"
@@ -170,7 +174,7 @@ class KeyedTable(Table):
             changes = changes.withColumn(DELETED, F.lit(False))
         self.append(changes, batch_id)
         if len(self._manifest().folders) > self.compact_after:
-            self.overwrite(self.read())
+            self.compact()
 
     def replace_rows(self, old: DataFrame, new: DataFrame, batch_id: int | None = None) -> None:
         """Put ``new`` in the place of some ``old`` rows of the table, writing only what differs."""

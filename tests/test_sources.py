@@ -101,6 +101,15 @@ def test_days_are_replaced_and_read_one_by_one(spark, tmp_path):
     assert table.read_days([january(9)]).collect() == []
 
 
+def test_compaction_keeps_the_rows_and_the_last_batch(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path))
+    for batch_id in range(3):
+        table.append(spark.range(1).withColumn("run_date", F.lit(january(1))), batch_id)
+    table.compact()
+    assert table.read().count() == 3 and table.has_batch(2)
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 1
+
+
 def test_upserts_and_deletes_hold_through_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3)
     expected = {}
