@@ -17,6 +17,7 @@ from cuadre.policy import CLOSING_DATE
 from cuadre.quality.checks import ChecksFailedError
 from cuadre.registry import QUERIES
 from cuadre.session import STREAMING_SETTINGS, create_session
+from cuadre.sources.files import NotWrittenError
 from cuadre.sources.inputs import MissingColumnsError, read_input
 from cuadre.sources.parquet import write_parquet
 from cuadre.staging.ledger import read_ledger
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             parser.error(f"{options.name} takes no --{name.replace('_', '-')}")
     try:
         options.run(spark or create_session(settings=STREAMING_SETTINGS), options)
-    except (ChecksFailedError, MissingColumnsError, FileNotFoundError) as error:
+    except (ChecksFailedError, MissingColumnsError, NotWrittenError) as error:
         print(f"cuadre: {error}", file=sys.stderr)
         return 1
     return 0

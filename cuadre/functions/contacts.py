@@ -1,7 +1,10 @@
-"""Contact details in a canonical form. Each function gives null for a value that is not valid."""
+"""Contact details: a canonical form for each kind, and a test of that form."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,30 +18,42 @@ _RUT_CHECK_CHARACTERS = "0K987654321"
 _PHONE_DIGITS = 9
 
 
+class ContactKind(NamedTuple):
+    normalise: Callable[[Column], Column]
+    is_valid: Callable[[Column], Column]
+
+
 def normal_rut(text: Column) -> Column:
-    """A national id as bare digits and check character, if the check character is right."""
-    bare = F.upper(F.regexp_replace(text, "[^0-9kK]+", ""))
-    # As a lambda argument the cleaned text is computed once, not once for each digit.
-    return F.get(F.filter(F.array(bare), _is_valid_rut), 0)
+    """A national id as its bare digits and check character."""
+    return F.upper(F.regexp_replace(text, "[^0-9kK]+", ""))
+
+
+def is_valid_rut(rut: Column) -> Column:
+    """Seven to nine digits, followed by the right check character."""
+    digits = F.left(rut, F.length(rut) - 1).try_cast("bigint")
+    weighted = sum(
+        F.floor(digits / 10**place) % 10 * weight for place, weight in enumerate(_RUT_WEIGHTS)
+    )
+    expected = F.substring(F.lit(_RUT_CHECK_CHARACTERS), (weighted % 11 + 1).cast("int"), 1)
+    return rut.endswith(expected) & rut.rlike(r"\A\d{7,9}[\dK]\z")
 
 
 def normal_phone(text: Column) -> Column:
     """A phone number's last nine digits, which leaves out any country code."""
-    national = F.substring(F.regexp_replace(text, "[^0-9]+", ""), -_PHONE_DIGITS, _PHONE_DIGITS)
-    return F.when(F.length(national) == _PHONE_DIGITS, national)
+    return F.substring(F.regexp_replace(text, "[^0-9]+", ""), -_PHONE_DIGITS, _PHONE_DIGITS)
 
 
-def normal_email(text: Column) -> Column:
-    """A folded address with no space and one ``@``, with a name before and a dot after it."""
-    address = fold(text)
-    return F.when(address.rlike(r"\A[^ @]++@[^ @.]*+\.[^ @]*+\z"), address)
+def is_valid_phone(phone: Column) -> Column:
+    return F.length(phone) == _PHONE_DIGITS
 
 
-def _is_valid_rut(rut: Column) -> Column:
-    backwards = F.rpad(F.reverse(rut), len(_RUT_WEIGHTS) + 1, "0")
-    weighted = sum(
-        (F.ascii(F.substring(backwards, place, 1)) - ord("0")) * weight
-        for place, weight in enumerate(_RUT_WEIGHTS, start=2)
-    )
-    expected = F.substring(F.lit(_RUT_CHECK_CHARACTERS), weighted % 11 + 1, 1)
-    return rut.rlike(r"\A\d{7,9}[\dK]\z") & rut.endswith(expected)
+def is_valid_email(address: Column) -> Column:
+    """No space and a single ``@``, with something before it and a dot after it."""
+    return address.rlike(r"\A[^ @]++@[^ @.]*+\.[^ @]*+\z")
+
+
+CONTACT_KINDS = {
+    "rut": ContactKind(normal_rut, is_valid_rut),
+    "phone": ContactKind(normal_phone, is_valid_phone),
+    "email": ContactKind(fold, is_valid_email),
+}

@@ -6,10 +6,16 @@ in the raw table's column order. Failed fetches and days without a run are skipp
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.ingest.grids import WORKSHEET, good_fetches, raw_rows
+from cuadre.catalog import SHEETS
+from cuadre.ingest.grids import WORKSHEET, destination, good_fetches, latest_run_date, raw_rows
+from cuadre.operators.skew import salted_join
+from cuadre.sources.files import NotWrittenError
+from cuadre.sources.releases import current_release, new_release
 
 _CONTENT = ("workbook_id", "table_name", "cells")
 
@@ -34,16 +40,47 @@ def change_feed(grid: DataFrame) -> DataFrame:
     )
 
 
-def row_history(grid: DataFrame) -> DataFrame:
+def row_history(grid: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """One row per content and stretch of fetches that held it the same number of ``copies``.
 
-    ``valid_to`` is the first fetch after the stretch, null while the stretch lasts.
+    ``valid_to`` is the first fetch after the stretch, null while the stretch lasts. Given the
+    history of ``earlier`` fetches, the grid need hold only those made since.
     """
+    fetches = _linked_fetches(grid)
     sightings = (
-        raw_rows(grid, _linked_fetches(grid))
+        raw_rows(grid, fetches)
         .groupBy(*_CONTENT, "run_date", "next_run_date")
         .agg(F.count("*").alias("copies"))
     )
+    if earlier is None:
+        return _stretches(sightings)
+
+    # An open stretch is one long sighting, which lasts until its sheet's first new fetch.
+    resumptions = fetches.where("previous_run_date IS NULL").select(
+        "workbook_id",
+        destination(SHEETS).alias("table_name"),
+        F.col("run_date").alias("next_run_date"),
+    )
+    still_open = earlier.where("valid_to IS NULL").withColumnRenamed("valid_from", "run_date")
+    carried = salted_join(still_open, resumptions, ["workbook_id", "table_name"], ["cells"], "left")
+    extended = _stretches(sightings.unionByName(carried.drop("valid_to")))
+    return extended.unionByName(earlier.where("valid_to IS NOT NULL"))
+
+
+def record_history(grid: DataFrame, root: str) -> DataFrame:
+    """Extend the history stored under ``root`` by the run dates it lacks, and return all of it."""
+    spark, earlier, recorded_through = grid.sparkSession, None, None
+    with suppress(NotWrittenError):
+        previous = current_release(spark, root)
+        earlier, recorded_through = previous.read("history"), previous.label
+    if recorded_through:
+        grid = grid.where(F.col("run_date") > recorded_through)
+    with new_release(spark, root, latest_run_date(grid) or recorded_through) as release:
+        release.write({"history": row_history(grid, earlier)})
+    return release.read("history")
+
+
+def _stretches(sightings: DataFrame) -> DataFrame:
     in_time = Window.partitionBy(*_CONTENT).orderBy("run_date")
     was_absent = F.lag("next_run_date").over(in_time) != F.col("run_date")
     was_different = F.lag("copies").over(in_time) != F.col("copies")

@@ -15,7 +15,7 @@ from cuadre.functions.text import has_content
 from cuadre.ingest import changes, exports, extraction, grids, inventory, refresh, snapshots
 from cuadre.sources.inputs import read_input, read_raw_tables
 from cuadre.sources.scratch import materialize, scratch_folder
-from cuadre.sources.tables import DailyTable, Table, run_dates
+from cuadre.sources.tables import DailyTable, Table
 from cuadre.staging.sheets import RAW_ROW, stack_raw
 
 
@@ -76,7 +76,7 @@ def raw_refresh_merge(spark: SparkSession, root: str, output: str | None = None)
 def run_date_snapshots(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Snapshot every run date, rerun the latest, and size the sheets in the days still visible."""
     grid = _grid(spark, root)
-    days, rows = run_dates(grid), grids.promote_headers(grid)
+    days, rows = grids.run_dates(grid), grids.promote_headers(grid)
     layer = DailyTable(spark, output or scratch_folder(spark, "snapshots"))
     layer.replace_days(rows, days)
     visible = layer.read_days([])
@@ -96,9 +96,7 @@ def fetch_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def sheet_row_history(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Store the period in which each entry was valid, which outlives the daily snapshots."""
-    history = Table(spark, output or scratch_folder(spark, "row-history"))
-    history.overwrite(changes.row_history(_grid(spark, root)))
-    return history.read()
+    return changes.record_history(_grid(spark, root), output or scratch_folder(spark, "history"))
 
 
 def sheet_grid_scan(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

@@ -21,7 +21,8 @@ from cuadre.sources.scratch import materialize
 # Each factor, in fitting order, with the number of sessions at which a level gets half its effect.
 _FACTORS = {"market": 0, "style": 3, "zone": 3, "year": 10, "business": 2}
 
-_MEDIAN_ACCURACY = 200
+# Medians are taken in steps of 1% of the price, which bounds the distinct values that they hold.
+_STEP = 0.01
 
 # Beyond this a logarithm no longer gives a finite, positive double.
 _LOG_LIMIT = 700.0
@@ -32,7 +33,7 @@ def fit_price_effects(sessions: DataFrame) -> DataFrame:
     rows = materialize(
         _with_levels(sessions).select(*POSITION, "levels", F.log("price_clp").alias("log_price"))
     ).withColumn("explained", F.lit(0.0))
-    left_over = F.percentile_approx(F.expr("log_price - explained"), 0.5, _MEDIAN_ACCURACY)
+    left_over = F.median(F.rint(F.expr("log_price - explained") / _STEP)) * _STEP
     fitted = []
     for factor, half_trust in _FACTORS.items():
         trust = F.count("*") / (F.count("*") + half_trust)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cuadre.catalog import CLIENT, TATTOOS
 from cuadre.marts.facts import on_the_books, with_client
 from cuadre.policy import LAPSE_DAYS
-from cuadre.sources.files import read_text, write_text
+from cuadre.sources.files import NotWrittenError, read_text, write_text
 from cuadre.sources.scratch import materialize
 
 # Over the columns of ``_histories``. A usual gap starts out at 120 days and follows the client.
@@ -76,7 +76,7 @@ class ReturnModel:
     def load(cls, spark: SparkSession, folder: str) -> ReturnModel:
         text = read_text(spark, f"{folder}/model.json")
         if text is None:
-            raise FileNotFoundError(f"no model has been saved in {folder}")
+            raise NotWrittenError(f"no model has been saved in {folder}")
         return cls(**json.loads(text))
 
 

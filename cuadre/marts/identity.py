@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.catalog import CLIENT, POSITION, TATTOOS
-from cuadre.functions.contacts import normal_email, normal_phone, normal_rut
+from cuadre.functions.contacts import CONTACT_KINDS
 from cuadre.functions.text import choose, has_words
 from cuadre.marts.clients import client_profiles
 from cuadre.marts.facts import dated, with_client
@@ -19,14 +19,11 @@ from cuadre.operators.typos import one_slip_pairs
 from cuadre.policy import LOYAL_VISITS
 from cuadre.sources.scratch import materialize
 
-_NORMALISERS = {"rut": normal_rut, "phone": normal_phone, "email": normal_email}
-
 
 def checked_contacts(sales: DataFrame) -> DataFrame:
-    """Every national id, phone and email typed on a tattoo session, normalised where valid."""
-    return _contacts(sales, POSITION, list(_NORMALISERS)).withColumn(
-        "is_valid", F.isnotnull("contact")
-    )
+    """Every national id, phone and email typed on a tattoo session; null unless it is valid."""
+    contacts = _contacts(sales, POSITION, list(CONTACT_KINDS))
+    return contacts.withColumn("contact", F.when(F.col("is_valid"), F.col("contact")))
 
 
 def contact_history(sales: DataFrame) -> DataFrame:
@@ -39,7 +36,7 @@ def contact_history(sales: DataFrame) -> DataFrame:
     sessions = dated(with_client(sales)).withColumnRenamed("transaction_date", "valid_from")
     return (
         _contacts(sessions, [*CLIENT, "valid_from", "row_num"], ["phone", "email"])
-        .where("contact IS NOT NULL")
+        .where("is_valid")
         .groupBy(*CLIENT, "kind", "valid_from")
         .agg(F.max_by("contact", "row_num").alias("contact"))
         .withColumn("previous", F.lag("contact").over(in_time))
@@ -87,22 +84,23 @@ def identities(sales: DataFrame, min_visits: int = LOYAL_VISITS) -> DataFrame:
 
 
 def _contacts(sales: DataFrame, carry: Sequence[str], kinds: Sequence[str]) -> DataFrame:
-    """One row per session and ``kind`` that was filled in; ``contact`` is null if invalid."""
-    typed = F.col("typed")
-    normal = choose(F.col("kind"), {kind: _NORMALISERS[kind](typed) for kind in kinds})
-    columns = [F.col(f"client_{kind}").alias(kind) for kind in kinds]
+    """One row per session and ``kind`` filled in: the normalised ``contact``, and ``is_valid``."""
+    kind, typed, contact = F.col("kind"), F.col("typed"), F.col("contact")
+    normal = choose(kind, {name: CONTACT_KINDS[name].normalise(typed) for name in kinds})
+    is_valid = choose(kind, {name: CONTACT_KINDS[name].is_valid(contact) for name in kinds})
+    columns = [F.col(f"client_{name}").alias(name) for name in kinds]
     contacts = (
         sales.where(F.col("business_line") == TATTOOS.entry_type)
         .unpivot(list(carry), columns, "kind", "typed")
         .where(has_words(typed))
         .select(*carry, "kind", normal.alias("contact"))
     )
-    return computed_once(contacts, "contact")
+    return computed_once(contacts, "contact").withColumn("is_valid", is_valid)
 
 
 def _contact_links(sales: DataFrame) -> DataFrame:
     """Tie each user of a contact to its least user: as many edges as users, never all pairs."""
-    uses = _contacts(with_client(sales), CLIENT, list(_NORMALISERS)).where("contact IS NOT NULL")
+    uses = _contacts(with_client(sales), CLIENT, list(CONTACT_KINDS)).where("is_valid")
     linked = with_group_aggregates(
         materialize(uses.distinct()),
         ["workbook_id", "kind", "contact"],

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.catalog import BUSINESS_LINES, CASHFLOW_TYPES, SHEETS
-from cuadre.ingest.grids import good_fetches
+from cuadre.ingest.grids import good_fetches, latest_run_date
 from cuadre.operators.frames import union_all
 from cuadre.quality import entries, fetches, repairs
 from cuadre.quality.checks import (
@@ -21,7 +21,7 @@ from cuadre.quality.checks import (
 )
 from cuadre.sources.inputs import read_input, read_raw_tables
 from cuadre.sources.scratch import scratch_folder
-from cuadre.sources.tables import Table, latest_run_date
+from cuadre.sources.tables import Table
 from cuadre.staging.ledger import OUTFLOWS_MODEL, SALES_MODEL, read_ledger
 from cuadre.staging.views import read_models
 

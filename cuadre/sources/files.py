@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 _OBJECT_STORES = {"s3", "s3a", "gs"}
 
 
+class NotWrittenError(FileNotFoundError):
+    """A table, release or model is read before it has ever been written."""
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if there is no such file."""
     system, location = _locate(spark, path)

@@ -117,7 +117,7 @@ def raw_columns(table: DataFrame, sheet: Sheet) -> DataFrame:
     stored = set(table.columns)
     sources = {name: name for name in POSITION}
     for field in sheet.fields:
-        sources[field.raw] = field.header if field.header in stored else field.raw
+        sources[field.raw] = field.raw if field.raw in stored else field.header
     missing = [name for name, source in sources.items() if source not in stored]
     if missing:
         raise MissingColumnsError(f"raw table {sheet.table} lacks {', '.join(missing)}")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuadre.operators.frames import side_by_side
-from cuadre.sources.files import list_names, read_text, write_text
+from cuadre.sources.files import NotWrittenError, list_names, read_text, write_text
 from cuadre.sources.parquet import write_parquet
 
 DELETED = "is_deleted"
@@ -27,15 +27,6 @@ DELETED = "is_deleted"
 _WRITE_ID = "write_id"
 
 
-def run_dates(rows: DataFrame) -> list[date]:
-    """The different ``run_date`` values, ascending. There is at most one for each day."""
-    return sorted(row.run_date for row in rows.select("run_date").distinct().collect())
-
-
-def latest_run_date(rows: DataFrame) -> date | None:
-    return rows.agg(F.max("run_date")).first()[0]
-
-
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
@@ -98,7 +89,7 @@ class Table:
 
     def _scan(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
         if manifest.schema is None:
-            raise FileNotFoundError(f"no table has been written at {self.root}")
+            raise NotWrittenError(f"no table has been written at {self.root}")
         schema = StructType.fromJson(manifest.schema).add(_WRITE_ID, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.root)
         return reader.parquet(*(f"{self.root}/{name}" for name in folders)).select(schema.names)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.ingest.exports import RECENCY, bad_exports, good_exports, parse_exports
-from cuadre.ingest.grids import FETCH, WORKSHEET
+from cuadre.ingest.grids import FETCH, WORKSHEET, run_dates
 from cuadre.operators.frames import newest
 from cuadre.sources.scratch import materialize
-from cuadre.sources.tables import DailyTable, KeyedTable, Table, run_dates
+from cuadre.sources.tables import DailyTable, KeyedTable, Table
 from cuadre.streaming.jobs import AggregateJob, StreamJob
 
 

@@ -121,6 +121,11 @@ def test_titles_give_the_same_table_name_in_spark_and_in_the_configuration(apply
     assert [Sheet(title, 1).table for title in tables] == list(tables.values())
 
 
+def if_valid(kind):
+    normalise, is_valid = contacts.CONTACT_KINDS[kind]
+    return lambda typed: F.when(is_valid(normalise(typed)), normalise(typed))
+
+
 def test_a_national_id_has_exactly_one_valid_check_character(apply):
     def check_character(digits):
         weighted = sum(int(digit) * (2 + place % 6) for place, digit in enumerate(digits[::-1]))
@@ -128,17 +133,17 @@ def test_a_national_id_has_exactly_one_valid_check_character(apply):
 
     bodies = [str(number) for number in range(1_000_005, 999_999_999, 7_777_771)]
     typed = [f"{int(body):_}-{last}".replace("_", ".") for body in bodies for last in "0123456789k"]
-    valid = [rut for rut in apply(contacts.normal_rut, typed) if rut]
+    valid = [rut for rut in apply(if_valid("rut"), typed) if rut]
     assert valid == [body + check_character(body) for body in bodies]
-    assert set(apply(contacts.normal_rut, ["1-9", "k2345678-5", "0" * 11, "", None])) == {None}
+    assert set(apply(if_valid("rut"), ["1-9", "k2345678-5", "0" * 11, "", None])) == {None}
 
 
 def test_phones_and_emails(apply):
     phones = {"+56 0 1111 2222": "011112222", "011112222": "011112222", "1111 2222": None}
-    assert apply(contacts.normal_phone, phones) == list(phones.values())
+    assert apply(if_valid("phone"), phones) == list(phones.values())
     emails = {" Ana@B.Example": "ana@b.example", "a@.": "a@."}
     emails |= dict.fromkeys(["a.b@c", "@b.c", "a b@c.d", "a@b@c.d", "-", None])
-    assert apply(contacts.normal_email, emails) == list(emails.values())
+    assert apply(if_valid("email"), emails) == list(emails.values())
 
 
 def test_sales_and_their_refunds_cancel_exactly(apply):

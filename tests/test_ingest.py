@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuadre.catalog import ARTWORKS, EXPENSES, MAKEUP, TATTOOS, Sheet
-from cuadre.ingest import grids, queries
+from cuadre.ingest import changes, grids, queries
 from cuadre.ingest.exports import parse_exports
 from cuadre.ingest.extraction import Extraction
 from cuadre.ingest.snapshots import read_snapshots
@@ -150,6 +150,14 @@ def test_history_follows_content_not_position(spark, books, tmp_path):
     ]
 
 
+def test_history_outlives_the_fetches_it_was_made_from(spark, messy_root, tmp_path):
+    grid = read_input(spark, messy_root, "sheet_rows")
+    for first, last in [(1, 2), (2, 3), (4, 6), (6, 6)]:
+        retained = grid.where(F.col("run_date").between(january(first), january(last)))
+        history = changes.record_history(retained, str(tmp_path))
+    assert_matches_definition(history, messy_root, "sheet_row_history")
+
+
 # Payloads damaged on purpose, with the fault that each should be given.
 FAULTS = {
     None: "empty",
