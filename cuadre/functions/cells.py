@@ -38,14 +38,14 @@ def parse_amount(text: Column) -> Column:
     return F.when(bare.rlike(_NUMBER) & is_finite(number), number)
 
 
-def date_status(text: Column) -> Column:
-    """``blank``, ``ok`` or ``unreadable``."""
-    return _status(is_filled(text), parse_date(text))
+def date_status(text: Column, parsed: Column | None = None) -> Column:
+    """``blank``, ``ok`` or ``unreadable``. Passing the ``parsed`` date saves reading it again."""
+    return _status(is_filled(text), parse_date(text) if parsed is None else parsed)
 
 
-def amount_status(text: Column) -> Column:
-    """``blank``, ``ok`` or ``unreadable``. A cell holding only commas is blank."""
-    return _status(is_filled(_without(text, ",")), parse_amount(text))
+def amount_status(text: Column, parsed: Column | None = None) -> Column:
+    """As ``date_status``, for an amount. A cell holding only commas is blank."""
+    return _status(is_filled(_without(text, ",")), parse_amount(text) if parsed is None else parsed)
 
 
 def require_readable_amount(

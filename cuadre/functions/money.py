@@ -19,7 +19,7 @@ _RELATIVE_NOISE = 1e-13
 
 
 def settle(amount: Column) -> Column:
-    """Clear a computed amount of floating-point noise, far more cheaply than ``round`` would."""
+    """Clear a computed amount of floating-point noise, without the cost of decimal arithmetic."""
     pesos = F.rint(amount) + 0.0  # Adding zero turns -0.0 into 0.0.
     return F.nanvl(pesos + F.rint((amount - pesos) * _PARTS_PER_PESO) / _PARTS_PER_PESO, amount)
 

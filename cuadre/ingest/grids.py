@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cuadre.catalog import SHEETS, Sheet
 from cuadre.functions.text import choose, has_content
+from cuadre.operators.counting import count_in_word, word_of
 
 RUN = ("workbook_id", "run_date")
 FETCH = (*RUN, "sheet_name")
@@ -94,18 +95,14 @@ def cells_at(cells: Column | str, positions: Column | str) -> Column:
 def fetch_profiles(grid: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> DataFrame:
     """Each fetch with its ``header`` cells, ``status`` and number of ``data_rows``.
 
-    Only the header's cells are shuffled; a data row travels as its number. A sheet that is not
+    Only the header's cells are shuffled; a data row travels as one bit. A sheet that is not
     configured has neither.
     """
     return (
-        grid.select(
-            *FETCH,
-            _header_cells(sheets).alias("header"),
-            F.when(is_data_row(sheets), F.col("row_num")).alias("data_row"),
-        )
-        .distinct()
+        grid.groupBy(*FETCH, _header_cells(sheets).alias("header"), word_of("row_num"))
+        .agg(count_in_word("row_num", is_data_row(sheets)).alias("data_rows"))
         .groupBy(*FETCH)
-        .agg(F.max("header").alias("header"), F.count("data_row").alias("data_rows"))
+        .agg(F.max("header").alias("header"), F.sum("data_rows").alias("data_rows"))
         .withColumn("status", header_status("header"))
     )
 

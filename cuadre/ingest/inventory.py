@@ -7,14 +7,24 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.text import has_content, table_name
 from cuadre.ingest.grids import FETCH, WORKSHEET
+from cuadre.operators.counting import count_in_word, word_of
 
 
 def worksheet_sizes(grid: DataFrame) -> DataFrame:
     """Each fetch's used range, and how many of its rows are not blank."""
-    return grid.groupBy(*FETCH).agg(
-        F.max("row_num").alias("row_count"),
-        F.max(F.size("cells")).alias("col_count"),
-        F.count_distinct(F.when(has_content("cells"), F.col("row_num"))).alias("filled_rows"),
+    return (
+        grid.groupBy(*FETCH, word_of("row_num"))
+        .agg(
+            F.max("row_num").alias("row_count"),
+            F.max(F.size("cells")).alias("col_count"),
+            count_in_word("row_num", has_content("cells")).alias("filled_rows"),
+        )
+        .groupBy(*FETCH)
+        .agg(
+            F.max("row_count").alias("row_count"),
+            F.max("col_count").alias("col_count"),
+            F.sum("filled_rows").alias("filled_rows"),
+        )
     )
 
 
@@ -22,8 +32,10 @@ def table_routes(grid: DataFrame) -> DataFrame:
     """The table each worksheet title leads to, and whether another title of its workbook does."""
     same_table = Window.partitionBy("workbook_id", "table_name")
     return (
-        grid.groupBy(*WORKSHEET)
-        .agg(F.count_distinct("run_date", "row_num").alias("grid_rows"))
+        grid.groupBy(*FETCH, word_of("row_num"))
+        .agg(count_in_word("row_num").alias("grid_rows"))
+        .groupBy(*WORKSHEET)
+        .agg(F.sum("grid_rows").alias("grid_rows"))
         .select(*WORKSHEET, table_name("sheet_name").alias("table_name"), "grid_rows")
         .withColumn("collides", F.count("*").over(same_table) > 1)
     )

@@ -14,7 +14,7 @@ from cuadre.marts.clients import client_profiles
 from cuadre.marts.facts import dated, with_client
 from cuadre.operators.components import connected_components
 from cuadre.operators.frames import computed_once
-from cuadre.operators.skew import with_group_aggregates
+from cuadre.operators.skew import salted_join
 from cuadre.operators.typos import one_slip_pairs
 from cuadre.policy import LOYAL_VISITS
 from cuadre.sources.scratch import materialize
@@ -75,10 +75,20 @@ def identities(sales: DataFrame, min_visits: int = LOYAL_VISITS) -> DataFrame:
         .join(roots.withColumnRenamed("node", "client_key"), list(CLIENT), "left")
         .select(*CLIENT, F.coalesce("root", "client_key").alias("identity_key"), "visits")
     )
-    sums = {"name_count": (F.sum, F.lit(1)), "identity_visits": (F.sum, "visits")}
+    identity = ["workbook_id", "identity_key"]
+    merged = (
+        clients.groupBy(*identity)
+        .agg(F.count("*").alias("names"), F.sum("visits").alias("all_visits"))
+        .where("names > 1")
+    )
     return (
-        with_group_aggregates(clients, ["workbook_id", "identity_key"], ["client_key"], sums)
-        .select(*CLIENT, "identity_key", *sums)
+        salted_join(clients, merged, identity, ["client_key"], "left")
+        .selectExpr(
+            *CLIENT,
+            "identity_key",
+            "coalesce(names, 1) AS name_count",
+            "coalesce(all_visits, visits) AS identity_visits",
+        )
         .withColumn("is_loyal", F.col("identity_visits") >= min_visits)
     )
 
@@ -100,11 +110,13 @@ def _contacts(sales: DataFrame, carry: Sequence[str], kinds: Sequence[str]) -> D
 
 def _contact_links(sales: DataFrame) -> DataFrame:
     """Tie each user of a contact to its least user: as many edges as users, never all pairs."""
-    uses = _contacts(with_client(sales), CLIENT, list(CONTACT_KINDS)).where("is_valid")
-    linked = with_group_aggregates(
-        materialize(uses.distinct()),
-        ["workbook_id", "kind", "contact"],
-        ["client_key"],
-        {"neighbour": (F.min, "client_key")},
+    contact = ["workbook_id", "kind", "contact"]
+    typed = _contacts(with_client(sales), [*CLIENT, "row_num"], list(CONTACT_KINDS))
+    uses = materialize(typed.where("is_valid"))
+    shared = (
+        uses.groupBy(*contact)
+        .agg(F.min("client_key").alias("neighbour"), F.max("client_key").alias("greatest"))
+        .where("neighbour < greatest")
     )
+    linked = salted_join(uses, shared, contact, ["row_num"])
     return linked.selectExpr("workbook_id", "client_key AS node", "neighbour")

@@ -104,22 +104,22 @@ def dim_clients(spark: SparkSession, root: str) -> DataFrame:
 
 def loyal_clients(spark: SparkSession, root: str) -> DataFrame:
     """The clients with five or more visits, and their share of the business's revenue."""
-    return clients.loyal(read_sales(spark, root))
+    return clients.loyal(_profiles(spark, root))
 
 
 def churn_risk(spark: SparkSession, root: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """The clients who have not come back in a while, with their contact details."""
-    return clients.at_risk(read_sales(spark, root), as_of)
+    return clients.at_risk(_profiles(spark, root), as_of)
 
 
 def winback_top_clients(spark: SparkSession, root: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """A call list of each business's twenty most valuable lapsed clients."""
-    return clients.call_list(read_sales(spark, root), as_of=as_of)
+    return clients.call_list(_profiles(spark, root), as_of=as_of)
 
 
 def channel_performance(spark: SparkSession, root: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """Which acquisition channels bring clients who come back and stay."""
-    return clients.channel_results(read_sales(spark, root), as_of)
+    return clients.channel_results(_profiles(spark, root), as_of)
 
 
 def cohort_retention(spark: SparkSession, root: str, as_of: date = CLOSING_DATE) -> DataFrame:
@@ -190,5 +190,9 @@ def ad_spend_reconciliation(
     return campaigns.spend_against_books(expenses, read_input(spark, root, "campaigns"), as_of)
 
 
+def _profiles(spark: SparkSession, root: str) -> DataFrame:
+    return clients.client_profiles(read_sales(spark, root))
+
+
 def _sessions(spark: SparkSession, root: str) -> DataFrame:
     return sale_facts(read_ledger(spark, root, [TATTOOS]))

@@ -103,6 +103,11 @@ def duplicate_entries(spark: SparkSession, root: str) -> DataFrame:
     return entries.duplicates(read_raw_tables(spark, root))
 
 
+def duplicate_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The rows to delete so that no entry is in its sheet twice."""
+    return entries.surplus_copies(read_raw_tables(spark, root))
+
+
 def amount_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Amounts that can be read but are implausibly low or high."""
     return entries.outliers(read_ledger(spark, root))

@@ -39,12 +39,12 @@ def blank_to_null(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_dates(spark: SparkSession, root: str) -> DataFrame:
     """Every date cell read day first, telling blank cells from unreadable ones."""
-    cell = F.col("date_text")
-    return stack_raw(read_raw_tables(spark, root)).select(
-        *RAW_ROW,
-        cell.alias("raw_text"),
-        cells.parse_date(cell).alias("parsed_date"),
-        cells.date_status(cell).alias("status"),
+    cell = F.col("raw_text")
+    return (
+        stack_raw(read_raw_tables(spark, root))
+        .selectExpr(*RAW_ROW, "date_text AS raw_text")
+        .withColumn("parsed_date", cells.parse_date(cell))
+        .withColumn("status", cells.date_status(cell, F.col("parsed_date")))
     )
 
 
@@ -53,16 +53,12 @@ def clean_amounts(spark: SparkSession, root: str, strict: bool = False) -> DataF
 
     With ``strict``, an unreadable one fails the job.
     """
-    cell = F.col("amount_text")
-    rows = stack_raw(read_raw_tables(spark, root))
+    cell = F.col("raw_text")
+    rows = stack_raw(read_raw_tables(spark, root)).selectExpr(*RAW_ROW, "amount_text AS raw_text")
     if strict:
         rows = rows.where(cells.require_readable_amount(cell, *RAW_ROW))
-    return rows.select(
-        *RAW_ROW,
-        cell.alias("raw_text"),
-        cells.parse_amount(cell).alias("amount_clp"),
-        cells.amount_status(cell).alias("status"),
-    )
+    amounts = rows.withColumn("amount_clp", cells.parse_amount(cell))
+    return amounts.withColumn("status", cells.amount_status(cell, F.col("amount_clp")))
 
 
 def stg_tatuajes(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:

@@ -84,9 +84,9 @@ def test_a_client_lapses_after_more_than_180_days(spark, books, tmp_path):
     for client, days in [("edge", 180), ("lapsed", 181), ("booked", 400), ("booked", -5)]:
         books.entry(ARTWORKS, client=client, day=days_ago(days))
     books.entry(ARTWORKS, client="undated")
-    sales = read_sales(spark, books.write(tmp_path))
-    assert rows_of(clients.at_risk(sales), "client_key", "days_inactive") == [("lapsed", 181)]
-    later = clients.at_risk(sales, as_of=days_ago(-10), lapse_days=4, min_visits=2)
+    profiles = clients.client_profiles(read_sales(spark, books.write(tmp_path)))
+    assert rows_of(clients.at_risk(profiles), "client_key", "days_inactive") == [("lapsed", 181)]
+    later = clients.at_risk(profiles, as_of=days_ago(-10), lapse_days=4, min_visits=2)
     assert rows_of(later.where("is_loyal"), "client_key", "days_inactive") == [("booked", 5)]
 
 

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from cuadre.marts.facts import read_sales
+from cuadre.operators.skew import salted_join
 from cuadre.registry import QUERIES
 from tests.support import plan_of
 
@@ -48,7 +50,13 @@ def test_the_margin_reads_only_names_dates_and_amounts(plan):
     assert "IsNotNull(nombre), Not(EqualTo(nombre,))" in text
 
 
-@pytest.mark.parametrize("name", ["cohort_retention", "loyal_clients", "visit_rhythm"])
+@pytest.mark.parametrize("name", ["cohort_retention", "churn_risk", "visit_rhythm"])
 def test_dates_are_parsed_and_names_folded_once_per_table(plan, name):
     text = plan(name)
     assert (text.count("lpad("), text.count("lower(")) == (3, 3)
+
+
+def test_salting_by_a_folded_name_does_not_fold_it_again(spark, messy_root):
+    workbooks = spark.range(3).toDF("workbook_id")
+    joined = salted_join(read_sales(spark, messy_root), workbooks, ["workbook_id"], ["client_key"])
+    assert plan_of(joined).count("lower(") == 3
