@@ -5,6 +5,7 @@ import pytest
 
 from cuadre.session import create_session
 from tests.books import Books, messy_books
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -45,13 +46,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small data take the plans of large data: many partitions and no automatic broadcast."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture
@@ -59,6 +54,11 @@ def books():
     return Books()
 
 
+@pytest.fixture(scope="session")
+def sample_root(data_dir):
+    return str(data_dir / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def messy_root(tmp_path_factory):
     return messy_books(seed=1).write(tmp_path_factory.mktemp("messy"))

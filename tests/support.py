@@ -8,6 +8,12 @@ import duckdb
 from cuadre.definitions import definition
 from cuadre.sources.inputs import SCHEMAS, table_path
 
+# Makes small data take the plans of large data: many partitions and no automatic broadcast.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",

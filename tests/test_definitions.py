@@ -1,33 +1,49 @@
-"""Every query that has a SQL definition returns exactly what the definition says."""
+"""Every query that has a SQL definition returns exactly what the definition says.
+
+Small queries spend their time being planned on one core, so several are compared at once, and each
+test waits for its own comparison.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cuadre.definitions import has_definition
 from cuadre.registry import QUERIES
-from tests.support import assert_matches_definition, plan_of
+from tests.support import AS_IF_LARGE, assert_matches_definition, plan_of
 
 DEFINED = [name for name in QUERIES if has_definition(name)]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_books(spark, data_dir, name):
-    root = str(data_dir / "sf0.01")
-    assert_matches_definition(QUERIES[name](spark, root), root, name)
+def compare(spark, root, name):
+    result = QUERIES[name](spark, root)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_definition(result, root, name)
+
+
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def comparisons(request, spark):
+    root, session = request.getfixturevalue(f"{request.param}_root"), spark.newSession()
+    if request.param == "messy":
+        for setting, value in AS_IF_LARGE.items():
+            session.conf.set(setting, value)
+    selected = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+        and test.callspec.params["comparisons"] == request.param
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, session, root, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_messy_books(spark, messy_root, as_if_large, name):
-    result = QUERIES[name](spark, messy_root)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
-    assert_matches_definition(result, messy_root, name)
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_books(spark, empty_root, name):
-    result = QUERIES[name](spark, empty_root)
-    if name in DEFINED:
-        assert_matches_definition(result, empty_root, name)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
+def test_estimates_from_empty_books_are_empty(spark, empty_root, name):
+    assert QUERIES[name](spark, empty_root).collect() == []

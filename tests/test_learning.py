@@ -18,11 +18,6 @@ from tests.books import messy_books
 from tests.support import assert_same_rows, evaluate, rows_of
 
 
-@pytest.fixture
-def sample_root(data_dir):
-    return str(data_dir / "sf0.01")
-
-
 def select(root, columns, name, rest=""):
     return evaluate(root, f"SELECT {columns} FROM ({definition(name)}) {rest}")[1]
 
