@@ -8,8 +8,10 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from cuadre.ingest.refresh import store_raw
 from cuadre.plans.backfill import Backfill
 from cuadre.plans.daily import run_daily
 from cuadre.plans.serving import dashboard_marts, publish
@@ -18,14 +20,14 @@ from cuadre.quality.checks import ChecksFailedError
 from cuadre.registry import QUERIES
 from cuadre.session import STREAMING_SETTINGS, create_session
 from cuadre.sources.files import NotWrittenError
-from cuadre.sources.inputs import MissingColumnsError, read_input
+from cuadre.sources.inputs import MissingColumnsError, read_input, read_single_workbook
 from cuadre.sources.parquet import write_parquet
 from cuadre.staging.ledger import read_ledger
 from cuadre.staging.views import register_views
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status, which is 1 if the data is at fault."""
+    """Run one command and return its exit status, which is 1 if its input is at fault."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
@@ -38,7 +40,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             parser.error(f"{options.name} takes no --{name.replace('_', '-')}")
     try:
         options.run(spark or create_session(settings=STREAMING_SETTINGS), options)
-    except (ChecksFailedError, MissingColumnsError, NotWrittenError) as error:
+    except (ChecksFailedError, MissingColumnsError, NotWrittenError, AnalysisException) as error:
         print(f"cuadre: {error}", file=sys.stderr)
         return 1
     return 0
@@ -68,6 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     for reporting in (query, sql):
         reporting.add_argument("--save", help="write the whole result here rather than preview it")
 
+    adopt = command("adopt", _adopt)
+    adopt.add_argument("--workbook", required=True, type=int, help="the id to give the workbook")
+    adopt.add_argument("--output", required=True, help="folder for the raw tables")
+
     daily = command("daily", _daily)
     daily.add_argument("--lake", required=True, help="folder of the layers")
     daily.add_argument("--build-on", help="an earlier run in the lake to continue from", **day)
@@ -92,6 +98,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _report(spark.sql(options.statement), options)
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Make raw tables of one workbook's sheets, saved as Parquet under their own headers."""
+    sheets = read_single_workbook(spark, options.input, options.workbook)
+    print(f"use --input {store_raw(sheets, options.output).folder}")
+
+
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh, build, test and publish."""
     release = run_daily(spark, options.input, options.lake, build_on=options.build_on)

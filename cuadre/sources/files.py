@@ -14,6 +14,11 @@ class NotWrittenError(FileNotFoundError):
     """A table, release or model is read before it has ever been written."""
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if there is no such file."""
     system, location = _locate(spark, path)

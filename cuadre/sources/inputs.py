@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cuadre.catalog import POSITION, SHEETS, Sheet
 from cuadre.sources.concurrency import run_together
+from cuadre.sources.files import NotWrittenError, exists
 
 SCHEMAS = {
     "sheet_rows": (
@@ -55,6 +56,8 @@ def stream_input(
 
     A backlog is worked off in batches of bounded size, so that a stop loses little work.
     """
+    if not exists(spark, table_path(root, name)):
+        raise NotWrittenError(f"there is no {table_path(root, name)} to stream from")
     limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else _BATCH_LIMIT
     reader = spark.readStream.schema(SCHEMAS[name]).option(*limit)
     # A file stream refuses a plain path to a single file, but takes a pattern that matches one.

@@ -53,7 +53,16 @@ class Table:
         return self._manifest().schema is not None
 
     def has_batch(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self._manifest().last_batch
+        """Whether a batch is already stored. Spark only ever repeats the last one."""
+        if batch_id is None:
+            return False
+        last_batch = self._manifest().last_batch
+        if batch_id < last_batch:
+            raise ValueError(
+                f"{self.root} is at batch {last_batch} but got batch {batch_id}:"
+                " the stream's checkpoint is not the one that this table was built with"
+            )
+        return batch_id == last_batch
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes do not change the returned frame."""

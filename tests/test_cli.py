@@ -1,8 +1,10 @@
 """The command line."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from cuadre.catalog import ARTWORKS
+from cuadre.catalog import ARTWORKS, SHEETS
 from cuadre.cli import main
 from cuadre.registry import QUERIES
 from tests.books import cells_of, january
@@ -54,7 +56,20 @@ def test_jobs_say_what_they_left(run, tmp_path, capsys, command, option, report)
     assert report in capsys.readouterr().out
 
 
+def test_one_workbooks_own_files_can_be_adopted_and_queried(spark, tmp_path, capsys):
+    for sheet in SHEETS:
+        named = {"client": "Ana"} if sheet.required == "nombre" else {}
+        columns = [[cell] for cell in cells_of(sheet, day="5/3/2024", amount="1,000", **named)]
+        pq.write_table(pa.table(columns, names=sheet.headers), tmp_path / f"{sheet.table}.parquet")
+    command = ["adopt", "--input", tmp_path, "--workbook", 9, "--output", tmp_path / "raw"]
+    assert main(list(map(str, command)), spark) == 0
+    margins = QUERIES["monthly_pnl"](spark, capsys.readouterr().out.split()[-1])
+    assert rows_of(margins, "workbook_id", "revenue", "net_cash") == [(9, 3000, 1000)]
+
+
 def test_faulty_data_gives_a_failing_status(spark, tmp_path, capsys):
     spark.range(1).write.parquet(str(tmp_path / "arte.parquet"))
     assert main(["query", "stg_arte", "--input", str(tmp_path)], spark) == 1
     assert "raw table arte lacks workbook_id" in capsys.readouterr().err
+    assert main(["query", "stg_gastos", "--input", str(tmp_path)], spark) == 1
+    assert "gastos.parquet" in capsys.readouterr().err

@@ -86,6 +86,13 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     for batch_id in (0, 0, 1, 1):
         table.append(spark.range(batch_id, batch_id + 1), batch_id)
     assert rows_of(table.read()) == [(0,), (1,)]
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.append(spark.range(9), batch_id=0)
+
+
+def test_a_stream_from_a_mistyped_folder_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="arte.parquet"):
+        inputs.stream_input(spark, str(tmp_path), "arte")
 
 
 def test_days_are_replaced_and_read_one_by_one(spark, tmp_path):
