@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.text import has_content, table_name
 from cuadre.ingest.grids import FETCH, WORKSHEET
 from cuadre.operators.counting import count_in_word, word_of
+from cuadre.operators.skew import with_group_aggregates
+from cuadre.sources.scratch import materialize
 
 
 def worksheet_sizes(grid: DataFrame) -> DataFrame:
@@ -30,12 +32,13 @@ def worksheet_sizes(grid: DataFrame) -> DataFrame:
 
 def table_routes(grid: DataFrame) -> DataFrame:
     """The table each worksheet title leads to, and whether another title of its workbook does."""
-    same_table = Window.partitionBy("workbook_id", "table_name")
-    return (
+    titles = materialize(
         grid.groupBy(*FETCH, word_of("row_num"))
         .agg(count_in_word("row_num").alias("grid_rows"))
         .groupBy(*WORKSHEET)
         .agg(F.sum("grid_rows").alias("grid_rows"))
         .select(*WORKSHEET, table_name("sheet_name").alias("table_name"), "grid_rows")
-        .withColumn("collides", F.count("*").over(same_table) > 1)
     )
+    sharing = {"titles": (F.sum, F.lit(1))}
+    counted = with_group_aggregates(titles, ["workbook_id", "table_name"], ["sheet_name"], sharing)
+    return counted.selectExpr(*titles.columns, "titles > 1 AS collides")

@@ -53,13 +53,14 @@ def incremental_lift(
             total("revenue").alias("revenue"),
         )
     )
-    error = F.expr("sqrt(baseline_sessions * (1 + expected / evidence))")
+    # On Anscombe's square-root scale, one session where a tenth was expected is no sensation.
+    excess = F.expr("2 * (sqrt(sessions + 0.375) - sqrt(baseline_sessions + 0.375))")
     estimates = (
         salted_join(earned, _usual_trade(earned), _CHANNEL, ["campaign_id"])
         .withColumn("baseline_sessions", F.expr("usual_share * expected"))
         .withColumn("baseline_clp", F.expr("baseline_sessions * mean_price"))
         .withColumn("incremental_clp", F.expr("revenue - baseline_clp"))
-        .withColumn("z_score", F.try_divide(F.expr("sessions - baseline_sessions"), error))
+        .withColumn("z_score", excess / F.expr("sqrt(1 + expected / evidence)"))
     )
     figures = (
         "credited_days",

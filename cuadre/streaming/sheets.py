@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cuadre.ingest.exports import RECENCY, bad_exports, good_exports, parse_exports
 from cuadre.ingest.grids import FETCH, WORKSHEET, run_dates
 from cuadre.operators.frames import newest
+from cuadre.operators.skew import salted_join
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import DailyTable, KeyedTable, Table
 from cuadre.streaming.jobs import AggregateJob, StreamJob
@@ -16,7 +17,7 @@ from cuadre.streaming.jobs import AggregateJob, StreamJob
 class GridLanding(StreamJob):
     """Lands each grid row once, however late or often it arrives.
 
-    A batch is checked against the landed keys of just its own run dates. Streaming state would
+    A batch is checked against the landed keys of just its own fetches. Streaming state would
     have to hold a key for every row ever landed.
     """
 
@@ -24,10 +25,12 @@ class GridLanding(StreamJob):
         super().__init__(root, DailyTable(spark, f"{root}/table"))
 
     def store(self, batch: DataFrame, batch_id: int | None) -> None:
-        key = [*FETCH, "row_num"]
         arrived = batch.distinct()
         if self.table.exists():
-            arrived = arrived.join(self.table.read_days(run_dates(batch)), key, "left_anti")
+            fetches = batch.select(*FETCH).distinct()
+            same_days = self.table.read_days(run_dates(batch))
+            landed = salted_join(same_days, fetches, FETCH, ["row_num"], "left_semi")
+            arrived = arrived.join(landed, [*FETCH, "row_num"], "left_anti")
         self.table.append(arrived, batch_id)
 
 
@@ -45,7 +48,8 @@ class CurrentWorksheets(StreamJob):
         parsed = materialize(batch)
         winners = newest(good_exports(parsed), WORKSHEET, RECENCY)
         if self.table.exists():
-            held = self.table.read().select(*WORKSHEET, F.struct(*RECENCY).alias("held"))
+            stored = self.table.read(matching=winners)
+            held = stored.select(*WORKSHEET, F.struct(*RECENCY).alias("held"))
             is_later = F.isnull("held") | (F.struct(*RECENCY) > F.col("held"))
             compared = winners.join(held, list(WORKSHEET), "left")
             winners = compared.where(is_later).select(winners.columns)

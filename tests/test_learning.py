@@ -230,6 +230,7 @@ def test_lift_tells_extra_sales_from_a_busy_season(spark, books, tmp_path):
         (2, 10, 30_000, pytest.approx(0, abs=500)),
         (3, 0, 0, 0),
     ]
+    assert rows_of(lift.where("z_score > 2"), "campaign_id") == [(1,)]
 
 
 def test_lift_credits_each_session_on_the_books_once(spark, messy_root):
