@@ -72,10 +72,12 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 
 
 def good_exports(parsed: DataFrame) -> DataFrame:
+    """The parsed exports that hold a worksheet, each with its ``grid``."""
     return parsed.where("fault IS NULL").select(*DELIVERY, "sheet_name", "grid")
 
 
 def bad_exports(parsed: DataFrame) -> DataFrame:
+    """The others, with what is wrong and the payload as it was delivered."""
     return parsed.where("fault IS NOT NULL").select(*DELIVERY, "fault", "payload")
 
 

@@ -37,6 +37,7 @@ def run_dates(rows: DataFrame) -> list[date]:
 
 
 def latest_run_date(rows: DataFrame) -> date | None:
+    """The greatest ``run_date``, or None if there has been no run."""
     return rows.agg(F.max("run_date")).first()[0]
 
 

@@ -53,6 +53,7 @@ def season_factors(monthly: DataFrame) -> list[float]:
 
 
 def factor_of(month_start: Column | str, factors: Sequence[float]) -> Column:
+    """The factor of a date's calendar month."""
     return F.element_at(F.lit(list(factors)), F.month(month_start))
 
 

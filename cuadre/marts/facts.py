@@ -40,6 +40,7 @@ def sale_facts(ledger: DataFrame) -> DataFrame:
 
 
 def read_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The ``sale_facts`` of the three raw sales tables in a folder."""
     return sale_facts(read_ledger(spark, root, SALE_SHEETS))
 
 

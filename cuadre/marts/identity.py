@@ -29,7 +29,7 @@ def checked_contacts(sales: DataFrame) -> DataFrame:
 def contact_history(sales: DataFrame) -> DataFrame:
     """Each client's phones and emails as numbered versions with the period in which they held.
 
-    Of several sessions on one day the lowest in the sheet counts. A blank or invalid contact ends
+    Of several sessions on one day the last in the sheet counts. A blank or invalid contact ends
     nothing, and ``valid_to`` is null for the current version.
     """
     in_time = Window.partitionBy(*CLIENT, "kind").orderBy("valid_from")

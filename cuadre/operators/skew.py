@@ -29,7 +29,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return unmatched lookup rows {ways} times")
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+    copies = _with_every_salt(lookup, ways)
     return _salted(rows, spread_by, ways).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -58,6 +58,13 @@ def with_group_aggregates(
     return salted.join(wholes, [*keys, _SALT]).drop(_SALT)
 
 
+def _with_every_salt(lookup: DataFrame, ways: int) -> DataFrame:
+    """Spark's size check for broadcasts counts the copies of ``unpivot``, not of ``explode``."""
+    salts = [f"{_SALT}_{number}" for number in range(ways)]
+    widened = lookup.selectExpr("*", *(f"{number} AS {name}" for number, name in enumerate(salts)))
+    return widened.unpivot(lookup.columns, salts, "_copy", _SALT).drop("_copy")
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str], ways: int) -> DataFrame:
     """The salt is a hash, not a random number, so a retried task routes its rows the same way.
 

@@ -44,6 +44,7 @@ def merge_clients(dimension: KeyedTable, stored_ledger: DataFrame, grid: DataFra
 
 
 def clients_of(ledger: DataFrame) -> DataFrame:
+    """The client dimension of a ledger."""
     return client_dimension(sale_facts(ledger))
 
 

@@ -75,6 +75,7 @@ def read_raw(spark: SparkSession, root: str, sheet: Sheet) -> DataFrame:
 def read_raw_tables(
     spark: SparkSession, root: str, sheets: Sequence[Sheet] = SHEETS
 ) -> dict[Sheet, DataFrame]:
+    """Several sheets' raw tables, whose schemas are looked up side by side."""
     reads = (partial(read_raw, spark, root, sheet) for sheet in sheets)
     return dict(zip(sheets, run_together(spark, reads)))
 

@@ -71,6 +71,7 @@ def build_ledger(raw: Mapping[Sheet, DataFrame], strict: bool = False) -> DataFr
 def read_ledger(
     spark: SparkSession, root: str, sheets: Sequence[Sheet] = SHEETS, strict: bool = False
 ) -> DataFrame:
+    """The ledger of the raw tables in a folder. Only the tables of ``sheets`` are opened."""
     return build_ledger(read_raw_tables(spark, root, sheets), strict)
 
 
@@ -95,6 +96,7 @@ def ledger_from_cells(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def entry_type_of(table: Column) -> Column:
+    """The entry type of the rows of a raw table, given its name."""
     return choose(table, {sheet.table: sheet.entry_type for sheet in SHEETS})
 
 

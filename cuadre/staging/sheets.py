@@ -45,6 +45,7 @@ def stage(raw: DataFrame, sheet: Sheet, strict: bool = False) -> DataFrame:
 
 
 def read_staged(spark: SparkSession, root: str, sheet: Sheet, strict: bool = False) -> DataFrame:
+    """One sheet, staged from its raw table in a folder."""
     return stage(read_raw(spark, root, sheet), sheet, strict)
 
 
