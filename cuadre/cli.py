@@ -18,7 +18,7 @@ from cuadre.plans.serving import dashboard_marts, publish
 from cuadre.policy import CLOSING_DATE
 from cuadre.quality.checks import ChecksFailedError
 from cuadre.registry import QUERIES
-from cuadre.session import STREAMING_SETTINGS, create_session
+from cuadre.session import create_session
 from cuadre.sources.files import NotWrittenError
 from cuadre.sources.inputs import MissingColumnsError, read_input, read_single_workbook
 from cuadre.sources.parquet import write_parquet
@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name in _query_arguments(options).keys() - accepted:
             parser.error(f"{options.name} takes no --{name.replace('_', '-')}")
     try:
-        options.run(spark or create_session(settings=STREAMING_SETTINGS), options)
+        options.run(spark or create_session(), options)
     except (ChecksFailedError, MissingColumnsError, NotWrittenError, AnalysisException) as error:
         print(f"cuadre: {error}", file=sys.stderr)
         return 1

@@ -14,6 +14,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda united, frame: united.unionByName(frame), frames)
 
 
+def broadcast_if_small(stored: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Count a stored frame of short, fixed-width rows, and mark it for broadcast if they are few.
+
+    That spares the wide side of a join its shuffle. With more rows, the join shuffles as usual.
+    """
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def computed_once(frame: DataFrame, name: str) -> DataFrame:
     """Make later filters use the column's value rather than derive it again.
 

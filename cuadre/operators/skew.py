@@ -12,6 +12,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+HOT_KEYS = 16_384
+
 _SALT = "_salt"
 
 
@@ -27,12 +29,46 @@ def salted_join(
 
     ``spread_by`` names columns that vary among the rows of one key.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return unmatched lookup rows {ways} times")
+    _require_one_sided(how)
     copies = _with_every_salt(lookup, ways)
     return _salted(rows, spread_by, ways).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def hot_key_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    rows_per_way: int = 128,
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` of any size, copying only the lookup rows of hot keys.
+
+    The ``HOT_KEYS`` most frequent keys are spread one way per ``rows_per_way`` rows, so any other
+    key holds less than one ``HOT_KEYS``-th of the rows. That list of bounded length is all that is
+    broadcast. The key columns of ``rows`` are read twice.
+    """
+    _require_one_sided(how)
+    key_hash = F.xxhash64(*keys)
+    ways = F.least(F.ceil(F.col("count") / rows_per_way), F.lit(HOT_KEYS)).cast("int")
+    hot = (
+        rows.groupBy(key_hash.alias("_hot"))
+        .count()
+        .where(F.col("count") > rows_per_way)
+        .orderBy(F.desc("count"), "_hot")
+        .limit(HOT_KEYS)
+        .select("_hot", ways.alias("_ways"))
+    )
+
+    def salted(side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
+        return marked.withColumn(_SALT, salt(F.coalesce("_ways", F.lit(1)))).drop("_hot", "_ways")
+
+    spread = salted(rows, lambda ways: F.pmod(F.hash(*spread_by), ways))
+    copies = salted(lookup, lambda ways: F.explode(F.sequence(F.lit(0), ways - 1)))
+    return spread.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
 def with_group_aggregates(
     rows: DataFrame,
     keys: Sequence[str],
@@ -58,6 +94,11 @@ def with_group_aggregates(
     return salted.join(wholes, [*keys, _SALT]).drop(_SALT)
 
 
+def _require_one_sided(how: str) -> None:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return each copy of an unmatched lookup row")
+
+
 def _with_every_salt(lookup: DataFrame, ways: int) -> DataFrame:
     """Spark's size check for broadcasts counts the copies of ``unpivot``, not of ``explode``."""
     salts = [f"{_SALT}_{number}" for number in range(ways)]

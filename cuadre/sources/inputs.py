@@ -35,6 +35,9 @@ SCHEMAS = {
 
 _BATCH_LIMIT = ("maxBytesPerTrigger", 256 << 30)
 
+# By default Spark skips files stamped more than a week before the newest one it has seen.
+_ANY_AGE = ("maxFileAge", "365000d")
+
 
 class MissingColumnsError(ValueError):
     """A raw table lacks columns that staging needs."""
@@ -52,16 +55,25 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_input(
     spark: SparkSession, root: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream of arriving files, under its declared schema.
+    """An input table as a stream of arriving files, under its declared schema."""
+    return stream_files(spark, table_path(root, name), SCHEMAS[name], files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A Parquet file, or a folder that files arrive in, as a stream.
 
-    A backlog is worked off in batches of bounded size, so that a stop loses little work.
+    Every file is read, however old its timestamp. A backlog is worked off in batches of bounded
+    size, so that a stop loses little work.
     """
-    if not exists(spark, table_path(root, name)):
-        raise NotWrittenError(f"there is no {table_path(root, name)} to stream from")
+    if not exists(spark, path):
+        raise NotWrittenError(f"there is no {path} to stream from")
     limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else _BATCH_LIMIT
-    reader = spark.readStream.schema(SCHEMAS[name]).option(*limit)
+    reader = spark.readStream.schema(schema).option(*limit).option(*_ANY_AGE)
     # A file stream refuses a plain path to a single file, but takes a pattern that matches one.
-    return reader.parquet(table_path(root, f"{{{name}}}"))
+    folder, separator, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}{separator}{{{name}}}")
 
 
 def read_raw(spark: SparkSession, root: str, sheet: Sheet) -> DataFrame:

@@ -38,6 +38,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_wide(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, stored compressed and so that readers skip the columns they ignore."""
+    return write_and_read(frame, scratch_folder(frame.sparkSession, "columns"))
+
+
 def materialize_by(frame: DataFrame, column: str) -> DataFrame:
     """Compute a frame once, stored so that a filter on a few-valued column reads only its part."""
     folder = scratch_folder(frame.sparkSession, "parts")

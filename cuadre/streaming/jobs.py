@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.sources.tables import KeyedTable, Table
 
+# Streaming aggregates never expire a key, so their state belongs on disk and not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """Feeds a stream into ``table`` under ``root``, where it also keeps its checkpoint.
@@ -33,14 +47,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process a batch at an interval such as ``1 minute``, or else only what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .foreachBatch(self.store)
             .trigger(**trigger)
-            .start()
         )
+        with _state_on_disk(stream.sparkSession):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last time. If nothing ever has, leave empty tables."""
@@ -64,3 +79,17 @@ class AggregateJob(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int | None) -> None:
         self.table.upsert(batch)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, for a starting stream to copy."""
+    with _STARTING:
+        unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 
 from cuadre.catalog import ARTWORKS, SALE_SHEETS
 from cuadre.registry import QUERIES
-from cuadre.session import STREAMING_SETTINGS
 from cuadre.sources import tables
 from cuadre.sources.inputs import SCHEMAS
 from cuadre.streaming import queries
@@ -65,7 +64,6 @@ def test_a_table_is_empty_until_a_file_arrives(spark, tmp_path, name):
 
 
 def test_a_running_job_keeps_its_state_on_disk(spark, configure, tmp_path):
-    configure(STREAMING_SETTINGS)
     books = messy_books(seed=3)
     for part in range(3):
         root = books.write(tmp_path / "in", part, parts=3)
