@@ -40,7 +40,7 @@ class ChatTrees:
     ``turns`` has a row per turn of a tree: ``tree_id``, ``start``, ``branch_start``, ``input_ids``,
     ``position_ids`` (as if its conversation stood alone), ``loss_mask``, ``ancestors`` (the
     intervals it attends to besides itself) and the number of ``conversations`` that share it, to
-    weigh its loss by. ``paths`` has a row per conversation: ``conv_id``, ``tree_id``, ``intervals``.
+    weigh its loss by. ``paths`` has each ``conv_id`` with its ``tree_id`` and ``intervals``.
     """
 
     turns: DataFrame

@@ -59,7 +59,7 @@ class _Plan:
 
 
 def plan_packing(
-    histogram: Mapping[int, int], capacity: int, small_share: float = 0.25, groups: int = 256
+    histogram: Mapping[int, int], capacity: int, small_share: float = 1 / 3, groups: int = 256
 ) -> list[Run]:
     """Where every piece goes, given how many there are of each length.
 

@@ -56,7 +56,7 @@ def tokenize_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, small_share: float = 0.25, groups: int = 256
+    pieces: DataFrame, capacity: int = CAPACITY, small_share: float = 1 / 3, groups: int = 256
 ) -> DataFrame:
     """Add ``sequence_id`` and a gapless ``offset`` to rows that have a ``length``.
 

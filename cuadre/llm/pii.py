@@ -1,7 +1,7 @@
 """Finding personal data by anchor expansion.
 
-One Aho-Corasick pass over a text finds the anchors: at-signs, schemes, digits and cue words. At each
-anchor a small deterministic parser walks outwards to the boundaries and validates what it found.
+One Aho-Corasick pass over a text finds the anchors: at-signs, schemes, digits and cue words. At
+each one a small deterministic parser walks outwards to the boundaries and validates what it found.
 A parser never steps back over the previous match of its kind, so a scan takes linear time.
 """
 
@@ -160,7 +160,7 @@ _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
 def find_personal_data(docs: DataFrame, redact: bool = False) -> DataFrame:
-    """``doc_id`` and the ``spans`` of every row's whole text, by kind as in ``PARSERS``, then start.
+    """``doc_id`` and the ``spans`` of every row's whole text, by kind as listed, then start.
 
     A span has ``kind``, ``start`` and ``end`` in code points, the end exclusive. Within a kind,
     matches are leftmost and do not overlap, and an invalid one is dropped without a retry. With

@@ -68,12 +68,15 @@ class Ftrl:
     beta: float = 1.0
     l1: float = 0.02
     l2: float = 0.05
-    epochs: int = 4
+    updates: int = 4_000
 
     def learn(self, examples: list[tuple], size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The accumulators ``z`` and ``n`` after some passes over (features, values, label)."""
+        """The accumulators ``z`` and ``n`` after whole passes over (features, values, label).
+
+        There are as many passes as it takes to make ``updates`` steps, so few examples get more.
+        """
         z, n = np.zeros(size), np.zeros(size)
-        for features, values, label in examples * self.epochs:
+        for features, values, label in examples * math.ceil(self.updates / len(examples)):
             seen = n[features]
             weights = self.weights(z[features], seen)
             gradient = (_sigmoid(weights @ values) - label) * values
