@@ -11,20 +11,38 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from cuadre.catalog import SHEETS
+from cuadre.ingest.deliveries import IncompleteFetchError
+from cuadre.ingest.extraction import Extraction
 from cuadre.ingest.refresh import store_raw
 from cuadre.plans.backfill import Backfill
 from cuadre.plans.daily import run_daily
+from cuadre.plans.dashboard import release_dashboard
 from cuadre.plans.serving import dashboard_marts, publish
 from cuadre.policy import CLOSING_DATE
 from cuadre.quality.checks import ChecksFailedError
+from cuadre.quality.queries import declared_tests_run
+from cuadre.quality.suites import ERROR
 from cuadre.registry import QUERIES
 from cuadre.session import create_session
 from cuadre.sources.files import NotWrittenError
 from cuadre.sources.inputs import MissingColumnsError, read_input, read_single_workbook
 from cuadre.sources.parquet import write_parquet
+from cuadre.sources.releases import current_release
+from cuadre.sources.settings import SettingsError, read_sheets
+from cuadre.staging.extracted import register_staged_views, stage_extracted
 from cuadre.staging.ledger import read_ledger
 from cuadre.staging.views import register_views
 
+_INPUT_FAULTS = (
+    AnalysisException,
+    ChecksFailedError,
+    IncompleteFetchError,
+    MissingColumnsError,
+    NotWrittenError,
+    SettingsError,
+)
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status, which is 1 if its input is at fault."""
@@ -40,7 +58,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             parser.error(f"{options.name} takes no --{name.replace('_', '-')}")
     try:
         options.run(spark or create_session(), options)
-    except (ChecksFailedError, MissingColumnsError, NotWrittenError, AnalysisException) as error:
+    except _INPUT_FAULTS as error:
         print(f"cuadre: {error}", file=sys.stderr)
         return 1
     return 0
@@ -67,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command("sql", _sql)
     sql.add_argument("statement")
+    sql.add_argument("--staged", action="store_true", help="the input is the output of stage")
     for reporting in (query, sql):
         reporting.add_argument("--save", help="write the whole result here rather than preview it")
 
@@ -74,9 +93,20 @@ def _parser() -> argparse.ArgumentParser:
     adopt.add_argument("--workbook", required=True, type=int, help="the id to give the workbook")
     adopt.add_argument("--output", required=True, help="folder for the raw tables")
 
-    daily = command("daily", _daily)
-    daily.add_argument("--lake", required=True, help="folder of the layers")
-    daily.add_argument("--build-on", help="an earlier run in the lake to continue from", **day)
+    extract = command("extract", _extract)
+    extract.add_argument("--output", required=True, help="folder of the extracted store")
+    extract.add_argument("--sheets", help="YAML file of sheet names and header rows")
+
+    stage = command("stage", _stage)
+    stage.add_argument("--output", required=True, help="folder for the staged sheets")
+
+    test = command("test", _test)
+    test.add_argument("--output", required=True, help="folder for the verdicts and offences")
+    test.add_argument("--suite", help="YAML file of tests to run instead of the standard ones")
+
+    for daily in (command("daily", _daily), command("dashboard", _dashboard)):
+        daily.add_argument("--lake", required=True, help="folder of the layers")
+        daily.add_argument("--build-on", help="an earlier run in the lake to continue from", **day)
 
     backfill = command("backfill", _backfill)
     backfill.add_argument("--output", required=True, help="folder of the results and progress")
@@ -94,7 +124,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run Spark SQL over the staging and union views."""
-    register_views(spark, options.input)
+    if options.staged:
+        register_staged_views(current_release(spark, options.input))
+    else:
+        register_views(spark, options.input)
     _report(spark.sql(options.statement), options)
 
 
@@ -104,6 +137,32 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"use --input {store_raw(sheets, options.output).folder}")
 
 
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store every named column of the configured sheets' good fetches."""
+    sheets = read_sheets(options.sheets) if options.sheets else SHEETS
+    store = Extraction(spark, options.output, sheets)
+    _count_statuses(store.run(read_input(spark, options.input, "sheet_rows")))
+
+
+def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Stage the latest fetches of an extracted store."""
+    release = stage_extracted(Extraction(spark, options.input), options.output)
+    print(f"staged {release.folder}, refusing {release.read('refused_sheets').count()} sheets")
+
+
+def _test(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run data tests on every workbook. Only those of severity error can fail the command."""
+    verdicts = declared_tests_run(spark, options.input, options.output, options.suite)
+    if ERROR in _count_statuses(verdicts):
+        raise ChecksFailedError(f"data tests failed; see {options.output}", verdicts)
+
+
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Refresh, test and publish all six dashboard marts with the run summary."""
+    release = release_dashboard(spark, options.input, options.lake, build_on=options.build_on)
+    print(f"published {release.folder}")
+
+
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh, build, test and publish."""
     release = run_daily(spark, options.input, options.lake, build_on=options.build_on)
@@ -124,6 +183,12 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"published {publish(marts, options.serving, options.as_of).folder}")
 
 
+def _count_statuses(rows: DataFrame) -> dict[str, int]:
+    counts = dict(rows.groupBy("status").count().orderBy("status").collect())
+    print(", ".join(f"{count} {status}" for status, count in counts.items()))
+    return counts
+
+
 def _query_arguments(options: argparse.Namespace) -> dict[str, object]:
     given = {name: getattr(options, name) for name in ("output", "as_of", "strict")}
     return {name: value for name, value in given.items() if value}

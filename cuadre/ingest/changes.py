@@ -7,15 +7,25 @@ in the raw table's column order. Failed fetches and days without a run are skipp
 from __future__ import annotations
 
 from contextlib import suppress
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cuadre.catalog import SHEETS
-from cuadre.ingest.grids import WORKSHEET, destination, good_fetches, latest_run_date, raw_rows
+from cuadre.ingest.deliveries import Arrivals, arrivals, fetch_sizes
+from cuadre.ingest.grids import (
+    FETCH,
+    WORKSHEET,
+    destination,
+    good_fetches,
+    latest_run_date,
+    raw_rows,
+)
 from cuadre.operators.skew import salted_join
 from cuadre.sources.files import NotWrittenError
-from cuadre.sources.releases import current_release, new_release
+from cuadre.sources.releases import Release, current_release, new_release
+from cuadre.sources.scratch import materialize
 
 _CONTENT = ("workbook_id", "table_name", "cells")
 
@@ -26,7 +36,8 @@ def change_feed(grid: DataFrame) -> DataFrame:
     A row counts for its own fetch and against the next, so one aggregation takes the place of an
     outer join between consecutive fetches. An edit shows as one fall and one rise.
     """
-    compared = _linked_fetches(grid).where("coalesce(previous_run_date, next_run_date) IS NOT NULL")
+    fetches = _linked(good_fetches(grid))
+    compared = fetches.where("coalesce(previous_run_date, next_run_date) IS NOT NULL")
     moves = raw_rows(grid, compared).selectExpr(
         *_CONTENT,
         "stack(2, previous_run_date, run_date, 1, run_date, next_run_date, -1)"
@@ -40,44 +51,65 @@ def change_feed(grid: DataFrame) -> DataFrame:
     )
 
 
-def row_history(grid: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """One row per content and stretch of fetches that held it the same number of ``copies``.
+def record_history(grid: DataFrame, root: str) -> DataFrame:
+    """Bring the history under ``root`` up to date with the grid's fetches, and return all of it.
 
-    ``valid_to`` is the first fetch after the stretch, null while the stretch lasts. Given the
-    history of ``earlier`` fetches, the grid need hold only those made since.
+    It has one row per content and stretch of fetches that held it the same number of ``copies``.
+    ``valid_to`` is the first fetch after the stretch, null while the stretch lasts. A fetch that is
+    late, or has grown, takes its place among the recorded ones, which the grid need no longer hold.
     """
-    fetches = _linked_fetches(grid)
-    sightings = (
-        raw_rows(grid, fetches)
-        .groupBy(*_CONTENT, "run_date", "next_run_date")
-        .agg(F.count("*").alias("copies"))
+    spark, previous = grid.sparkSession, None
+    with suppress(NotWrittenError):
+        previous = current_release(spark, root)
+    if previous:
+        tables = _amended(previous, arrivals(grid, previous.read("fetch_sizes")))
+    else:
+        fetches = materialize(_linked(good_fetches(grid)))
+        tables = {
+            "history": _stretches(_sightings(grid, fetches)),
+            "good_fetches": fetches.select(*FETCH),
+            "fetch_sizes": fetch_sizes(grid),
+        }
+    with new_release(spark, root, latest_run_date(tables["good_fetches"])) as release:
+        release.write(tables)
+    return release.read("history")
+
+
+def _amended(previous: Release, new: Arrivals) -> dict[str, DataFrame]:
+    """Cut the recorded stretches wherever a new fetch falls, put it in, and join them up again."""
+    fresh = good_fetches(new.grid).join(new.fetches, list(FETCH), "left_semi")
+    recorded = previous.read("good_fetches").join(new.fetches, list(FETCH), "left_anti")
+    fetches = materialize(_linked(fresh.unionByName(recorded, allowMissingColumns=True)))
+    undisturbed = (
+        fetches.withColumn("cuts", F.count("header").over(_in_time()))
+        .where("header IS NULL")
+        .groupBy("workbook_id", destination(SHEETS).alias("table_name"), "cuts")
+        .agg(F.min("run_date").alias("since"), F.max_by("next_run_date", "run_date").alias("until"))
     )
-    if earlier is None:
-        return _stretches(sightings)
-
-    # An open stretch is one long sighting, which lasts until its sheet's first new fetch.
-    resumptions = fetches.where("previous_run_date IS NULL").select(
-        "workbook_id",
-        destination(SHEETS).alias("table_name"),
-        F.col("run_date").alias("next_run_date"),
+
+    history = previous.read("history")
+    is_settled = F.coalesce(F.col("valid_to") < min(new.days, default=date.max), F.lit(False))
+    carried = (
+        salted_join(history.where(~is_settled), undisturbed, _CONTENT[:2], ["cells"])
+        .selectExpr(
+            *_CONTENT,
+            "greatest(valid_from, since) AS run_date",
+            "least(valid_to, until) AS next_run_date",
+            "copies",
+        )
+        .where("next_run_date IS NULL OR run_date < next_run_date")
     )
-    still_open = earlier.where("valid_to IS NULL").withColumnRenamed("valid_from", "run_date")
-    carried = salted_join(still_open, resumptions, ["workbook_id", "table_name"], ["cells"], "left")
-    extended = _stretches(sightings.unionByName(carried.drop("valid_to")))
-    return extended.unionByName(earlier.where("valid_to IS NOT NULL"))
+    sightings = _sightings(new.grid, fetches.where("header IS NOT NULL")).unionByName(carried)
+    return {
+        "history": _stretches(sightings).unionByName(history.where(is_settled)),
+        "good_fetches": fetches.select(*FETCH),
+        "fetch_sizes": new.sizes,
+    }
 
 
-def record_history(grid: DataFrame, root: str) -> DataFrame:
-    """Extend the history stored under ``root`` by the run dates it lacks, and return all of it."""
-    spark, earlier, recorded_through = grid.sparkSession, None, None
-    with suppress(NotWrittenError):
-        previous = current_release(spark, root)
-        earlier, recorded_through = previous.read("history"), previous.label
-    if recorded_through:
-        grid = grid.where(F.col("run_date") > recorded_through)
-    with new_release(spark, root, latest_run_date(grid) or recorded_through) as release:
-        release.write({"history": row_history(grid, earlier)})
-    return release.read("history")
+def _sightings(grid: DataFrame, fetches: DataFrame) -> DataFrame:
+    by_fetch = raw_rows(grid, fetches).groupBy(*_CONTENT, "run_date", "next_run_date")
+    return by_fetch.agg(F.count("*").alias("copies"))
 
 
 def _stretches(sightings: DataFrame) -> DataFrame:
@@ -96,12 +128,15 @@ def _stretches(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _linked_fetches(grid: DataFrame) -> DataFrame:
-    """The good fetches, each with the dates of the sheet's good fetches before and after it."""
-    in_time = Window.partitionBy(*WORKSHEET).orderBy("run_date")
-    return good_fetches(grid).withColumns(
+def _linked(fetches: DataFrame) -> DataFrame:
+    """Give each fetch the dates of its sheet's fetches before and after it."""
+    return fetches.withColumns(
         {
-            "previous_run_date": F.lag("run_date").over(in_time),
-            "next_run_date": F.lead("run_date").over(in_time),
+            "previous_run_date": F.lag("run_date").over(_in_time()),
+            "next_run_date": F.lead("run_date").over(_in_time()),
         }
     )
+
+
+def _in_time() -> WindowSpec:
+    return Window.partitionBy(*WORKSHEET).orderBy("run_date")

@@ -22,7 +22,8 @@ DELIVERY = ("export_id", "workbook_id", "exported_at")
 RECENCY = ("exported_at", "export_id")
 
 # Spark's parser stops after the first JSON value and would overlook trailing text. The payload is
-# therefore parsed inside an envelope, whose ``items`` come out as two only if it is a single value.
+# therefore parsed inside an envelope and followed by a seal, its own digest, which it cannot forge.
+# The ``items`` come out as one value and the seal only if the payload is a single value.
 # The name is a variant because a string field would accept a number as well.
 _ENVELOPE = "items array<struct<sheet_name: variant, values: array<array<string>>>>, damaged string"
 _STRICT_JSON = {
@@ -43,11 +44,13 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     """Each export with either its ``sheet_name`` and ``grid``, or its ``fault`` and ``payload``."""
     payload, envelope = F.col("payload"), F.col("envelope")
     quoted = F.regexp_replace(payload, _NUMERIC_CELL, '$1"$2"')
-    enclosed = F.concat(F.lit('{"items":['), quoted, F.lit(",null]}"))
+    seal = F.sha1(payload)
+    enclosed = F.concat(F.lit('{"items":['), quoted, F.lit(',{"values":[["'), seal, F.lit('"]]}]}'))
     parsed = exports.withColumn("envelope", F.from_json(enclosed, _ENVELOPE, _STRICT_JSON))
 
     sheet = F.get(envelope["items"], 0)
-    is_one_object = envelope["damaged"].isNull() & (F.size(envelope["items"]) == 2)
+    is_sealed = F.get(envelope["items"], 1)["values"] == F.array(F.array(seal))
+    is_one_object = envelope["damaged"].isNull() & is_sealed
     has_name = F.schema_of_variant(sheet["sheet_name"]) == "STRING"
     has_rows = F.forall(sheet["values"], F.isnotnull)
     fault = (

@@ -82,8 +82,7 @@ def header_status(header: Column | str) -> Column:
 
 def stored_positions(header: Column | str, sheets: Sequence[Sheet]) -> Column:
     """For each column of the sheet's raw table, its header's position from 0; -1 if absent."""
-    wanted = required_headers(sheets)
-    return F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1)
+    return _positions(header, required_headers(sheets))
 
 
 def cells_at(cells: Column | str, positions: Column | str) -> Column:
@@ -94,16 +93,21 @@ def cells_at(cells: Column | str, positions: Column | str) -> Column:
 
 
 def fetch_profiles(grid: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> DataFrame:
-    """Each fetch with its ``header`` cells, ``status`` and number of ``data_rows``.
+    """Each fetch with its ``header`` cells, ``lanes``, ``status`` and number of ``data_rows``.
 
     Only the header's cells are shuffled; a data row travels as one bit. A sheet that is not
     configured has neither.
     """
+    header = _header_cells(sheets).alias("header")
     return (
-        grid.groupBy(*FETCH, _header_cells(sheets).alias("header"), word_of("row_num"))
+        grid.groupBy(*FETCH, header, _lane().alias("lane"), word_of("row_num"))
         .agg(count_in_word("row_num", is_data_row(sheets)).alias("data_rows"))
         .groupBy(*FETCH)
-        .agg(F.max("header").alias("header"), F.sum("data_rows").alias("data_rows"))
+        .agg(
+            F.max("header").alias("header"),
+            F.collect_set("lane").alias("lanes"),
+            F.sum("data_rows").alias("data_rows"),
+        )
         .withColumn("status", header_status("header"))
     )
 
@@ -120,41 +124,65 @@ def good_fetches(grid: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> DataFrame
     )
 
 
-def data_rows(grid: DataFrame, fetches: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> DataFrame:
-    """The data rows of some of the ``good_fetches``, each with the other columns of its fetch."""
-    filled = grid.where(is_configured(sheets) & is_data_row(sheets))
-    rows = filled.select(*FETCH, "row_num", "cells").distinct()
-    copies = fetches.withColumn("lane", F.explode("lanes")).drop("lanes")
-    return rows.withColumn("lane", _lane()).join(copies, [*FETCH, "lane"]).drop("lane")
+def good_among(profiles: DataFrame) -> DataFrame:
+    """The ``good_fetches``, for a job that has the ``fetch_profiles`` anyway."""
+    return profiles.where(F.col("status") == OK).select(*FETCH, "header", "lanes")
 
 
-def promote_headers(grid: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> DataFrame:
-    """Every good fetch's data rows, as verbatim ``headers`` and the ``cell_values`` under them.
+def promote_headers(
+    grid: DataFrame, sheets: Sequence[Sheet] = SHEETS, fetches: DataFrame | None = None
+) -> DataFrame:
+    """The data rows of some good fetches, or all, as verbatim ``headers`` and ``cell_values``.
 
     Headers stay data rather than becoming columns, since every workbook may word them differently.
     """
     named = F.array_compact(F.transform("header", lambda name, at: F.when(name != "", at)))
-    fetches = good_fetches(grid, sheets).select(
+    located = (good_fetches(grid, sheets) if fetches is None else fetches).select(
         *FETCH, "lanes", header_names("header").alias("headers"), named.alias("positions")
     )
-    return data_rows(grid, fetches, sheets).select(
-        *FETCH, "row_num", "headers", cells_at("cells", "positions").alias("cell_values")
-    )
+    rows = _data_rows(grid, located, sheets)
+    return rows.select(*FETCH, "row_num", "headers", F.col("cells").alias("cell_values"))
 
 
-def raw_rows(grid: DataFrame, fetches: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> DataFrame:
+def raw_rows(
+    grid: DataFrame, fetches: DataFrame, sheets: Sequence[Sheet] = SHEETS, extras: bool = False
+) -> DataFrame:
     """The data rows of some good fetches, with ``cells`` in the order of their ``table_name``.
 
-    Columns are found by exact header, so moving them changes nothing and extra ones are ignored.
+    Columns are found by exact header, so moving them changes nothing. With ``extras``, the cells
+    under all other headers follow, and ``extra_headers`` names them.
     """
-    located = fetches.withColumn("positions", stored_positions("header", sheets)).drop("header")
+    positions = stored_positions("header", sheets)
+    if extras:
+        others = F.array_except(header_names("header"), required_headers(sheets))
+        fetches = fetches.withColumn("extra_headers", others)
+        positions = F.concat(positions, _positions("header", F.col("extra_headers")))
+    located = fetches.withColumn("positions", positions).drop("header")
+    return _data_rows(grid, located, sheets).withColumn("table_name", destination(sheets))
+
+
+def _data_rows(grid: DataFrame, fetches: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
+    """The ``cells`` at each fetch's ``positions``, with the fetch's other columns.
+
+    Repeats are dropped after the join, where they already lie together and the rows of other
+    fetches are gone. The grid is thus shuffled once, whether or not the fetches are broadcast.
+    """
+    copies = fetches.withColumn("lane", F.explode("lanes")).drop("lanes")
     return (
-        data_rows(grid, located, sheets)
-        .withColumns({"cells": cells_at("cells", "positions"), "table_name": destination(sheets)})
+        grid.where(is_configured(sheets) & is_data_row(sheets))
+        .select(*FETCH, _lane().alias("lane"), "row_num", "cells")
+        .join(copies, [*FETCH, "lane"])
+        .withColumn("cells", cells_at("cells", "positions"))
         .drop("positions")
+        .distinct()
+        .drop("lane")
     )
 
 
+def _positions(header: Column | str, wanted: Column) -> Column:
+    return F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1)
+
+
 def _header_cells(sheets: Sequence[Sheet]) -> Column:
     return F.when(F.col("row_num") == header_row(sheets), F.col("cells"))
 

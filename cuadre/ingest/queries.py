@@ -50,13 +50,16 @@ def extract_all_sheets(
 
 def ingest_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Each run's successful and failed sheets, and how many rows came in."""
-    return extraction.run_summaries(_grid(spark, root))
+    return extraction.run_summaries(grids.fetch_profiles(_grid(spark, root)))
 
 
 def raw_parquet_sink(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Store each sheet's latest good fetch under the worksheet's own headers, and read it back."""
+    """Store each sheet's latest good fetch under the worksheet's own headers, and read it back.
+
+    Cells under headers that the catalog does not list are stored in the map ``extra_cells``.
+    """
     grid = _grid(spark, root)
-    fetched = refresh.fetched_tables(grid, refresh.latest_fetches(grid))
+    fetched = refresh.fetched_tables(grid, refresh.latest_fetches(grid), extras=True)
     release = refresh.store_raw(
         {sheet: refresh.with_headers(rows, sheet) for sheet, rows in fetched.items()},
         output or scratch_folder(spark, "raw"),
@@ -66,8 +69,7 @@ def raw_parquet_sink(spark: SparkSession, root: str, output: str | None = None)
 
 def raw_refresh_merge(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Refresh the raw tables from the daily fetches, store them, and read them back."""
-    grid, stored = _grid(spark, root), read_raw_tables(spark, root)
-    refreshed = refresh.refreshed_tables(stored, grid, refresh.latest_fetches(grid))
+    refreshed = refresh.read_refreshed(spark, root)
     release = refresh.store_raw(refreshed, output or scratch_folder(spark, "raw"))
     written = {sheet: release.read(sheet.table) for sheet in SHEETS}
     return stack_raw(written, ("source_run_date",)).select(*RAW_ROW, "cells", "source_run_date")

@@ -41,18 +41,21 @@ def hot_key_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_way: int = 128,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size, copying only the lookup rows of hot keys.
 
     The ``HOT_KEYS`` most frequent keys are spread one way per ``rows_per_way`` rows, so any other
     key holds less than one ``HOT_KEYS``-th of the rows. That list of bounded length is all that is
-    broadcast. The key columns of ``rows`` are read twice.
+    broadcast. Counting reads the keys of ``rows`` a second time, or those of ``counted_in``, a
+    cheaper frame with the same keys.
     """
     _require_one_sided(how)
     key_hash = F.xxhash64(*keys)
     ways = F.least(F.ceil(F.col("count") / rows_per_way), F.lit(HOT_KEYS)).cast("int")
     hot = (
-        rows.groupBy(key_hash.alias("_hot"))
+        (rows if counted_in is None else counted_in)
+        .groupBy(key_hash.alias("_hot"))
         .count()
         .where(F.col("count") > rows_per_way)
         .orderBy(F.desc("count"), "_hot")

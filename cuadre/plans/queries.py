@@ -5,17 +5,30 @@ They store their tables under ``output``, by default a new folder in the shared
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cuadre.catalog import CLIENT, SALE_SHEETS
+from cuadre.catalog import CLIENT, SALE_SHEETS, SHEETS, Sheet
+from cuadre.functions.money import total
+from cuadre.ingest.extraction import Extraction
+from cuadre.ingest.refresh import read_refreshed
+from cuadre.marts.facts import PERIOD, read_sales, revenue_facts, sale_facts
 from cuadre.marts.finance import MONTH, monthly_margins
 from cuadre.plans.daily import run_daily
+from cuadre.plans.dashboard import headlines, release_dashboard
 from cuadre.plans.merges import clients_of, merge_clients, merge_margins
 from cuadre.plans.serving import read_served
+from cuadre.plans.star import load_star, read_through
+from cuadre.sources.files import exists
 from cuadre.sources.inputs import read_input
+from cuadre.sources.open_tables import read_open_table, refresh_open_table
+from cuadre.sources.releases import MARKER
 from cuadre.sources.scratch import scratch_folder
 from cuadre.sources.tables import KeyedTable
-from cuadre.staging.ledger import read_ledger
+from cuadre.staging.extracted import ORIGIN, stage_extracted, staged_sheets
+from cuadre.staging.ledger import build_ledger, read_ledger, unite
 
 
 def daily_run(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -25,6 +38,48 @@ def daily_run(spark: SparkSession, root: str, output: str | None = None) -> Data
     return read_served(spark, f"{lake}/serving", ["monthly_pnl"])["monthly_pnl"]
 
 
+def dashboard_release(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Release all the dashboard's tables from the fetches, and read each workbook's answers."""
+    return headlines(release_dashboard(spark, root, output or scratch_folder(spark, "lake")))
+
+
+def extract_to_staging(
+    spark: SparkSession, root: str, output: str | None = None, sheets: Sequence[Sheet] = SHEETS
+) -> DataFrame:
+    """Extract the fetches, stage them from the extracted files, and read the resulting ledger."""
+    output = output or scratch_folder(spark, "extraction")
+    store = Extraction(spark, output, sheets)
+    store.run(read_input(spark, root, "sheet_rows"))
+    ledger = unite(staged_sheets(stage_extracted(store, f"{output}/staging")), ORIGIN)
+    entry = ["client_name", "transaction_date", "amount_clp", "extra_headers", "extra_values"]
+    return ledger.select("workbook_id", "entry_type", "row_num", "run_date", *entry)
+
+
+def open_mart_refresh(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Refresh the revenue facts at one plain Parquet path, and say what became of each month."""
+    path = output or scratch_folder(spark, "open-revenue")
+    if not exists(spark, path):
+        refresh_open_table(revenue_facts(read_sales(spark, root)), path, PERIOD)
+    facts = revenue_facts(sale_facts(build_ledger(read_refreshed(spark, root, SALE_SHEETS))))
+    actions = refresh_open_table(facts, path, PERIOD)
+    figures = F.count("*").alias("sale_rows"), total("price_clp").alias("revenue")
+    totals = read_open_table(facts, path).groupBy(*PERIOD).agg(*figures)
+    return (
+        actions.unionByName(totals, allowMissingColumns=True)
+        .groupBy(*PERIOD)
+        .agg(*(F.max(name).alias(name) for name in ("action", "old_rows", "sale_rows", "revenue")))
+        .fillna(0, ["sale_rows", "revenue"])
+    )
+
+
+def star_schema_load(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Load the stored and then the refreshed books into a star schema, and read its entries."""
+    output = output or scratch_folder(spark, "star")
+    if not exists(spark, f"{output}/{MARKER}"):
+        load_star(read_ledger(spark, root), output)
+    return read_through(load_star(build_ledger(read_refreshed(spark, root)), output))
+
+
 def monthly_pnl_merge(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Merge late, edited and deleted entries into the stored margins, reporting every month."""
     mart = KeyedTable(spark, output or scratch_folder(spark, "margins"), MONTH)

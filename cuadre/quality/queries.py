@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.catalog import BUSINESS_LINES, CASHFLOW_TYPES, SHEETS
+from cuadre.catalog import SHEETS
 from cuadre.ingest.grids import good_fetches, latest_run_date
 from cuadre.operators.frames import union_all
-from cuadre.quality import entries, fetches, repairs
+from cuadre.quality import entries, fetches, repairs, suites
 from cuadre.quality.checks import (
     DECLARED_CHECKS,
     AcceptedValues,
@@ -36,9 +36,8 @@ COMPLETENESS_CHECKS = (
 )
 
 VOCABULARY_CHECKS = (
-    AcceptedValues(SALES_MODEL, "business_line", BUSINESS_LINES),
+    *(check for check in DECLARED_CHECKS if isinstance(check, AcceptedValues)),
     AcceptedValues(SALES_MODEL, "payment_method", PAYMENT_METHODS),
-    AcceptedValues(OUTFLOWS_MODEL, "cashflow_type", CASHFLOW_TYPES),
     AcceptedValues(OUTFLOWS_MODEL, "payment_method", PAYMENT_METHODS),
 )
 
@@ -50,6 +49,15 @@ def check_suite_report(
     return enforce_checks(read_models(spark, root), checks)
 
 
+def declared_tests_run(
+    spark: SparkSession, root: str, output: str | None = None, suite: str | None = None
+) -> DataFrame:
+    """Each workbook's verdict on every test that a YAML file declares."""
+    tests = suites.read_suite(suite or suites.STANDARD_SUITE)
+    output = output or scratch_folder(spark, "data-tests")
+    return suites.run_suite(suites.suite_models(spark, root), tests, output).read("verdicts")
+
+
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """The sales and outflows that lack a client, a date or an amount."""
     tags = {"business_line": "entry_type", "cashflow_type": "entry_type"}

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from cuadre.catalog import POSITION, SHEETS, Sheet
 from cuadre.sources.concurrency import run_together
@@ -25,6 +27,8 @@ SCHEMAS = {
         "spend_clp double"
     ),
     "business_map": "business string, business_line string",
+    "receipt_photos": "receipt_id bigint, workbook_id bigint, image binary",
+    "receipt_glyphs": "glyph_id bigint, typeface string, symbol string, pixels array<int>",
     **{
         sheet.table: ", ".join(
             [f"{name} bigint" for name in POSITION] + [f"{name} string" for name in sheet.columns]
@@ -38,6 +42,9 @@ _BATCH_LIMIT = ("maxBytesPerTrigger", 256 << 30)
 # By default Spark skips files stamped more than a week before the newest one it has seen.
 _ANY_AGE = ("maxFileAge", "365000d")
 
+# For each type, SQL for a value that no position or cell has.
+_ABSENT = {"bigint": f"{2**63 - 1}L", "int": f"{2**31 - 1}", "string": "'\U0010ffff absent'"}
+
 
 class MissingColumnsError(ValueError):
     """A raw table lacks columns that staging needs."""
@@ -60,7 +67,7 @@ def stream_input(
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet file, or a folder that files arrive in, as a stream.
 
@@ -76,12 +83,40 @@ def stream_files(
     return reader.parquet(f"{folder}{separator}{{{name}}}")
 
 
+def stream_raw(
+    spark: SparkSession, root: str, sheet: Sheet, files_per_batch: int | None = None
+) -> DataFrame:
+    """A sheet's raw table as a stream, its columns found by either name as in ``raw_columns``.
+
+    A file that lacks a column which the job uses stops the stream.
+    """
+    kinds = dict.fromkeys(POSITION, "bigint") | dict.fromkeys(sheet.columns, "string")
+    headers = {own.raw: own.header for own in sheet.fields if own.header.lower() != own.raw}
+    schema = _marking_absence(kinds | dict.fromkeys(headers.values(), "string"))
+
+    def found(name: str) -> Column:
+        value = F.raise_error(f"a file of raw table {sheet.table} lacks {name}")
+        for source in filter(None, (headers.get(name), name)):
+            value = F.when(_is_absent(source, kinds[name]), value).otherwise(F.col(f"`{source}`"))
+        return value.alias(name)
+
+    files = stream_files(spark, table_path(root, sheet.table), schema, files_per_batch)
+    return files.select(*map(found, kinds))
+
+
 def read_raw(spark: SparkSession, root: str, sheet: Sheet) -> DataFrame:
-    """A sheet's raw table.
+    """A sheet's raw table, all of whose files must have the columns that the first has.
 
     The schema comes from the files: a declared one would turn a missing column into nulls.
     """
-    return raw_columns(spark.read.parquet(table_path(root, sheet.table)), sheet)
+    path = table_path(root, sheet.table)
+    table = spark.read.parquet(path)
+    picked = raw_columns(table, sheet)
+    if len(table.inputFiles()) > 1:
+        needed = {*POSITION, *sheet.columns, *sheet.headers}
+        kinds = {name: kind for name, kind in table.dtypes if name in needed and kind in _ABSENT}
+        _require_in_every_file(spark, path, kinds)
+    return picked
 
 
 def read_raw_tables(
@@ -140,3 +175,25 @@ def raw_columns(table: DataFrame, sheet: Sheet) -> DataFrame:
     if table.columns == list(sources):
         return table
     return table.selectExpr(*(f"`{source}` AS {name}" for name, source in sources.items()))
+
+
+def _require_in_every_file(spark: SparkSession, path: str, kinds: Mapping[str, str]) -> None:
+    """Parquet's statistics rule out the files that have every column, so only footers are read."""
+    absent = {name: _is_absent(name, kind) for name, kind in kinds.items()}
+    names = F.concat_ws(", ", *(F.when(is_absent, name) for name, is_absent in absent.items()))
+    files = spark.read.schema(_marking_absence(kinds)).parquet(path)
+    lacking = files.where(reduce(or_, absent.values())).select("_metadata.file_path", names).first()
+    if lacking:
+        raise MissingColumnsError(f"raw file {lacking[0]} lacks {lacking[1]}")
+
+
+def _marking_absence(kinds: Mapping[str, str]) -> StructType:
+    """A schema under which a column that a file does not have reads as ``_ABSENT``, not as null."""
+    schema = StructType()
+    for name, kind in kinds.items():
+        schema.add(name, DataType.fromDDL(kind), metadata={"EXISTS_DEFAULT": _ABSENT[kind]})
+    return schema
+
+
+def _is_absent(name: str, kind: str) -> Column:
+    return F.expr(f"`{name}` = {_ABSENT[kind]}")

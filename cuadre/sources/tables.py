@@ -2,7 +2,7 @@
 
 A write puts its files in a new ``write_id=...`` folder and then lists that folder in the table's
 ``_manifest.json``. Readers open only what the manifest lists, so a write that stops midway changes
-nothing. Folders that drop off the manifest are left for the store's own expiry to collect.
+nothing. Folders that drop off the manifest stay where they are; ``superseded_paths`` names them.
 A table has one writer at a time.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -23,6 +24,7 @@ from cuadre.sources.files import NotWrittenError, list_names, read_text, write_t
 from cuadre.sources.parquet import write_parquet
 
 DELETED = "is_deleted"
+BUCKETS = 16
 
 _WRITE_ID = "write_id"
 
@@ -43,6 +45,7 @@ class Table:
     """
 
     _gather_partitions = True
+    _lists_partitions = False
 
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -69,6 +72,18 @@ class Table:
         manifest = self._manifest()
         return self._scan(manifest, manifest.folders).drop(_WRITE_ID)
 
+    def current_paths(self) -> list[str]:
+        """The folders that hold the current rows, for engines that read plain Parquet."""
+        return [f"{self.root}/{folder}" for folder in self._manifest().folders]
+
+    def superseded_paths(self) -> list[str]:
+        """The writes that no current row is in and that no running write can still commit."""
+        manifest = self._manifest()
+        live = {folder.partition("/")[0] for folder in manifest.folders}
+        upcoming = f"{_WRITE_ID}={manifest.version + 1:09d}"
+        writes = (name for name in list_names(self.spark, self.root) if name.startswith(_WRITE_ID))
+        return [f"{self.root}/{name}" for name in writes if name < upcoming and name not in live]
+
     def overwrite(self, rows: DataFrame) -> None:
         self._commit(rows, self.write_files(rows))
 
@@ -84,7 +99,10 @@ class Table:
         """The first half of a write: store the rows, as yet unlisted, and name their folders."""
         folder = f"{_WRITE_ID}={self._manifest().version + 1:09d}-{uuid.uuid4().hex[:8]}"
         write_parquet(rows, f"{self.root}/{folder}", self.partition_by, self._gather_partitions)
-        return [folder]
+        if not self._lists_partitions:
+            return [folder]
+        names = list_names(self.spark, f"{self.root}/{folder}")
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by[0]}=")]
 
     def _commit(self, rows: DataFrame, folders: list[str], batch_id: int | None = None) -> None:
         previous = self._manifest()
@@ -107,10 +125,11 @@ class Table:
 class DailyTable(Table):
     """A table partitioned by ``run_date``, whose days are read and replaced one by one."""
 
-    _gather_partitions = False
+    _lists_partitions = True
 
     def __init__(self, spark: SparkSession, root: str, then_by: Sequence[str] = ()):
         super().__init__(spark, root, ("run_date", *then_by))
+        self._gather_partitions = bool(then_by)
 
     def days(self) -> set[date]:
         """The days that have rows."""
@@ -129,10 +148,12 @@ class DailyTable(Table):
         kept = [folder for folder in self._manifest().folders if self._day(folder) not in replaced]
         self._commit(rows, kept + written)
 
-    def write_files(self, rows: DataFrame) -> list[str]:
-        (folder,) = super().write_files(rows)
-        names = list_names(self.spark, f"{self.root}/{folder}")
-        return [f"{folder}/{name}" for name in names if name.startswith("run_date=")]
+    def forget_days(self, since: date) -> None:
+        """Take a day and all later ones off the table."""
+        folders = self._manifest().folders
+        kept = [folder for folder in folders if self._day(folder) < since]
+        if kept != folders:
+            self._commit(self.read_days([]), kept)
 
     @staticmethod
     def _day(folder: str) -> date:
@@ -156,11 +177,16 @@ class KeyedTable(Table):
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` in its key columns."""
         manifest = self._manifest()
-        rows = self._scan(manifest, manifest.folders)
+        return self._current(manifest, manifest.folders, matching)
+
+    def _current(
+        self, manifest: _Manifest, folders: Sequence[str], matching: DataFrame | None = None
+    ) -> DataFrame:
+        rows = self._scan(manifest, folders)
         if matching is not None:
             shared = [key for key in self.keys if key in matching.columns]
             rows = rows.join(matching, shared, "left_semi")
-        if len(manifest.folders) > 1:
+        if len({folder.partition("/")[0] for folder in folders}) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_WRITE_ID))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.where(~F.col(DELETED)).drop(DELETED, _WRITE_ID, "_age")
@@ -173,8 +199,7 @@ class KeyedTable(Table):
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         self.append(changes, batch_id)
-        if len(self._manifest().folders) > self.compact_after:
-            self.compact()
+        self._compact_if_due()
 
     def replace_rows(self, old: DataFrame, new: DataFrame, batch_id: int | None = None) -> None:
         """Put ``new`` in the place of some ``old`` rows of the table, writing only what differs."""
@@ -184,3 +209,56 @@ class KeyedTable(Table):
             .select(*self.keys, "after.*", F.isnull("after").alias(DELETED))
         )
         self.upsert(changes, batch_id)
+
+    def _compact_if_due(self) -> None:
+        if len(self._manifest().folders) > self.compact_after:
+            self.compact()
+
+
+class BucketedTable(KeyedTable):
+    """A keyed table cut into ``buckets`` by a hash of ``bucket_by``, some or all of its keys.
+
+    Looking rows up opens only their buckets, and only buckets with many writes are compacted. So a
+    small batch costs a part of the table, not all of it. The number of buckets cannot change.
+    """
+
+    _lists_partitions = True
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        buckets: int = BUCKETS,
+        bucket_by: Sequence[str] = (),
+        compact_after: int = 16,
+    ):
+        super().__init__(spark, root, keys, compact_after)
+        self.partition_by = (f"bucket_of_{buckets}",)
+        self._bucket = F.pmod(F.xxhash64(*(bucket_by or keys)), F.lit(buckets))
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        if matching is None:
+            return super().read()
+        wanted = {bucket for (bucket,) in matching.select(self._bucket).distinct().collect()}
+        manifest = self._manifest()
+        folders = [folder for folder in manifest.folders if self._bucket_of(folder) in wanted]
+        return self._current(manifest, folders, matching)
+
+    def write_files(self, rows: DataFrame) -> list[str]:
+        return super().write_files(rows.withColumn(self.partition_by[0], self._bucket))
+
+    def _compact_if_due(self) -> None:
+        manifest = self._manifest()
+        writes = Counter(map(self._bucket_of, manifest.folders))
+        crowded = {bucket for bucket, count in writes.items() if count > self.compact_after}
+        if due := [folder for folder in manifest.folders if self._bucket_of(folder) in crowded]:
+            kept = [folder for folder in manifest.folders if self._bucket_of(folder) not in crowded]
+            rows = self._current(manifest, due).withColumn(DELETED, F.lit(False))
+            self._commit(rows, kept + self.write_files(rows))
+
+    def _bucket_of(self, folder: str) -> int:
+        column, _, bucket = folder.partition("/")[2].partition("=")
+        if column != self.partition_by[0]:
+            raise ValueError(f"{self.root} was not written by {self.partition_by[0]}")
+        return int(bucket)

@@ -47,10 +47,10 @@ OUTFLOW_COLUMNS = (
 )
 
 
-def unite(staged: Mapping[Sheet, DataFrame]) -> DataFrame:
+def unite(staged: Mapping[Sheet, DataFrame], carry: Sequence[str] = ()) -> DataFrame:
     """The ledger of some staged sheets. Repeated entries all stay, and amounts keep their sign."""
     return union_all(
-        _conform(rows, sheet, {field.ledger: field.staged for field in sheet.fields})
+        _conform(rows, sheet, {field.ledger: field.staged for field in sheet.fields}, carry)
         for sheet, rows in staged.items()
     )
 
@@ -106,22 +106,34 @@ def is_sale() -> Column:
 
 def sales_of(ledger: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Money in: tattoo, art and makeup sales under a ``business_line``."""
-    names = {"entry_type": "business_line", "amount_clp": "price_clp"}
-    return ledger.where(is_sale()).withColumnsRenamed(names).selectExpr(*SALE_COLUMNS, *carry)
+    return as_sales(ledger.where(is_sale()), carry)
 
 
 def outflows_of(ledger: DataFrame) -> DataFrame:
     """Money out: expenses and owner withdrawals under a ``cashflow_type``."""
-    outflows = ledger.where(F.col("entry_type").isin(*CASHFLOW_TYPES))
-    return outflows.withColumnRenamed("entry_type", "cashflow_type").selectExpr(*OUTFLOW_COLUMNS)
+    return as_outflows(ledger.where(F.col("entry_type").isin(*CASHFLOW_TYPES)))
+
+
+def as_sales(entries: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Ledger entries in the shape of sales, whatever their type."""
+    names = {"entry_type": "business_line", "amount_clp": "price_clp"}
+    return entries.withColumnsRenamed(names).selectExpr(*SALE_COLUMNS, *carry)
 
 
-def _conform(rows: DataFrame, sheet: Sheet, sources: Mapping[str, str]) -> DataFrame:
+def as_outflows(entries: DataFrame) -> DataFrame:
+    """Ledger entries in the shape of outflows, whatever their type."""
+    return entries.withColumnRenamed("entry_type", "cashflow_type").selectExpr(*OUTFLOW_COLUMNS)
+
+
+def _conform(
+    rows: DataFrame, sheet: Sheet, sources: Mapping[str, str], carry: Sequence[str] = ()
+) -> DataFrame:
     """Tag a sheet's rows with their entry type, rename its columns and pad those it lacks."""
     return rows.selectExpr(
         *POSITION,
         f"'{sheet.entry_type}' AS entry_type",
         *(f"{sources.get(name, 'CAST(NULL AS STRING)')} AS {name}" for name in LEDGER_COLUMNS),
+        *carry,
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,16 +31,19 @@ def parsed(date: str, amount: str) -> dict[str, Column]:
     return {date: parse_date(F.col(date)), amount: parse_amount(F.col(amount))}
 
 
-def stage(raw: DataFrame, sheet: Sheet, strict: bool = False) -> DataFrame:
+def stage(
+    raw: DataFrame, sheet: Sheet, strict: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """The sheet's entries with a typed date and amount. All other text is copied exactly.
 
     A date or amount that cannot be read becomes null and the entry stays. With ``strict``, an
     unreadable amount instead fails the job that meets it, saying where it stands.
     """
+    renamed = (f"{field.raw} AS {field.staged}" for field in sheet.fields)
     return (
         raw_entries(raw, sheet, strict)
         .withColumns(parsed(sheet.date.raw, sheet.amount.raw))
-        .selectExpr(*POSITION, *(f"{field.raw} AS {field.staged}" for field in sheet.fields))
+        .selectExpr(*POSITION, *renamed, *carry)
     )
 
 

@@ -15,7 +15,7 @@ from cuadre.marts.facts import dated, sale_facts, with_client
 from cuadre.operators.periods import merge_spans
 from cuadre.policy import LAPSE_DAYS, LOYAL_VISITS
 from cuadre.sources.scratch import materialize
-from cuadre.sources.tables import KeyedTable, Table
+from cuadre.sources.tables import BUCKETS, BucketedTable, Table
 from cuadre.streaming.jobs import StreamJob
 
 
@@ -25,11 +25,13 @@ class LoyaltyAlerts(StreamJob):
     An alert is never repeated. An older sale that arrives late corrects ``table`` only.
     """
 
-    def __init__(self, spark: SparkSession, root: str, min_visits: int = LOYAL_VISITS):
-        super().__init__(root, KeyedTable(spark, f"{root}/table", CLIENT))
+    def __init__(
+        self, spark: SparkSession, root: str, min_visits: int = LOYAL_VISITS, buckets: int = BUCKETS
+    ):
+        super().__init__(root, BucketedTable(spark, f"{root}/table", CLIENT, buckets))
         self.min_visits = min_visits
         self.alerts = Table(spark, f"{root}/alerts")
-        self._tallies = KeyedTable(spark, f"{root}/tallies", CLIENT)
+        self._tallies = BucketedTable(spark, f"{root}/tallies", CLIENT, buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_client(sale_facts(stream)).select(*CLIENT, "transaction_date", "business_line")
@@ -64,6 +66,7 @@ class LoyaltyAlerts(StreamJob):
             .selectExpr(*CLIENT, "visits", "visits AS arrived", "earliest")
         )
         if self._tallies.exists():
+            parts = materialize(parts)
             known = self._tallies.read(matching=parts)
             parts = parts.unionByName(known, allowMissingColumns=True)
         in_order = F.sort_array(F.flatten(F.collect_list("earliest")))
@@ -80,8 +83,11 @@ class ClientSpells(StreamJob):
     A late sale can lengthen a spell backwards or join two, and the spells it replaces are deleted.
     """
 
-    def __init__(self, spark: SparkSession, root: str, lapse_days: int = LAPSE_DAYS):
-        super().__init__(root, KeyedTable(spark, f"{root}/table", [*CLIENT, "spell_start"]))
+    def __init__(
+        self, spark: SparkSession, root: str, lapse_days: int = LAPSE_DAYS, buckets: int = BUCKETS
+    ):
+        keys = [*CLIENT, "spell_start"]
+        super().__init__(root, BucketedTable(spark, f"{root}/table", keys, buckets, CLIENT))
         self.lapse_days = lapse_days
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -94,6 +100,7 @@ class ClientSpells(StreamJob):
             F.count("*").alias("visits"), F.sum("price_clp").alias("revenue")
         )
         if self.table.exists():
+            days = materialize(days)
             known = materialize(self.table.read(matching=days.select(*CLIENT)))
             self.table.replace_rows(known, self._merged(days.unionByName(known)), batch_id)
         else:

@@ -10,7 +10,7 @@ from cuadre.ingest.grids import FETCH, WORKSHEET, run_dates
 from cuadre.operators.frames import newest
 from cuadre.operators.skew import salted_join
 from cuadre.sources.scratch import materialize
-from cuadre.sources.tables import DailyTable, KeyedTable, Table
+from cuadre.sources.tables import BUCKETS, BucketedTable, DailyTable, Table
 from cuadre.streaming.jobs import AggregateJob, StreamJob
 
 
@@ -27,8 +27,8 @@ class GridLanding(StreamJob):
     def store(self, batch: DataFrame, batch_id: int | None) -> None:
         arrived = batch.distinct()
         if self.table.exists():
-            fetches = batch.select(*FETCH).distinct()
-            same_days = self.table.read_days(run_dates(batch))
+            fetches = materialize(batch.select(*FETCH).distinct())
+            same_days = self.table.read_days(run_dates(fetches))
             landed = salted_join(same_days, fetches, FETCH, ["row_num"], "left_semi")
             arrived = arrived.join(landed, [*FETCH, "row_num"], "left_anti")
         self.table.append(arrived, batch_id)
@@ -37,8 +37,8 @@ class GridLanding(StreamJob):
 class CurrentWorksheets(StreamJob):
     """Keeps each worksheet's latest good export, and puts bad exports in ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(root, KeyedTable(spark, f"{root}/table", WORKSHEET))
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        super().__init__(root, BucketedTable(spark, f"{root}/table", WORKSHEET, buckets))
         self.quarantine = Table(spark, f"{root}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

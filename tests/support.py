@@ -6,7 +6,6 @@ from pathlib import Path
 import duckdb
 
 from cuadre.definitions import definition
-from cuadre.sources.inputs import SCHEMAS, table_path
 
 # Makes small data take the plans of large data: many partitions and no automatic broadcast.
 AS_IF_LARGE = {
@@ -23,6 +22,7 @@ _SPARK_TYPES = {
     "DATE": "date",
     "TIMESTAMP": "timestamp_ntz",
     "VARCHAR[]": "array<string>",
+    "INTEGER[]": "array<int>",
     "BIGINT[]": "array<bigint>",
 }
 
@@ -51,10 +51,9 @@ def assert_same_rows(actual, expected):
 def evaluate(root, statement):
     """The typed columns and the rows of a SQL statement over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            table = Path(table_path(root, name))
+        for table in Path(root).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
-            database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         described = database.execute(f"DESCRIBE {statement}").fetchall()
         columns = [(name, _SPARK_TYPES[kind]) for name, kind, *_ in described]
         return columns, database.execute(statement).fetchall()

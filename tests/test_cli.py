@@ -1,5 +1,7 @@
 """The command line."""
 
+from dataclasses import replace
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -47,6 +49,7 @@ def test_sql_sees_the_views(run, capsys):
     ("command", "option", "report"),
     [
         ("daily", "--lake", "serving/2026-01-02"),
+        ("dashboard", "--lake", "dashboard/2026-01-02"),
         ("backfill", "--output", "1 dates finished"),
         ("publish", "--serving", "out/2025-12-31"),
     ],
@@ -56,6 +59,40 @@ def test_jobs_say_what_they_left(run, tmp_path, capsys, command, option, report)
     assert report in capsys.readouterr().out
 
 
+def test_sheets_from_a_file_are_extracted_staged_and_queried(spark, books, tmp_path, capsys):
+    moved = replace(ARTWORKS, name="🎨 Arte", header_row=2)
+    books.fetch(moved, january(1), [cells_of(ARTWORKS, client="Ana", amount=77)])
+    (tmp_path / "sheets.yml").write_text("sheets: [{name: 🎨 Arte, header_row: 2}]", "utf-8")
+    root, store, staged = books.write(tmp_path), f"{tmp_path}/store", f"{tmp_path}/staged"
+    for command in (
+        ["extract", "--input", root, "--output", store, "--sheets", f"{tmp_path}/sheets.yml"],
+        ["stage", "--input", store, "--output", staged],
+        ["sql", "SELECT price_clp FROM int_sales_unioned", "--input", staged, "--staged"],
+    ):
+        assert main(command, spark) == 0
+    assert "77.0" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("declared", "status", "report"),
+    [
+        ("column: client_name, check: accepted_values, values: [Eva], severity: warn", 0, "1 warn"),
+        ("column: client_name, check: accepted_values, values: [Eva]", 1, "1 error"),
+        ("column: client_name, check: accepted_values", 1, "needs a list"),
+        ("column: client_name, check: unique, severity: fatal", 1, "unknown severity"),
+        ("column: client_name, check: positive", 1, "unknown check"),
+        ("column: client_name, check: relationships, target: clients.name", 1, "unknown model"),
+        ("column: name, check: unique", 1, "unknown column"),
+        ("check: unique", 1, "column"),
+    ],
+)
+def test_only_errors_fail_a_suite_from_a_file(run, tmp_path, capsys, declared, status, report):
+    suite = tmp_path / "suite.yml"
+    suite.write_text(f"tests: [{{model: stg_arte, {declared}}}]")
+    assert run("test", "--suite", suite, "--output", tmp_path / "out") == status
+    assert report in "".join(capsys.readouterr())
+
+
 def test_one_workbooks_own_files_can_be_adopted_and_queried(spark, tmp_path, capsys):
     for sheet in SHEETS:
         named = {"client": "Ana"} if sheet.required == "nombre" else {}

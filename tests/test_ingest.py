@@ -115,8 +115,19 @@ def test_a_refresh_replaces_whole_sheets_and_can_be_repeated(spark, books, tmp_p
 
 def test_the_sink_keeps_the_worksheets_own_headers(spark, messy_root, tmp_path):
     queries.raw_parquet_sink(spark, messy_root, str(tmp_path))
-    columns = current_release(spark, str(tmp_path)).read("gastos").columns
-    assert columns == ["workbook_id", "row_num", *EXPENSES.headers, "source_run_date"]
+    names = current_release(spark, str(tmp_path)).read("gastos").columns
+    assert names == ["workbook_id", "row_num", *EXPENSES.headers, "extra_cells", "source_run_date"]
+
+
+def test_the_sink_keeps_extra_and_reworded_columns(spark, books, tmp_path):
+    header = ["Abono", "Nombre", "", "Precio", "nombre"]
+    books.fetch(ARTWORKS, january(1), [["5", "Ana", "unnamed", "9"]], header=header)
+    output = str(tmp_path / "out")
+    queries.raw_parquet_sink(spark, books.write(tmp_path), output)
+    stored = current_release(spark, output).read("arte")
+    assert rows_of(stored, "Nombre", "Precio ($)", "extra_cells") == [
+        ("Ana", None, {"Abono": "5", "Precio": "9", "nombre": ""})
+    ]
 
 
 def test_expired_snapshots_are_kept_but_not_opened(spark, books, tmp_path):
@@ -169,6 +180,8 @@ FAULTS = {
     '{"sheet_name":"a","values":[]} x': "malformed",
     '{"sheet_name":"a","values":[]}]}': "malformed",
     '{"sheet_name":"a","values":[]},{}': "malformed",
+    '{"sheet_name":"a","values":[["x"]]},null]}': "malformed",
+    '{"sheet_name":"a","values":[["x"]]},{"values":[["seal"]]}]}': "malformed",
     "{'sheet_name':'a','values':[]}": "malformed",
     '{"sheet_name":"a","values":[[NaN]]}': "malformed",
     '{"sheet_name":"a","values":[[01]]}': "malformed",

@@ -43,6 +43,15 @@ def test_each_table_is_read_once_and_shuffled_sparingly(plan, name, scans, shuff
     assert (count_of("Scan parquet", text), count_of("Exchange", text)) == (scans, shuffles)
 
 
+def test_data_rows_are_shuffled_once_on_their_way_under_the_headers(plan):
+    exchanged = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan("sheet_header_promote"))
+    assert len([columns for columns in exchanged if "cells#" in columns]) == 1
+
+
+def test_repeated_entries_are_not_copied_for_every_salt(plan):
+    assert count_of("Expand", plan("duplicate_copies")) == 0
+
+
 def test_the_margin_reads_only_names_dates_and_amounts(plan):
     text = plan("monthly_pnl")
     read = set(re.findall(r"(\w+):\w+", " ".join(re.findall(r"ReadSchema: struct<(.*)>", text))))

@@ -1,8 +1,10 @@
 """Data tests and monitors, on books that deserve to fail them."""
 
+from dataclasses import replace
+
 import pytest
 
-from cuadre.catalog import ARTWORKS, EXPENSES, WITHDRAWALS
+from cuadre.catalog import ARTWORKS, EXPENSES, SHEETS, WITHDRAWALS
 from cuadre.quality import queries
 from cuadre.quality.checks import (
     AcceptedValues,
@@ -12,6 +14,8 @@ from cuadre.quality.checks import (
     violations,
 )
 from cuadre.sources.tables import Table
+from cuadre.staging.sheets import read_staged
+from cuadre.staging.views import build_models
 from tests.books import january
 from tests.support import rows_of
 
@@ -112,3 +116,11 @@ def test_repairs_are_suggested_only_for_known_habits(spark, books, tmp_path):
         books.entry(ARTWORKS, client="Ana", day=day, amount=amount)
     suggested = queries.cell_repairs(spark, books.write(tmp_path))
     assert dict(rows_of(suggested, "raw_text", "suggested_text")) == dates | amounts
+
+
+def test_a_mistagged_sheet_fails_the_declared_tests(spark, messy_root):
+    staged = {sheet: read_staged(spark, messy_root, sheet) for sheet in SHEETS}
+    staged[replace(ARTWORKS, entry_type="painting")] = staged.pop(ARTWORKS)
+    staged[replace(EXPENSES, entry_type="art")] = staged.pop(EXPENSES)
+    with pytest.raises(ChecksFailedError, match=r"business_line \(1\).*cashflow_type \(1\)"):
+        enforce_checks(build_models(staged))

@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from cuadre.catalog import ARTWORKS
 from cuadre.ingest.exports import parse_exports
-from cuadre.sources import files, inputs
+from cuadre.marts.finance import monthly_margins
+from cuadre.sources import files, inputs, open_tables
+from cuadre.sources.open_tables import refresh_open_table
 from cuadre.sources.releases import current_release, new_release
 from cuadre.sources.scratch import shared_folder
-from cuadre.sources.tables import DailyTable, KeyedTable, Table
+from cuadre.sources.tables import BucketedTable, DailyTable, KeyedTable, Table
+from cuadre.staging.ledger import read_ledger
 from cuadre.staging.sheets import stage
+from cuadre.streaming.money import LiveMargins, stream_ledger
 from tests.books import january
 from tests.support import rows_of
 
@@ -39,6 +43,30 @@ def test_raw_columns_are_found_by_either_name_in_any_order(spark):
         inputs.raw_columns(table.drop("Precio ($)", "fecha"), ARTWORKS)
 
 
+def test_batch_and_stream_read_header_names_alike_and_refuse_a_file_without_one(spark, tmp_path):
+    def deliver(name, without=()):
+        cells = [[1], [7], ["Ana"], ["5/3/2024"], [""], ["45,000"], [""], pa.nulls(1, pa.string())]
+        table = pa.table(cells, names=["workbook_id", "row_num", *ARTWORKS.headers])
+        pq.write_table(table.drop_columns(without), tmp_path / "arte.parquet" / name)
+
+    def batch():
+        return rows_of(monthly_margins(read_ledger(spark, str(tmp_path), [ARTWORKS])), "revenue")
+
+    def stream():
+        job = LiveMargins(spark, str(tmp_path / "live"))
+        job.catch_up(stream_ledger(spark, str(tmp_path), [ARTWORKS]))
+        return rows_of(job.table.read(), "revenue")
+
+    (tmp_path / "arte.parquet").mkdir()
+    deliver("1.parquet")
+    deliver("2.parquet")
+    assert batch() == stream() == [(90_000,)]
+    deliver("3.parquet", without=["Precio ($)"])
+    for read in (batch, stream):
+        with pytest.raises(Exception, match="lacks [Pp]recio"):
+            read()
+
+
 def test_one_workbooks_plain_files_can_be_staged(spark, tmp_path):
     cells = [["Ana", ""], ["5/3/2024", ""], ["Faro", ""], ["45,000", "9"], ["", ""], ["", "TOTAL"]]
     pq.write_table(pa.table(cells, names=ARTWORKS.headers), tmp_path / "arte.parquet")
@@ -68,6 +96,43 @@ def test_a_rewrite_leaves_no_stale_partition_and_removes_no_file(spark, tmp_path
     assert rows_of(table.read()) == [(None, "c")]
     assert table.read().dtypes == [("year", "int"), ("value", "string")]
     assert earlier.count() == 2 and earlier_files < stored_files(tmp_path)
+    assert rows_of(spark.read.parquet(*table.current_paths()), "value") == [("c",)]
+    assert stored_files(*table.superseded_paths()) == earlier_files
+
+
+def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), ["id"], buckets=4, compact_after=2)
+    table.overwrite(spark.range(40).withColumn("value", F.lit(0)))
+    before, one_key = set(table.current_paths()), spark.range(7, 8)
+    for value in (1, 2):
+        table.upsert(one_key.withColumn("value", F.lit(value)))
+        found = table.read(matching=one_key)
+        assert rows_of(found) == [(7, value)]
+        assert len({Path(name).parent.name for name in found.inputFiles()}) == 1
+    assert len(table.current_paths()) == 4 and len(before - set(table.current_paths())) == 1
+    assert dict(table.read().collect()) == {**dict.fromkeys(range(40), 0), 7: 2}
+    with pytest.raises(ValueError, match="bucket_of_8"):
+        BucketedTable(spark, str(tmp_path), ["id"], buckets=8).read(matching=one_key)
+
+
+def test_an_open_table_swaps_only_changed_partitions_and_survives_a_stop(
+    spark, tmp_path, monkeypatch
+):
+    def refresh(*rows):
+        mart = spark.createDataFrame(rows, "year int, a string, b string")
+        return dict(rows_of(refresh_open_table(mart, str(path), ["year"]), "year", "action"))
+
+    path, untouched = tmp_path / "mart", (1, "same", None)
+    refresh(untouched, (2, "moves", None), (3, "goes", None), (None, "once", None))
+    kept_files = stored_files(path / "year=1")
+    new = [untouched, (2, None, "moves"), (4, "comes", None), *[(None, "once", None)] * 2]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(open_tables, "move", lambda *paths: files.move(*paths) or 1 / 0)
+        refresh(*new)
+    refresh(*new)
+    assert rows_of(spark.read.parquet(str(path)), "year", "a", "b") == new
+    assert stored_files(path / "year=1") == kept_files
+    assert refresh(*new) == dict.fromkeys([1, 2, 4, None], "kept")
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path):

@@ -1,5 +1,7 @@
 """The streaming jobs under late data, many batches and stops at the worst moments."""
 
+import os
+import time
 from datetime import date, timedelta
 from itertools import count
 
@@ -48,10 +50,13 @@ def run_with_stops(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_and_restarts_do_not_matter(run_with_stops, tmp_path, name):
+def test_batches_restarts_and_old_timestamps_do_not_matter(run_with_stops, tmp_path, name):
     books, output = messy_books(seed=2), str(tmp_path / "out")
     for part in (1, 0):
         root = books.write(tmp_path / "in", part, parts=2)
+        month_ago = time.time() - timedelta(days=30).total_seconds()
+        for late_file in tmp_path.glob("in/*/part-0.parquet"):
+            os.utime(late_file, (month_ago, month_ago))
         result = run_with_stops(QUERIES[name], root, output)
     assert_matches_definition(result, root, name)
 
@@ -63,7 +68,7 @@ def test_a_table_is_empty_until_a_file_arrives(spark, tmp_path, name):
     assert QUERIES[name](spark, str(tmp_path)).collect() == []
 
 
-def test_a_running_job_keeps_its_state_on_disk(spark, configure, tmp_path):
+def test_a_running_job_keeps_its_state_on_disk(spark, tmp_path):
     books = messy_books(seed=3)
     for part in range(3):
         root = books.write(tmp_path / "in", part, parts=3)
@@ -72,6 +77,7 @@ def test_a_running_job_keeps_its_state_on_disk(spark, configure, tmp_path):
     try:
         query.processAllAvailable()
         assert query.lastProgress["batchId"] >= 2
+        assert "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
     finally:
         query.stop()
     assert_matches_definition(job.table.read(), root, "monthly_pnl")
