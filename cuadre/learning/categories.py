@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cuadre.catalog import POSITION
 from cuadre.functions.text import fold
 from cuadre.operators.frames import computed_once
-from cuadre.operators.skew import salted_join
+from cuadre.operators.skew import hot_key_join
 
 # Every expense has this clue, which makes the commonest category the last resort.
 _ALWAYS = ""
@@ -47,7 +47,7 @@ def predict_categories(
     votes = rules.select("clue", F.struct("confidence", "category").alias("vote"))
     clues = _with_clues(expenses).select(*POSITION, *carry, "clue")
     return (
-        salted_join(clues, votes, ["clue"], POSITION, "left")
+        hot_key_join(clues, votes, ["clue"], POSITION, "left")
         .groupBy(*POSITION, *carry)
         .agg(F.max("vote")["category"].alias("predicted_category"))
     )

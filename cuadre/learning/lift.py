@@ -1,9 +1,10 @@
 """The revenue a campaign caused, beyond what its channel would have brought anyway.
 
-Season and trend come from the pooled seasonal fit, which gives every day of a business an expected
-number of sales on all lines. The channel's usual share of those is measured on its quiet days, when
-none of its campaigns ran. A campaign's baseline is that share of the sales expected on the days it
-is credited with, so overlapping campaigns never claim the same peso.
+The pooled seasons and a business's moving level give each of its days an expected number of sales
+on all lines. The channel's usual share of those is measured on its quiet days, when none of its
+campaigns ran, and a straight line through the quiet days around each month corrects it for growth
+or decline. A campaign's baseline is that share of the sales expected on the days it is credited
+with, so overlapping campaigns never claim the same peso.
 
 This is an estimate from observation, not an experiment: a campaign timed for a local event gets
 the credit for the event.
@@ -11,14 +12,15 @@ the credit for the event.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import total
 from cuadre.functions.text import fold
-from cuadre.learning.seasons import season_factors, with_expected_sales
+from cuadre.learning.seasons import factor_of, season_factors
 from cuadre.marts.campaigns import channel_days, credit
 from cuadre.marts.trends import monthly_sales
 from cuadre.operators.periods import month_of
@@ -32,6 +34,13 @@ _CHANNEL = ("workbook_id", "channel")
 # decides where a business has advertised almost without a break.
 _MARKET_WEIGHT = 20
 
+# Levels and trends look this many months back and ahead.
+_REACH = 6
+
+# "No correction" and "no trend" each count as much as this many quiet sessions, so that a thin
+# channel keeps its usual share.
+_INERTIA = 10
+
 
 def incremental_lift(
     sales: DataFrame, campaigns: DataFrame, as_of: date = CLOSING_DATE
@@ -45,7 +54,7 @@ def incremental_lift(
     stretches = _stretches(sales, campaigns.withColumn("channel", fold("channel")), as_of)
     earned = materialize(
         credit(stretches, campaigns, how="left")
-        .groupBy(*_CHANNEL, "campaign_id")
+        .groupBy(*_CHANNEL, "campaign_id", _month_number("day").alias("month"))
         .agg(
             F.sum("days").alias("credited_days"),
             F.sum("expected").alias("expected"),
@@ -56,11 +65,17 @@ def incremental_lift(
     # On Anscombe's square-root scale, one session where a tenth was expected is no sensation.
     excess = F.expr("2 * (sqrt(sessions + 0.375) - sqrt(baseline_sessions + 0.375))")
     estimates = (
-        salted_join(earned, _usual_trade(earned), _CHANNEL, ["campaign_id"])
-        .withColumn("baseline_sessions", F.expr("usual_share * expected"))
+        earned.join(_local_shares(earned), [*_CHANNEL, "month"])
+        .groupBy("campaign_id", "workbook_id", "mean_price")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("credited_days", "sessions")),
+            total("revenue").alias("revenue"),
+            F.expr("sum(share * expected)").alias("baseline_sessions"),
+            F.avg("share_variance").alias("share_variance"),
+        )
         .withColumn("baseline_clp", F.expr("baseline_sessions * mean_price"))
         .withColumn("incremental_clp", F.expr("revenue - baseline_clp"))
-        .withColumn("z_score", excess / F.expr("sqrt(1 + expected / evidence)"))
+        .withColumn("z_score", excess / F.expr("sqrt(1 + baseline_sessions * share_variance)"))
     )
     figures = (
         "credited_days",
@@ -85,8 +100,12 @@ def _stretches(sales: DataFrame, campaigns: DataFrame, as_of: date) -> DataFrame
     A stretch starts on ``day`` and lasts ``days``, throughout which the same campaigns run.
     """
     monthly = materialize(monthly_sales(sales, as_of))
-    expected = with_expected_sales(monthly, season_factors(monthly)).selectExpr(
-        "workbook_id", "month_start AS day", "expected_rows / day(last_day(month_start)) AS per_day"
+    season, around = factor_of("month_start", season_factors(monthly)), _around(["workbook_id"])
+    level = F.try_divide(F.sum("sale_rows").over(around), F.sum(season).over(around))
+    expected = monthly.withColumn("month", _month_number("month_start")).select(
+        "workbook_id",
+        F.col("month_start").alias("day"),
+        (F.coalesce(level, F.lit(0)) * season / F.day(F.last_day("month_start"))).alias("per_day"),
     )
     months = campaigns.select(*_CHANNEL).distinct().join(expected, "workbook_id")
     edges = campaigns.selectExpr(*_CHANNEL, "explode(array(start_date, end_date + 1)) AS day")
@@ -107,13 +126,39 @@ def _stretches(sales: DataFrame, campaigns: DataFrame, as_of: date) -> DataFrame
     )
 
 
+def _local_shares(earned: DataFrame) -> DataFrame:
+    """Per channel and month: its ``share`` of sales, that share's relative variance, its price.
+
+    Quiet sessions over those that the usual share predicts are regressed on the months' distance,
+    with a ridge penalty. The line's value at distance 0 corrects the usual share.
+    """
+    around, month = _around(_CHANNEL), F.col("month")
+    predicted = F.expr("usual_share * quiet_expected")
+    surplus = F.col("quiet_sessions") - predicted
+    mass, first, second = (F.sum(predicted * month**power).over(around) for power in range(3))
+    gain, gain_first = (F.sum(surplus * month**power).over(around) for power in range(2))
+
+    lean = first - month * mass
+    spread = second - 2 * month * first + month**2 * mass + _INERTIA * _REACH**2
+    determinant = (mass + _INERTIA) * spread - lean**2
+    correction = (gain * spread - (gain_first - month * gain) * lean) / determinant
+    return (
+        earned.groupBy(*_CHANNEL, "month")
+        .agg(*_quiet_totals())
+        .join(_usual_trade(earned), list(_CHANNEL))
+        .select(
+            *_CHANNEL,
+            "month",
+            "mean_price",
+            (F.col("usual_share") * F.greatest(1 + correction, F.lit(0))).alias("share"),
+            (spread / determinant).alias("share_variance"),
+        )
+    )
+
+
 def _usual_trade(earned: DataFrame) -> DataFrame:
     """Per workbook and channel: its share of sales on quiet days, and its mean price."""
-    is_quiet = F.isnull("campaign_id")
-    quiet = [
-        F.sum(F.when(is_quiet, F.col(name)).otherwise(0)).alias(f"quiet_{name}")
-        for name in ("sessions", "expected")
-    ]
+    quiet = _quiet_totals()
     mean_price = F.coalesce(F.try_divide(F.sum("revenue"), F.sum("sessions")), F.lit(0.0))
     own = earned.groupBy(*_CHANNEL).agg(*quiet, mean_price.alias("mean_price"))
     market = (
@@ -127,7 +172,21 @@ def _usual_trade(earned: DataFrame) -> DataFrame:
         .selectExpr(
             *_CHANNEL,
             f"(quiet_sessions + {_MARKET_WEIGHT} * market_share) / evidence AS usual_share",
-            "evidence",
             "mean_price",
         )
     )
+
+
+def _quiet_totals() -> list[Column]:
+    return [
+        F.sum(F.when(F.isnull("campaign_id"), F.col(name)).otherwise(0)).alias(f"quiet_{name}")
+        for name in ("sessions", "expected")
+    ]
+
+
+def _month_number(day: str) -> Column:
+    return (F.year(day) - 2000) * 12 + F.month(day)
+
+
+def _around(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("month").rangeBetween(-_REACH, _REACH)

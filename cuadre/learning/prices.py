@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from cuadre.catalog import POSITION
 from cuadre.functions.text import fold
 from cuadre.operators.frames import union_all
-from cuadre.operators.skew import salted_join
+from cuadre.operators.skew import hot_key_join
 from cuadre.sources.scratch import materialize
 
-# Each factor, in fitting order, with the number of sessions at which a level gets half its effect.
-_FACTORS = {"market": 0, "style": 3, "zone": 3, "year": 10, "business": 2}
+# The factors that follow the market as a whole, in fitting order, each with the number of sessions
+# at which a level gets half its effect.
+_FACTORS = {"style": 3, "zone": 3, "year": 10, "business": 2}
 
 # Medians are taken in steps of 1% of the price, which bounds the distinct values that they hold.
 _STEP = 0.01
@@ -29,22 +30,21 @@ _LOG_LIMIT = 700.0
 
 
 def fit_price_effects(sessions: DataFrame) -> DataFrame:
-    """The effects learned from staged tattoo sessions, all of which must have a positive price."""
+    """The effects learned from staged tattoo sessions, all of which must have a positive price.
+
+    What is explained so far is stored after each factor, so no join is ever run twice.
+    """
     rows = materialize(
         _with_levels(sessions).select(*POSITION, "levels", F.log("price_clp").alias("log_price"))
-    ).withColumn("explained", F.lit(0.0))
-    left_over = F.median(F.rint(F.expr("log_price - explained") / _STEP)) * _STEP
-    fitted = []
-    for factor, half_trust in _FACTORS.items():
-        trust = F.count("*") / (F.count("*") + half_trust)
-        effects = materialize(
-            rows.groupBy(F.col("levels")[factor].alias("level"))
-            .agg((left_over * trust).alias("effect"))
-            .where("level IS NOT NULL")
-        )
-        fitted.append(effects.withColumn("factor", F.lit(factor)))
-        rows = _explain(rows, factor, effects)
-    return union_all(fitted).select("factor", "level", "effect")
+    )
+    market = materialize(_effects(rows.withColumn("explained", F.lit(0.0)), "market", 0))
+    fitted, overall = [market], market.first()
+    rows = rows.withColumn("explained", F.lit(overall.effect if overall else 0.0))
+    for earlier, (factor, half_trust) in zip([None, *_FACTORS], _FACTORS.items()):
+        if earlier:
+            rows = materialize(_explain(rows, earlier, fitted[-1], rows))
+        fitted.append(materialize(_effects(rows, factor, half_trust)))
+    return union_all(fitted)
 
 
 def predict_prices(sessions: DataFrame, effects: DataFrame) -> DataFrame:
@@ -52,10 +52,9 @@ def predict_prices(sessions: DataFrame, effects: DataFrame) -> DataFrame:
     market = effects.where("factor = 'market'").first()
     if market is None:
         return sessions.withColumn("predicted_clp", F.lit(None).cast("double"))
-    rows = _with_levels(sessions).withColumn("explained", F.lit(market.effect))
+    rows = unexplained = _with_levels(sessions).withColumn("explained", F.lit(market.effect))
     for factor in _FACTORS:
-        if factor != "market":
-            rows = _explain(rows, factor, effects.where(F.col("factor") == factor))
+        rows = _explain(rows, factor, effects.where(F.col("factor") == factor), unexplained)
     bounded = F.greatest(F.least("explained", F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT))
     return rows.select(*sessions.columns, F.exp(bounded).alias("predicted_clp"))
 
@@ -71,11 +70,21 @@ def _with_levels(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("levels", levels)
 
 
-def _explain(rows: DataFrame, factor: str, effects: DataFrame) -> DataFrame:
-    """Add one factor's effects to the ``explained`` logarithm."""
-    keyed = rows.withColumn("level", F.col("levels")[factor])
+def _effects(rows: DataFrame, factor: str, half_trust: int) -> DataFrame:
+    left_over = F.median(F.rint(F.expr("log_price - explained") / _STEP)) * _STEP
+    trust = F.count("*") / (F.count("*") + half_trust)
+    return (
+        rows.groupBy(F.lit(factor).alias("factor"), F.col("levels")[factor].alias("level"))
+        .agg((left_over * trust).alias("effect"))
+        .where("level IS NOT NULL")
+    )
+
+
+def _explain(rows: DataFrame, factor: str, effects: DataFrame, unjoined: DataFrame) -> DataFrame:
+    """Add one factor's effects to what is ``explained``. Levels are counted in ``unjoined``."""
+    keyed, counted = (own.withColumn("level", F.col("levels")[factor]) for own in (rows, unjoined))
     return (
-        salted_join(keyed, effects.select("level", "effect"), ["level"], POSITION, "left")
+        hot_key_join(keyed, effects.drop("factor"), ["level"], POSITION, "left", counted_in=counted)
         .withColumn("explained", F.expr("explained + coalesce(effect, 0)"))
         .drop("level", "effect")
     )

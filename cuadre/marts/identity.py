@@ -14,7 +14,7 @@ from cuadre.marts.clients import client_profiles
 from cuadre.marts.facts import dated, with_client
 from cuadre.operators.components import connected_components
 from cuadre.operators.frames import computed_once
-from cuadre.operators.skew import salted_join
+from cuadre.operators.skew import hot_key_join
 from cuadre.operators.typos import one_slip_pairs
 from cuadre.policy import LOYAL_VISITS
 from cuadre.sources.scratch import materialize
@@ -82,7 +82,7 @@ def identities(sales: DataFrame, min_visits: int = LOYAL_VISITS) -> DataFrame:
         .where("names > 1")
     )
     return (
-        salted_join(clients, merged, identity, ["client_key"], "left")
+        hot_key_join(clients, merged, identity, ["client_key"], "left")
         .selectExpr(
             *CLIENT,
             "identity_key",
@@ -118,5 +118,5 @@ def _contact_links(sales: DataFrame) -> DataFrame:
         .agg(F.min("client_key").alias("neighbour"), F.max("client_key").alias("greatest"))
         .where("neighbour < greatest")
     )
-    linked = salted_join(uses, shared, contact, ["row_num"])
+    linked = hot_key_join(uses, shared, contact, ["row_num"])
     return linked.selectExpr("workbook_id", "client_key AS node", "neighbour")

@@ -233,6 +233,25 @@ def test_lift_tells_extra_sales_from_a_busy_season(spark, books, tmp_path):
     assert rows_of(lift.where("z_score > 2"), "campaign_id") == [(1,)]
 
 
+def test_lift_is_not_growth_or_decline(spark, books, tmp_path):
+    """Workbook 1 grows, 2 shrinks, and 3 grows with 100 extra sessions in its second campaign."""
+    days = [date(2025, 1, 1) + timedelta(number) for number in range(365)]
+    rising = np.linspace(1, 5, len(days))
+    planted = np.array([4 * (day.month == 11 and day.day <= 25) for day in days])
+    rates = {1: rising, 2: rising[::-1], 3: rising + planted}
+    for workbook in range(1, 30):
+        counts = np.diff(np.cumsum(rates.get(workbook, [2] * len(days))).astype(int), prepend=0)
+        for day in np.repeat(days, counts):
+            books.entry(TATTOOS, workbook, client="A", day=day, amount=1, acquisition_channel="Ads")
+    for workbook in rates:
+        books.campaign("Ads", date(2025, 2, 1), date(2025, 2, 28), 1.0, workbook)
+        books.campaign("Ads", date(2025, 11, 1), date(2025, 11, 30), 1.0, workbook)
+    lift = queries.campaign_incremental_lift(spark, books.write(tmp_path))
+    *ineffective, effective = sorted(lift.collect())
+    assert all(abs(row.z_score) < 1 for row in ineffective)
+    assert effective.z_score > 2 and effective.incremental_clp == pytest.approx(100, abs=15)
+
+
 def test_lift_credits_each_session_on_the_books_once(spark, messy_root):
     lift = queries.campaign_incremental_lift(spark, messy_root)
     credited = select(
