@@ -1 +1,8 @@
 """Reading photographed receipts in bulk and matching them to the booked expenses."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The recogniser travels with its code, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,7 +1,8 @@
 """Pairing receipts with booked expenses, one to one.
 
-Rules are tried from the surest to the loosest, each on what is still unpaired. Receipts and
-expenses that agree under a rule are numbered in date order and paired by number, so a thousand
+Rules are tried from the surest to the loosest, each on what is still unpaired. Under a rule, the
+papers that agree are put in date order and paired like brackets: a receipt opens one, and an
+expense closes the latest that is open. So each purchase meets its nearest booking, and a thousand
 equal tolls make a thousand pairs and not a million candidates.
 """
 
@@ -13,54 +14,62 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.operators.frames import union_all
-from cuadre.operators.periods import month_of
 from cuadre.operators.running import running_totals
+from cuadre.operators.skew import hot_key_join
 from cuadre.receipts.reading import RECEIPT, receipt_number, vendor_key
 from cuadre.sources.scratch import materialize
 
 # What a receipt and an expense of one workbook must have in common under each rule.
 _RULES = {
     "number": ("number",),
-    "amount_and_day": ("pesos", "day"),
     "amount_and_vendor": ("pesos", "vendor"),
-    "amount_and_month": ("pesos", "month"),
+    "amount": ("pesos",),
 }
 
+_PRINTED = ("vendor", "number", "receipt_date", "amount_clp")
 
-def match_receipts(receipts: DataFrame, expenses: DataFrame, max_days_apart: int = 14) -> DataFrame:
+
+def match_receipts(receipts: DataFrame, expenses: DataFrame, max_days_late: int = 45) -> DataFrame:
     """Every receipt with the ``row_num`` and ``booked_clp`` of its staged expense, if it has one.
 
-    ``status`` is ``booked``, ``amount_differs``, ``not_booked`` or, with no total, ``illegible``.
+    An expense is booked on the day of the purchase or up to ``max_days_late`` after, unless it
+    quotes the receipt's number. Photos of one numbered receipt share their expense, and all but the
+    first are its ``duplicate_of``. ``status`` is ``booked``, ``amount_differs``, ``not_booked`` or,
+    with no total, ``illegible``.
     """
-    unpaired, outcomes = _papers(receipts, expenses), []
+    told_apart = F.when(F.isnull("number"), F.col("receipt_id"))
+    purchase = F.to_json(F.struct("workbook_id", *_PRINTED, told_apart)).alias("purchase")
+    photos = materialize(receipts.select(*RECEIPT, *_PRINTED, purchase))
+
+    unpaired, outcomes = _papers(photos, expenses), []
     for rule, keys in _RULES.items():
-        tried = _with_partners(unpaired, keys, max_days_apart)
+        tried = _with_partners(unpaired, keys, None if rule == "number" else max_days_late)
         outcomes.append(tried.where("partner IS NOT NULL").withColumn("matched_by", F.lit(rule)))
         unpaired = tried.where("partner IS NULL").drop("partner")
     outcomes.append(unpaired.withColumns({"partner": F.lit(None), "matched_by": F.lit(None)}))
+    purchases = union_all(outcomes).where("opens = 1")
+
     status = (
-        F.when(F.isnull("pesos"), "illegible")
+        F.when(F.isnull("amount_clp"), "illegible")
         .when(F.isnull("partner"), "not_booked")
-        .when(F.col("pesos") == F.col("partner.pesos"), "booked")
+        .when(F.col("amount_clp") == F.rint("partner.amount_clp"), "booked")
         .otherwise("amount_differs")
     )
-    return (
-        union_all(outcomes)
-        .where("is_receipt")
-        .select(
-            *RECEIPT,
-            F.col("day").alias("receipt_date"),
-            "vendor",
-            "amount_clp",
-            "partner.row_num",
-            F.col("partner.amount_clp").alias("booked_clp"),
-            "matched_by",
-            status.alias("status"),
-        )
+    verdicts = purchases.select("purchase", "first_photo", "partner", "matched_by")
+    return hot_key_join(photos, verdicts, ["purchase"], ["receipt_id"], "left").select(
+        *RECEIPT,
+        "receipt_date",
+        "vendor",
+        "amount_clp",
+        "partner.row_num",
+        F.col("partner.amount_clp").alias("booked_clp"),
+        "matched_by",
+        F.nullif("first_photo", "receipt_id").alias("duplicate_of"),
+        status.alias("status"),
     )
 
 
-def _papers(receipts: DataFrame, expenses: DataFrame) -> DataFrame:
+def _papers(photos: DataFrame, expenses: DataFrame) -> DataFrame:
     """Both sides in one shape. Owners describe an expense as ``item - vendor (boleta number)``."""
     description = F.col("description")
     booked = expenses.select(
@@ -70,30 +79,34 @@ def _papers(receipts: DataFrame, expenses: DataFrame) -> DataFrame:
         receipt_number(description).alias("number"),
         F.col("expense_date").alias("day"),
         "amount_clp",
+        F.lit(-1).alias("opens"),
     )
-    # The checkpoint has each photo read once, though range partitioning passes over them twice.
-    printed = materialize(receipts).withColumnRenamed("receipt_date", "day")
-    return printed.unionByName(booked, allowMissingColumns=True).withColumns(
-        {
-            "is_receipt": F.isnull("row_num"),
-            "pesos": F.rint("amount_clp"),
-            "month": month_of("day"),
-            "papers": F.lit(1),
-        }
+    printed = (
+        photos.where("amount_clp IS NOT NULL")
+        .groupBy("purchase", "workbook_id", *_PRINTED)
+        .agg(F.min("receipt_id").alias("first_photo"), F.lit(1).alias("opens"))
+        .withColumnRenamed("receipt_date", "day")
     )
+    papers = printed.unionByName(booked, allowMissingColumns=True)
+    return papers.withColumn("pesos", F.rint("amount_clp"))
 
 
-def _with_partners(papers: DataFrame, keys: Sequence[str], max_days_apart: int) -> DataFrame:
-    """Add ``partner``, the expense of the pair, to both rows of every pair that a rule makes."""
+def _with_partners(papers: DataFrame, keys: Sequence[str], max_days_late: int | None) -> DataFrame:
+    """Add ``partner``, the expense of the pair, to both rows of every pair that a rule makes.
+
+    Matching brackets are neighbours at their depth. A day's receipts come before its expenses, so
+    a depth has at most two papers a day. Without ``max_days_late``, dates play no part.
+    """
     agreed = ["workbook_id", *keys]
-    in_order = ["day", "row_num", "receipt_id"]
-    numbered = running_totals(papers, [*agreed, "is_receipt"], in_order, ["papers"])
-    pair = Window.partitionBy(*agreed, "running_papers")
-    days_apart = F.datediff(F.max("day").over(pair), F.min("day").over(pair))
-    is_pair = (
-        (F.count("*").over(pair) == 2)
-        & F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-        & (F.coalesce(days_apart, F.lit(0)) <= max_days_apart)
-    )
-    expense = F.max(F.struct("row_num", "pesos", "amount_clp")).over(pair)
-    return numbered.select(*papers.columns, F.when(is_pair, expense).alias("partner"))
+    day = F.lit(0) if max_days_late is None else F.unix_date("day")
+    in_order = ["moment", F.desc("opens"), "row_num", F.desc("first_photo")]
+    counted = running_totals(papers.withColumn("moment", day), agreed, in_order, ["opens"])
+    depth = F.col("running_opens") + (F.col("opens") < 0).cast("int")
+    alongside = Window.partitionBy(*agreed, depth).orderBy(*in_order)
+
+    this = F.struct("moment", "row_num", "amount_clp")
+    receipt = F.when(F.col("opens") > 0, this).otherwise(F.lag(this).over(alongside))
+    expense = F.when(F.col("opens") < 0, this).otherwise(F.lead(this).over(alongside))
+    is_comparable = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    is_pair = is_comparable & (expense.moment - receipt.moment <= (max_days_late or 0))
+    return counted.select(*papers.columns, F.when(is_pair, expense).alias("partner"))

@@ -8,52 +8,52 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.cells import parse_date
 from cuadre.functions.text import fold
-from cuadre.receipts.typeface import HEIGHT, PITCH, glyphs
+from cuadre.receipts.till_print import TillPrint
 
 RECEIPT = ("workbook_id", "receipt_id")
 
-Recogniser = Callable[[np.ndarray], str]
+MAX_SPECIMENS = 10_000
+
+Recogniser = Callable[[bytes | None], str | None]
 
 
 def read_photos(spark: SparkSession, folder: str) -> DataFrame:
-    """The JPEG and PNG files in ``<folder>/workbook_id=<id>/``, each named by its path."""
-    photos = spark.read.format("image").load(folder)
-    return photos.selectExpr("bigint(workbook_id)", "image.origin AS receipt_id", "image")
+    """The files in ``<folder>/workbook_id=<id>/``, each named by its path."""
+    photos = spark.read.format("binaryFile").load(folder)
+    return photos.selectExpr("bigint(workbook_id)", "path AS receipt_id", "content AS image")
+
+
+def till_print_recogniser(glyphs: DataFrame) -> Recogniser:
+    """A recogniser of grey PNG photos in the typefaces of a table of ``symbol`` and ``pixels``."""
+    specimens = glyphs.select("symbol", "pixels").orderBy("symbol").take(MAX_SPECIMENS + 1)
+    if len(specimens) > MAX_SPECIMENS:
+        raise ValueError(f"there are more than {MAX_SPECIMENS} type specimens")
+    return TillPrint([row.symbol for row in specimens], [row.pixels for row in specimens])
 
 
-def read_receipts(photos: DataFrame, recognise: Recogniser | None = None) -> DataFrame:
+def read_receipts(photos: DataFrame, recognise: Recogniser) -> DataFrame:
     """Each photo's ``vendor``, ``number``, ``receipt_date`` and ``amount_clp``, null if illegible.
 
-    ``recognise`` turns grey pixels into lines of text. The default reads only clean, upright scans
-    of till print; for anything else pass a function that calls an OCR engine.
+    ``recognise`` turns an image file into lines of text, and may well call an OCR engine.
     """
-    to_text = recognise or till_print_recogniser()
 
     @F.pandas_udf("string")
-    def transcribe(images: pd.DataFrame) -> pd.Series:
-        def text(data: bytes, height: int, width: int) -> str | None:
-            if not data:
-                return None
-            pixels = np.frombuffer(data, np.uint8).reshape(int(height), int(width), -1)
-            return to_text(pixels[..., :3].mean(axis=2))
-
-        return pd.Series(map(text, images["data"], images["height"], images["width"]), dtype=object)
+    def transcribe(images: pd.Series) -> pd.Series:
+        return pd.Series(map(recognise, images), dtype=object)
 
+    day = F.translate(_printed(r"\b(\d\d?[/-]\d\d?[/-]\d{4})\b"), "-", "/")
     total = _printed(r"\bTOTAL\W*(\d[\d.]*)")
     return photos.select(*RECEIPT, transcribe("image").alias("text")).select(
         *RECEIPT,
         vendor_key(_printed(r"\A\s*+(?!BOLETA|FECHA|TOTAL)(.+)")).alias("vendor"),
         receipt_number(F.col("text")).alias("number"),
-        parse_date(F.translate(_printed(r"\b(\d\d?[/-]\d\d?[/-]\d{4})\b"), "-", "/")).alias(
-            "receipt_date"
-        ),
+        parse_date(day).alias("receipt_date"),
         # Unlike the worksheets, tills group thousands with points.
         F.replace(total, F.lit(".")).try_cast("double").alias("amount_clp"),
     )
@@ -69,29 +69,5 @@ def receipt_number(text: Column) -> Column:
     return F.regexp_extract(text, r"(?i)\bboleta[^\d\n-]{0,16}(\d+)", 1).try_cast("bigint")
 
 
-def till_print_recogniser() -> Recogniser:
-    """Cuts left-aligned, fixed-pitch print into cells and gives each its nearest character."""
-    known = glyphs()
-    characters = np.array(list(known))
-    patterns = np.array([dots.ravel() for dots in known.values()]) * 2.0 - 1
-
-    def recognise(grey: np.ndarray) -> str:
-        ink = grey < (grey.min() + grey.max()) / 2
-        left = ink.any(axis=0).argmax()
-        edges = np.flatnonzero(np.diff(ink.any(axis=1), prepend=False, append=False))
-        lines = []
-        for top, bottom in edges.reshape(-1, 2):
-            dot = (bottom - top) / HEIGHT
-            count = int(np.ceil((ink.shape[1] - left) / dot / PITCH))
-            down = (top + (np.arange(HEIGHT) + 0.5) * dot).astype(int)
-            across = (left + (np.arange(count * PITCH) + 0.5) * dot).astype(int)
-            dots = ink[down].take(across, axis=1, mode="clip").reshape(HEIGHT, count, PITCH)
-            likeness = (dots.swapaxes(0, 1).reshape(count, -1) * 2.0 - 1) @ patterns.T
-            lines.append("".join(characters[likeness.argmax(axis=1)]).rstrip())
-        return "\n".join(lines)
-
-    return recognise
-
-
 def _printed(pattern: str) -> Column:
     return F.regexp_extract("text", f"(?i){pattern}", 1)

@@ -13,12 +13,13 @@ from cuadre.marts import queries as marts
 from cuadre.plans import drills
 from cuadre.plans import queries as plans
 from cuadre.quality import queries as quality
+from cuadre.receipts import queries as receipts
 from cuadre.staging import queries as staging
 from cuadre.streaming import queries as streaming
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (ingest, staging, quality, marts, learning, plans, drills, streaming)
+    for module in (ingest, staging, quality, marts, learning, plans, drills, streaming, receipts)
     for name, function in vars(module).items()
     if inspect.getmodule(function) is module and not name.startswith("_")
 }

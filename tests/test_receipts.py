@@ -1,81 +1,101 @@
-"""Reading and matching receipts. The receipts and their vendors are made up."""
+"""Reading and matching receipts. Those built here, and their vendors, are made up."""
 
 import struct
 import zlib
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 
 from cuadre.catalog import EXPENSES
 from cuadre.receipts.matching import match_receipts
+from cuadre.receipts.queries import receipt_photo_matching
 from cuadre.receipts.reading import read_photos, read_receipts, till_print_recogniser
-from cuadre.receipts.typeface import glyphs
+from cuadre.receipts.till_print import CELL, grey_pixels
+from cuadre.sources.inputs import read_input
 from cuadre.staging.sheets import read_staged
 from tests.support import rows_of
 
 
-def scan(lines, dot=3):
-    cells, width = glyphs(), max(map(len, lines))
-    rows = [np.pad(np.hstack([cells[letter] for letter in line.ljust(width)]), 2) for line in lines]
-    ink = np.kron(np.vstack(rows), np.ones((dot, dot)))
-    return (200 - 150 * ink + np.random.default_rng(1).integers(0, 50, ink.shape)).astype(np.uint8)
-
-
-def as_png(grey):
+def as_png(rows, filters=0):
     def chunk(body):
         return struct.pack(">I", len(body) - 4) + body + struct.pack(">I", zlib.crc32(body))
 
-    size = struct.pack(">IIBBBBB", grey.shape[1], grey.shape[0], 8, 2, 0, 0, 0)
-    pixels = zlib.compress(b"".join(b"\0" + row.repeat(3).tobytes() for row in grey))
+    size = struct.pack(">IIBBBBB", len(rows[0]), len(rows), 8, 0, 0, 0, 0)
+    pixels = zlib.compress(np.insert(rows, 0, filters, axis=1).astype(np.uint8).tobytes())
     return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR" + size) + chunk(b"IDAT" + pixels) + chunk(b"IEND")
 
 
-def test_every_character_is_recognised_at_any_size():
-    lines = ["".join(sorted(glyphs(), reverse=True)).strip(), "A B"]
-    for dot in (1, 2, 5):
-        assert till_print_recogniser()(scan(lines, dot).astype(float)).splitlines() == lines
+@pytest.fixture(scope="module")
+def photograph(sample_root):
+    """Draws lines in one of the tills' typefaces, sloping and unevenly lit."""
+    specimens = pq.read_table(f"{sample_root}/receipt_glyphs.parquet").to_pylist()
+    cells = {(row["typeface"], row["symbol"]): np.reshape(row["pixels"], CELL) for row in specimens}
+
+    def draw(lines, typeface):
+        printed = np.block([[cells[typeface, cell] for cell in line.ljust(22)] for line in lines])
+        columns = np.pad(printed, ((9, 16), (23, 11))).T
+        ink = np.transpose([np.roll(column, x // 60) for x, column in enumerate(columns)])
+        return np.linspace(240, 150, len(ink))[:, None] * (1 - 0.4 * ink)
+
+    return draw
+
 
+def test_every_png_filter_is_undone():
+    stored = [[10, 20, 30], [5, 1, 255], [1, 2, 3], [1, 1, 1], [1, 1, 1]]
+    pixels = grey_pixels(as_png(stored, filters=range(5)))
+    assert pixels.tolist() == [[10, 20, 30], [5, 6, 5], [6, 8, 8], [4, 7, 8], [5, 8, 9]]
 
-def test_photo_files_are_read_and_a_damaged_one_stops_nothing(spark, tmp_path):
-    folder = tmp_path / "workbook_id=7"
-    folder.mkdir()
+
+def test_photos_are_read_and_a_damaged_one_stops_nothing(spark, sample_root, photograph, tmp_path):
     printed = ["TINTAS SUR", "BOLETA NO. 0042", "FECHA 05-03-2025", "SUBTOTAL $9", "TOTAL $45.990"]
-    (folder / "whole.png").write_bytes(as_png(scan(printed)))
-    (folder / "torn.png").write_bytes(as_png(scan(printed[-1:])))
-    (folder / "blank.png").write_bytes(as_png(np.full((9, 9), 200, np.uint8)))
-    (folder / "damaged.png").write_bytes(b"not an image")
+    files = {
+        "whole": as_png(photograph(printed, "slanted")),
+        "upside down": as_png(photograph(printed, "bold")[::-1, ::-1]),
+        "torn": as_png(photograph(printed[:-1], "plain")),
+        "blank": as_png(np.full((90, 90), 200)),
+        "cut off": as_png(photograph(printed, "plain"))[:200],
+        "damaged": b"not an image",
+    }
+    (tmp_path / "workbook_id=7").mkdir()
+    for name, content in files.items():
+        (tmp_path / "workbook_id=7" / f"{name}.png").write_bytes(content)
     photos = read_photos(spark, str(tmp_path))
-    assert [(row[0], *row[2:]) for row in rows_of(read_receipts(photos))] == [
-        (7, None, None, None, None),
-        (7, None, None, None, None),
-        (7, None, None, None, 45990),
-        (7, "tintas sur", 42, date(2025, 3, 5), 45990),
+    recognise = till_print_recogniser(read_input(spark, sample_root, "receipt_glyphs"))
+    assert rows_of(read_receipts(photos, recognise).drop("receipt_id")) == [
+        *[(7, "tintas sur", 42, date(2025, 3, 5), total) for total in (45990, 45990, None)],
+        *[(7, None, None, None, None)] * 3,
     ]
-    by_engine = read_receipts(photos, lambda grey: "Café Ñandú\nTotal: 1.500")
-    assert set(rows_of(by_engine, "vendor", "amount_clp")) == {("cafe nandu", 1500), (None, None)}
+    by_engine = read_receipts(photos, lambda image: "Café Ñandú\nTotal: 1.500")
+    assert set(rows_of(by_engine, "vendor", "amount_clp")) == {("cafe nandu", 1500)}
 
 
-def test_each_expense_is_claimed_by_one_receipt_at_most(spark, books, tmp_path, as_if_large):
+def test_each_expense_is_claimed_by_its_nearest_receipt(spark, books, tmp_path, as_if_large):
     def march(day):
         return date(2025, 3, day)
 
-    books.entry(EXPENSES, day=march(1), amount="45.000", description="Tinta (boleta 42)")
+    books.entry(EXPENSES, day="ayer", amount="45.000", description="Tinta (boleta 42)")
     books.entry(EXPENSES, day=march(2), amount=900)
     books.entry(EXPENSES, day=march(2), amount=900)
     books.entry(EXPENSES, day=date(2025, 4, 2), amount=70, description="Té - Café Ñandú")
-    books.entry(EXPENSES, day=march(9), amount=80)
-    books.entry(EXPENSES, day=march(30), amount=60)
+    books.entry(EXPENSES, day=march(31), amount=70)
+    books.entry(EXPENSES, day=march(1), amount=80)
+    books.entry(EXPENSES, day=march(28), amount=80)
+    books.entry(EXPENSES, day=date(2025, 4, 16), amount=60)
     books.entry(EXPENSES, workbook=2, day=march(2), amount=900)
     books.entry(EXPENSES, day="marzo")
     receipts = {
-        (1, "a", None, 42, march(1), 45000.0): (9, "number", "amount_differs"),
-        (1, "b", None, None, march(2), 900.0): (10, "amount_and_day", "booked"),
-        (1, "c", None, None, march(2), 900.0): (11, "amount_and_day", "booked"),
-        (1, "d", None, None, march(2), 900.0): (None, None, "not_booked"),
-        (1, "e", "cafe nandu", None, march(31), 70.0): (12, "amount_and_vendor", "booked"),
-        (1, "f", None, 5, march(7), 80.0): (13, "amount_and_month", "booked"),
-        (1, "g", None, None, march(1), 60.0): (None, None, "not_booked"),
-        (1, "h", None, None, None, None): (None, None, "illegible"),
+        (1, "a", None, 42, march(1), 45000.0): (9, "number", None, "amount_differs"),
+        (1, "b", None, None, march(2), 900.0): (10, "amount", None, "booked"),
+        (1, "c", None, None, march(2), 900.0): (11, "amount", None, "booked"),
+        (1, "d", None, None, march(2), 900.0): (None, None, None, "not_booked"),
+        (1, "e", "cafe nandu", None, march(31), 70.0): (12, "amount_and_vendor", None, "booked"),
+        (1, "f", None, 4, march(7), 80.0): (None, None, None, "not_booked"),
+        (1, "g", None, 5, march(27), 80.0): (15, "amount", None, "booked"),
+        (1, "h", None, 5, march(27), 80.0): (15, "amount", "g", "booked"),
+        (1, "i", None, None, march(1), 60.0): (None, None, None, "not_booked"),
+        (1, "j", None, None, None, None): (None, None, None, "illegible"),
     }
     schema = (
         "workbook_id long, receipt_id string, vendor string, number long, receipt_date date,"
@@ -83,5 +103,14 @@ def test_each_expense_is_claimed_by_one_receipt_at_most(spark, books, tmp_path,
     )
     expenses = read_staged(spark, books.write(tmp_path), EXPENSES)
     matched = match_receipts(spark.createDataFrame(list(receipts), schema), expenses)
-    outcomes = rows_of(matched, "receipt_id", "row_num", "matched_by", "status")
+    outcomes = rows_of(matched, "receipt_id", "row_num", "matched_by", "duplicate_of", "status")
     assert [outcome[1:] for outcome in outcomes] == list(receipts.values())
+
+
+def test_most_sample_photos_are_read_and_find_an_expense_of_their_own(spark, sample_root):
+    rows = receipt_photo_matching(spark, sample_root).collect()
+    assert len(rows) == read_input(spark, sample_root, "receipt_photos").count()
+    assert sum(row.status == "illegible" for row in rows) < 0.1 * len(rows)
+    assert sum(row.status == "booked" for row in rows) > 0.75 * len(rows)
+    claims = {(row.row_num, row[0], row.duplicate_of or row[1]) for row in rows if row.row_num}
+    assert len({claim[:2] for claim in claims}) == len(claims)
