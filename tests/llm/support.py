@@ -2,13 +2,9 @@
 
 import random
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cuadre.definitions import definition
-from tests.support import assert_same_rows
-
 # Names that the operators use for columns of their own.
 CLASHING = (
     "count digest fingerprint key kept label length license number offset row score spans words "
@@ -38,12 +34,3 @@ def documents(spark, rows):
 def sample_rows(root, table, *columns):
     read = pq.read_table(f"{root}/{table}.parquet", columns=list(columns))
     return [tuple(row.values()) for row in read.to_pylist()]
-
-
-def assert_matches_sql(frame, root, name):
-    with duckdb.connect() as database:
-        for table in ("documents", "pages"):
-            database.execute(f"CREATE VIEW {table} AS FROM '{root}/{table}.parquet'")
-        expected = database.sql(definition(name))
-        assert frame.columns == expected.columns
-        assert_same_rows(frame.collect(), expected.fetchall())

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from cuadre.llm import queries
 from cuadre.llm.exact_dedup import SOURCE_SCHEMA, ExactDeduplicator, deduplicate_frame
 from cuadre.sources.inputs import stream_files
-from tests.llm.support import assert_matches_sql, documents, prose
-from tests.support import rows_of
+from tests.llm.support import documents, prose
+from tests.support import assert_matches_definition, rows_of
 
 VERDICT = ("doc_id", "keep_id", "group_size")
 
@@ -27,7 +27,7 @@ def deliver(folder, name, rows, days_old=0):
 
 def test_the_sample_documents(spark, sample_root):
     groups = queries.exact_duplicates(spark, sample_root)
-    assert_matches_sql(groups, sample_root, "exact_duplicates")
+    assert_matches_definition(groups, sample_root, "exact_duplicates")
 
 
 def test_state_outlasts_restarts_and_colliding_digests_merge_nothing(spark, tmp_path, monkeypatch):

@@ -8,8 +8,8 @@ import zstandard
 from cuadre.llm import queries
 from cuadre.llm.warc import page_records, read_warc, resolve_revisits, write_warc
 from cuadre.llm.warc_format import dictionary_frame, read_records
-from tests.llm.support import assert_matches_sql, prose
-from tests.support import in_order, rows_of
+from tests.llm.support import prose
+from tests.support import assert_matches_definition, in_order, rows_of
 
 PAGES = "page_id long, url string, html string"
 
@@ -28,7 +28,7 @@ def outcomes(archive, max_bytes=1 << 20):
 def test_the_sample_pages_and_the_files_they_are_in(spark, sample_root, tmp_path):
     folder = tmp_path / "archives"
     archived = queries.archived_pages(spark, sample_root, str(folder))
-    assert_matches_sql(archived, sample_root, "archived_pages")
+    assert_matches_definition(archived, sample_root, "archived_pages")
 
     data = next(folder.glob("*.warc.zst")).read_bytes()
     end = 8 + int.from_bytes(data[4:8], "little")
