@@ -33,32 +33,36 @@ def one_slip_pairs(frame: DataFrame, scope: Sequence[str], text: str) -> DataFra
     for name in scope:
         pairs = pairs.where(x[name].eqNullSafe(y[name]))
     in_order = x[text] < y[text]
-    return pairs.where(_is_slip(x[text], y[text], F.col("x_cut"), F.col("y_cut"))).select(
+    return pairs.where(_is_slip(x[text], y[text])).select(
         F.when(in_order, x).otherwise(y).alias("a"), F.when(in_order, y).otherwise(x).alias("b")
     )
 
 
 def _candidates(rows: DataFrame, scope: Sequence[str], text: str) -> DataFrame:
-    """Pairs of ids whose texts hash alike without the characters at ``x_cut`` and ``y_cut``."""
-    cuts = rows.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
-    shortened = F.xxhash64(*scope, _without(F.col(text), F.col("cut")))
+    """Pairs of ids whose texts hash alike without the characters at ``x_cut`` and ``y_cut``.
+
+    Any cut in a run of equal characters gives the same text, so a run is filed once, as the
+    positions from its ``cut`` up to its ``end``.
+    """
+    value = F.col(text)
+    positions = F.sequence(F.lit(0), F.length(text) + 1)
+    edges = F.filter(positions, lambda at: (at <= 1) | (_at(value, at) != _at(value, at - 1)))
+    runs = "arrays_zip(slice(edges, 1, size(edges) - 1), slice(edges, 2, size(edges)))"
+    cuts = rows.withColumn("edges", edges).selectExpr("*", f"inline({runs}) AS (cut, end)")
+    shortened = F.xxhash64(*scope, _without(value, F.col("cut")))
     # Spark's size estimate ignores the explosion, and could otherwise choose to broadcast it.
-    filed = cuts.select(shortened.alias("hash"), "_id", "cut").hint("merge")
-    x, y = filed.toDF("hash", "x_id", "x_cut"), filed.toDF("hash", "y_id", "y_cut")
+    filed = cuts.select(shortened.alias("hash"), "_id", "cut", "end").hint("merge")
+    x, y = (filed.toDF("hash", f"{side}_id", f"{side}_cut", f"{side}_end") for side in "xy")
     inserted = "x_cut = 0 AND y_cut > 0"
-    replaced = "x_cut > 0 AND y_cut = x_cut AND x_id < y_id"
-    swapped = "x_cut > 0 AND y_cut = x_cut + 1 AND x_id < y_id"
-    return x.join(y, "hash").where(f"({inserted}) OR ({replaced}) OR ({swapped})").drop("hash")
+    replaced_or_swapped = "x_cut > 0 AND y_cut <= x_end AND x_cut < y_end AND x_id < y_id"
+    return x.join(y, "hash").where(f"({inserted}) OR ({replaced_or_swapped})").drop("hash")
 
 
-def _is_slip(x: Column, y: Column, x_cut: Column, y_cut: Column) -> Column:
+def _is_slip(x: Column, y: Column) -> Column:
     """Confirm a candidate on the texts themselves. Exactly one candidate of a true pair passes."""
-    starts_a_run = (y_cut == 1) | (_at(y, y_cut) != _at(y, y_cut - 1))
-    is_the_slip = (
-        F.when(x_cut == 0, starts_a_run)
-        .when(x_cut == y_cut, True)
-        .otherwise(_at(x, x_cut) == _at(y, y_cut))
-    )
+    x_cut, y_cut = F.col("x_cut"), F.col("y_cut")
+    is_swap = (x_cut > 0) & (y_cut == F.col("x_end"))
+    is_the_slip = ~is_swap | (_at(x, x_cut) == _at(y, y_cut))
     return is_the_slip & (_without(x, x_cut) == _without(y, y_cut))
 
 
