@@ -24,11 +24,13 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, about ``SLICE_BYTES`` of ``text`` at a time, which bounds working memory."""
+def in_slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, about ``size`` bytes of ``text`` at a time, which bounds working memory."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-        _, starts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)
+        _, starts = np.unique((np.cumsum(sizes) - sizes) // size, return_index=True)
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
 

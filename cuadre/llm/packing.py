@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cuadre.llm.batches import in_slices
 from cuadre.llm.corpus import texts_of
 from cuadre.llm.linear_grouping import Run, plan_packing
-from cuadre.llm.tokens import WORD_TOKENIZER, share_encoder
+from cuadre.llm.tokens import ENCODE_BYTES, WORD_TOKENIZER, share_encoder
 from cuadre.operators.running import running_totals
 from cuadre.sources.scratch import materialize_wide
 
@@ -32,7 +32,7 @@ def tokenize_pieces(
     encoder = share_encoder(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, ENCODE_BYTES):
             encoded = encoder.value.encode(batch["text"])
             bounds = encoded.offsets.to_numpy().astype(np.int64)
             ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4")

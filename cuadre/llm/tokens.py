@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 
@@ -20,15 +21,23 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 REMEMBERED_BYTES = 32 << 20
 
+# Every call of ``encode`` goes over all remembered words, so it should be given this much text.
+ENCODE_BYTES = 8 << 20
+
 _WORDS_PER_CALL = 500
 _SPACING_PROBE = " It's  one,\ttwo\n\n3 4 of the... \r\n"
 
+# A word of Latin-1 letters and closing punctuation, and words to try all those characters in.
+_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!#$%&)*,.:;?]*)$"
+_PLAIN_PROBES = [f"The{chr(code)}{mark}" for code in range(256) for mark in "!#$%&)*,.:;?"]
+
 
 class Encoder:
     """A tokenizer as each Python worker holds it.
 
     If it drops white space, a text's ids are those of its words one after another. Each different
-    word is then tokenised once and remembered, which is several times faster.
+    word is then tokenised once and remembered, which is several times faster. If it also ignores
+    case and sets punctuation apart, "Word," and "word" count as one.
     """
 
     def __init__(self, definition: str):
@@ -44,7 +53,7 @@ class Encoder:
         if self._word_tokenizer is None:
             return pa.array(map(self.ids, texts.to_pylist()), pa.list_(pa.int32()))
         vocabulary, codes, bounds = split_words(texts.cast(pa.string()))
-        by_word = self._look_up(vocabulary).take(codes)
+        by_word = self._of_words(vocabulary).take(codes)
         return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
 
     def ids(self, text: str) -> list[int]:
@@ -71,6 +80,22 @@ class Encoder:
         tokenizer.add_tokens([AddedToken(" ", normalized=False)])
         return tokenizer
 
+    @cached_property
+    def _reads_plain_words_in_parts(self) -> bool:
+        probes = list(filter(None, map(re.compile(_PLAIN_WORD).match, _PLAIN_PROBES)))
+        apart = " ".join(f"{word['stem'].lower()} {word['marks']}" for word in probes)
+        return self.ids(" ".join(word[0] for word in probes)) == self.ids(apart)
+
+    def _of_words(self, words: pa.Array) -> pa.ListArray:
+        if not self._reads_plain_words_in_parts:
+            return self._look_up(words)
+        stems, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        halves = [pc.coalesce(pc.utf8_lower(stems), words), marks.fill_null("")]
+        parts = pa.concat_arrays(halves).dictionary_encode()
+        in_turn = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        by_part = self._look_up(parts.dictionary).take(in_turn)
+        return pa.ListArray.from_arrays(by_part.offsets[::2], by_part.values)
+
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
