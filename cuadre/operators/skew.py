@@ -51,11 +51,18 @@ def hot_key_join(
     cheaper frame with the same keys.
     """
     _require_one_sided(how)
-    key_hash = F.xxhash64(*keys)
+    kinds = dict(rows.dtypes)
+
+    def key_hash(side: DataFrame) -> Column:
+        """Equal keys hash alike only if they are of one type."""
+        own = dict(side.dtypes)
+        alike = (key if own[key] == kinds[key] else F.col(key).try_cast(kinds[key]) for key in keys)
+        return F.xxhash64(*alike)
+
+    counted = rows if counted_in is None else counted_in
     ways = F.least(F.ceil(F.col("count") / rows_per_way), F.lit(HOT_KEYS)).cast("int")
     hot = (
-        (rows if counted_in is None else counted_in)
-        .groupBy(key_hash.alias("_hot"))
+        counted.groupBy(key_hash(counted).alias("_hot"))
         .count()
         .where(F.col("count") > rows_per_way)
         .orderBy(F.desc("count"), "_hot")
@@ -64,7 +71,7 @@ def hot_key_join(
     )
 
     def salted(side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
-        marked = side.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
+        marked = side.join(F.broadcast(hot), key_hash(side) == F.col("_hot"), "left")
         return marked.withColumn(_SALT, salt(F.coalesce("_ways", F.lit(1)))).drop("_hot", "_ways")
 
     spread = salted(rows, lambda ways: F.pmod(F.hash(*spread_by), ways))
