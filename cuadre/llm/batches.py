@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Words(NamedTuple):
@@ -33,6 +33,7 @@ def in_slices(
         _, starts = np.unique((np.cumsum(sizes) - sizes) // size, return_index=True)
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
