@@ -54,6 +54,7 @@ class ExactDeduplicator(StreamJob):
 
         The aggregation starts before the shuffle, so a task forwards one row for a digest however
         many copies it has read. Of the documents, only those new in this batch are passed on.
+        Spark logs a batch's time before running it, so a replayed batch gives the same rows.
         """
         sighting = F.struct(
             F.current_timestamp().alias("batch_time"),
@@ -100,10 +101,16 @@ class ExactDeduplicator(StreamJob):
         )
 
 
-def deduplicate_files(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    """Take in the Parquet files at ``path`` that are new to ``output``. Returns all ``groups``."""
+def deduplicate_files(
+    spark: SparkSession, path: str, output: str | None = None, files_per_batch: int = 250_000
+) -> DataFrame:
+    """Take in the Parquet files at ``path`` that are new to ``output``. Returns all ``groups``.
+
+    Every batch rereads the earlier files that its hits point into, so a backlog is best worked off
+    in few, large batches.
+    """
     job = ExactDeduplicator(spark, output or scratch_folder(spark, "exact-dedup"))
-    job.catch_up(stream_files(spark, path, SOURCE_SCHEMA))
+    job.catch_up(stream_files(spark, path, SOURCE_SCHEMA, files_per_batch))
     return job.groups()
 
 
