@@ -172,10 +172,9 @@ def _data_rows(grid: DataFrame, fetches: DataFrame, sheets: Sequence[Sheet]) ->
         grid.where(is_configured(sheets) & is_data_row(sheets))
         .select(*FETCH, _lane().alias("lane"), "row_num", "cells")
         .join(copies, [*FETCH, "lane"])
-        .withColumn("cells", cells_at("cells", "positions"))
-        .drop("positions")
         .distinct()
-        .drop("lane")
+        .withColumn("cells", cells_at("cells", "positions"))
+        .drop("positions", "lane")
     )
 
 

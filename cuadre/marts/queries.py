@@ -13,6 +13,7 @@ from cuadre.marts import campaigns, clients, finance, identity, market, retentio
 from cuadre.marts.facts import PERIOD, read_sales, revenue_facts, sale_facts
 from cuadre.policy import CLOSING_DATE
 from cuadre.sources.inputs import read_input
+from cuadre.sources.open_tables import read_open_table, refresh_open_table
 from cuadre.sources.scratch import scratch_folder
 from cuadre.sources.tables import Table
 from cuadre.staging.ledger import read_ledger
@@ -25,10 +26,10 @@ def fct_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_partitioned_sink(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Store the revenue facts by year and month under ``output``, and total each partition."""
-    facts = Table(spark, output or scratch_folder(spark, "revenue"), partition_by=PERIOD)
-    facts.overwrite(fct_revenue(spark, root))
+    facts, path = fct_revenue(spark, root), output or scratch_folder(spark, "revenue")
+    refresh_open_table(facts, path, PERIOD)
     return (
-        facts.read()
+        read_open_table(facts, path)
         .groupBy(*PERIOD)
         .agg(
             F.count("*").alias("sale_rows"),

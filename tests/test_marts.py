@@ -8,10 +8,9 @@ import pytest
 from cuadre.catalog import ARTWORKS, EXPENSES, MAKEUP, TATTOOS, WITHDRAWALS
 from cuadre.definitions import definition
 from cuadre.marts import campaigns, clients, queries
-from cuadre.marts.facts import PERIOD, read_sales
+from cuadre.marts.facts import read_sales
 from cuadre.policy import CLOSING_DATE
 from cuadre.sources.inputs import read_input
-from cuadre.sources.tables import Table
 from cuadre.staging.ledger import read_ledger
 from tests.support import assert_same_rows, evaluate, rows_of
 
@@ -129,9 +128,9 @@ def test_reading_one_month_opens_no_other_months_files(spark, one_month, books,
     books.entry(ARTWORKS, client="Ana", day="1/4/2025")
     output = tmp_path / "facts"
     queries.mart_partitioned_sink(spark, books.write(tmp_path), str(output))
-    (april,) = output.glob("*/year=2025/month=4/*.zstd.parquet")
+    (april,) = output.glob("year=2025/month=4/*.zstd.parquet")
     april.write_text("damaged on purpose")
-    facts = Table(spark, str(output), PERIOD).read()
+    facts = spark.read.parquet(str(output))
     assert len(facts.where("year = 2025 AND month = 3").collect()) == 2
 
 
