@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cuadre.llm.batches import in_slices
 from cuadre.llm.corpus import or_empty
-from cuadre.llm.tokens import BYTE_TOKENIZER, share_encoder
+from cuadre.llm.tokens import BYTE_TOKENIZER, ENCODE_BYTES, share_encoder
 from cuadre.operators.running import running_totals
 from cuadre.operators.skew import hot_key_join
 from cuadre.sources.scratch import materialize, materialize_wide
@@ -110,14 +110,14 @@ def read_chats(trees: ChatTrees, tokenizer: str = BYTE_TOKENIZER) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            whole, trained = [], []
-            for ids, mask in zip(batch["input_ids"], batch["loss_mask"]):
-                whole.append(encoder.value.text(ids.values.to_numpy()))
-                trained.append(encoder.value.text(ids.values.filter(mask.values).to_numpy()))
+            lists = batch["input_ids"]
+            ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
+            trained = np.flatnonzero(batch["loss_mask"].values.to_numpy(zero_copy_only=False))
+            trained_bounds = np.searchsorted(trained, bounds)
             yield (
                 batch.select(place)
-                .append_column("whole", pa.array(whole, pa.string()))
-                .append_column("trained", pa.array(trained, pa.string()))
+                .append_column("whole", encoder.value.decode(ids, bounds))
+                .append_column("trained", encoder.value.decode(ids[trained], trained_bounds))
             )
 
     schema = ", ".join(f"{name} bigint" for name in place) + ", whole string, trained string"
@@ -204,12 +204,12 @@ def _tokenized(nodes: DataFrame, tokenizer: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = encoder.value.ids
         closing = ids_of(END)
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, ENCODE_BYTES):
             roles, ids, masks = batch["role"].to_pylist(), [], []
             openings = {role: ids_of(f"{TURN}{role}{TEXT}") for role in set(roles)}
-            for role, text in zip(roles, batch["text"].to_pylist()):
-                parts = openings[role], ids_of(text), closing
-                ids.append(np.array(sum(parts, []), np.int32))
+            for role, text in zip(roles, encoder.value.encode(batch["text"])):
+                parts = openings[role], text.values.to_numpy(), closing
+                ids.append(np.concatenate(parts, dtype=np.int32))
                 masks.append(np.repeat([False, role == TRAINED_ROLE, False], list(map(len, parts))))
             yield (
                 batch.drop_columns(["role", "text"])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,9 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import AddedToken, Tokenizer, decoders, pre_tokenizers
 
-from cuadre.llm.batches import share, split_words
+from cuadre.llm.batches import Words, share, split_words
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -27,6 +29,9 @@ ENCODE_BYTES = 8 << 20
 _WORDS_PER_CALL = 500
 _SPACING_PROBE = " It's  one,\ttwo\n\n3 4 of the... \r\n"
 
+# However texts are cut, no word holds a space after a visible character.
+_BETWEEN_WORDS = "! "
+
 # A word of Latin-1 letters and closing punctuation, and words to try all those characters in.
 _PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!#$%&)*,.:;?]*)$"
 _PLAIN_PROBES = [f"The{chr(code)}{mark}" for code in range(256) for mark in "!#$%&)*,.:;?"]
@@ -35,9 +40,9 @@ _PLAIN_PROBES = [f"The{chr(code)}{mark}" for code in range(256) for mark in "!#$
 class Encoder:
     """A tokenizer as each Python worker holds it.
 
-    If it drops white space, a text's ids are those of its words one after another. Each different
-    word is then tokenised once and remembered, which is several times faster. If it also ignores
-    case and sets punctuation apart, "Word," and "word" count as one.
+    Most tokenizers never let a token run on from one word into the next, which a probe text shows.
+    Each different word is then tokenised once and remembered, which is several times faster. If
+    case is ignored and punctuation set apart as well, "Word," and "word" count as one.
     """
 
     def __init__(self, definition: str):
@@ -50,18 +55,23 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of whole texts, with no special tokens added."""
-        if self._word_tokenizer is None:
+        if self._split is None:
             return pa.array(map(self.ids, texts.to_pylist()), pa.list_(pa.int32()))
-        vocabulary, codes, bounds = split_words(texts.cast(pa.string()))
+        vocabulary, codes, bounds = self._split(texts.cast(pa.string()))
         by_word = self._of_words(vocabulary).take(codes)
         return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
 
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The texts whose ids lie between consecutive ``bounds``."""
+        if isinstance(self.tokenizer.decoder, decoders.ByteLevel):
+            texts = (b"".join(self._token_bytes[ids[a:b]].tolist()) for a, b in pairwise(bounds))
+        else:
+            texts = (self.tokenizer.decode(ids[a:b].tolist(), False) for a, b in pairwise(bounds))
+        return pa.array(texts, pa.string())
+
     def ids(self, text: str) -> list[int]:
         return _ids(self.tokenizer, text)
 
-    def text(self, ids: np.ndarray) -> str:
-        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-
     def _load(self) -> Tokenizer:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -71,15 +81,33 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _word_tokenizer(self) -> Tokenizer | None:
-        """If spacing makes no difference: a copy with an id for the space, to tell words by."""
-        by_word = [token for word in _SPACING_PROBE.split() for token in self.ids(word)]
-        if by_word != self.ids(_SPACING_PROBE):
-            return None
+    def _split(self) -> Callable[[pa.Array], Words] | None:
+        """A way to cut texts into words that changes no id, if there is one."""
+        for split in (split_words, _split_before_spaces):
+            vocabulary, codes, _ = split(pa.array([_SPACING_PROBE]))
+            by_word = map(self.ids, vocabulary.take(codes).to_pylist())
+            if sum(by_word, []) == self.ids(_SPACING_PROBE):
+                return split
+        return None
+
+    @cached_property
+    def _word_tokenizer(self) -> Tokenizer:
+        """A copy with an id for ``_BETWEEN_WORDS``, to tokenise many words in one call."""
         tokenizer = self._load()
-        tokenizer.add_tokens([AddedToken(" ", normalized=False)])
+        tokenizer.add_tokens([AddedToken(_BETWEEN_WORDS, normalized=False)])
         return tokenizer
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """Byte-level tokens spell visible bytes as themselves, and the others from U+0100 on."""
+        visible = [code for code in map(ord, pre_tokenizers.ByteLevel.alphabet()) if code < 256]
+        hidden = dict(enumerate(sorted(set(range(256)) - set(visible)), start=256))
+        added = self.tokenizer.get_added_tokens_decoder()
+        table = np.empty(self.tokenizer.get_vocab_size(), object)
+        for token, at in self.tokenizer.get_vocab().items():
+            table[at] = token.encode() if at in added else token.translate(hidden).encode("latin-1")
+        return table
+
     @cached_property
     def _reads_plain_words_in_parts(self) -> bool:
         probes = list(filter(None, map(re.compile(_PLAIN_WORD).match, _PLAIN_PROBES)))
@@ -112,11 +140,11 @@ class Encoder:
         return self._word_ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        spaced = " ".join(["", *words.to_numpy(zero_copy_only=False), ""])
-        ids = np.array(_ids(self._word_tokenizer, spaced), np.int32)
-        is_space = ids == ids[0]
-        offsets = np.flatnonzero(is_space) - np.arange(len(words) + 1)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[~is_space])
+        joined = _BETWEEN_WORDS.join(["", *words.to_numpy(zero_copy_only=False), ""])
+        ids = np.array(_ids(self._word_tokenizer, joined), np.int32)
+        is_between = ids == ids[0]
+        offsets = np.flatnonzero(is_between) - np.arange(len(words) + 1)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[~is_between])
 
 
 def share_encoder(spark: SparkSession, path: str) -> Broadcast[Encoder]:
@@ -128,5 +156,16 @@ def share_encoder(spark: SparkSession, path: str) -> Broadcast[Encoder]:
     return share(spark, Encoder(definition))
 
 
+def _split_before_spaces(texts: pa.Array) -> Words:
+    """Words that keep their spacing: a new one begins at each space after visible ASCII."""
+    _, offsets, data = texts.buffers()
+    edges = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    content = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]]
+    is_cut = (content[1:] == ord(" ")) & (content[:-1] > ord(" ")) & (content[:-1] <= ord("~"))
+    cuts = np.union1d(edges, np.flatnonzero(is_cut) + edges[0] + 1).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
+    return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, edges))
+
+
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -82,7 +82,7 @@ def test_a_piece_that_cannot_be_placed_is_refused(length):
 def test_remembering_words_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 20_000)
     parts = [*" \t\n\x0b\x1c\x85\xa0\u2028\u0301\0'sΣİé🙂7.,", "It", "<|endoftext|>", "'ll", "  "]
-    parts += ["<|ENDOFTEXT|>", "J\u030c", "ÑÉß", "!?"]
+    parts += ["<|ENDOFTEXT|>", "J\u030c", "ÑÉß", "!?", "! "]
     chance, plain = random.Random(1), load(name)
     encoder = tokens.Encoder(plain.to_str())
     for _ in range(10):
@@ -90,6 +90,7 @@ def test_remembering_words_changes_no_id(name, monkeypatch):
         assert encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == [
             plain.encode(text, add_special_tokens=False).ids for text in texts
         ]
+    assert encoder.encode(pa.array(["", ""])).to_pylist() == [[], []]
 
 
 def test_the_sample_documents_are_packed_tightly(spark, sample_root):
