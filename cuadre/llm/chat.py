@@ -1,4 +1,4 @@
-"""Formatting conversations as prefix trees, so that turns they open with are tokenised only once.
+"""Formatting conversations as prefix trees, so that turns they open with are emitted only once.
 
 A turn is ``<turn>role<text>text</turn>`` and a line break. Inside roles and texts, a backslash is
 put before each backslash and after the ``<`` of each control string, which can be undone exactly.
@@ -7,6 +7,9 @@ Conversations with the same first turn form a tree, whose tokens are laid out de
 belongs to the *branch* of the lowest conversation that passes through it. A branch is one unbroken
 stretch of the layout, followed by the branches that fork from it, the latest fork first. So the
 layout is a running total over branches, and no task ever holds a tree.
+
+The trees are planned on hashes and token counts alone. The texts are then shuffled once, to meet
+their conversation's plan, and tokenised there again, so tokens are never shuffled or stored.
 """
 
 from __future__ import annotations
@@ -14,17 +17,19 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.llm.batches import in_slices
 from cuadre.llm.corpus import or_empty
-from cuadre.llm.tokens import BYTE_TOKENIZER, ENCODE_BYTES, share_encoder
+from cuadre.llm.tokens import BYTE_TOKENIZER, ENCODE_BYTES, Encoder, share_encoder
+from cuadre.operators.frames import broadcast_if_small
 from cuadre.operators.running import running_totals
 from cuadre.operators.skew import hot_key_join
 from cuadre.sources.scratch import materialize, materialize_wide
@@ -37,15 +42,22 @@ TRAINED_ROLE = "assistant"
 class ChatTrees:
     """Formatted conversations. Intervals are ``start`` and ``end`` in the tokens of one tree.
 
-    ``turns`` has a row per turn of a tree: ``tree_id``, ``start``, ``branch_start``, ``input_ids``,
-    ``position_ids`` (as if its conversation stood alone), ``loss_mask``, ``ancestors`` (the
-    intervals it attends to besides itself) and the number of ``conversations`` that share it, to
-    weigh its loss by. ``paths`` has each ``conv_id`` with its ``tree_id`` and ``intervals``.
+    ``turns`` has a row per turn of a tree: ``tree_id``, ``start``, ``branch``, ``branch_start``,
+    ``input_ids``, ``position_ids`` (as if its conversation stood alone), ``loss_mask``,
+    ``ancestors`` (the intervals it attends to besides itself) and the number of ``conversations``
+    that share it, to weigh its loss by. ``shared_turns`` are those of its rows where that number
+    is over 1. ``paths`` has each ``conv_id`` with its ``tree_id`` and ``intervals``.
     """
 
     turns: DataFrame
+    shared_turns: DataFrame
     paths: DataFrame
 
+    @classmethod
+    def from_stored(cls, turns: DataFrame, paths: DataFrame) -> ChatTrees:
+        """The trees whose ``turns`` and ``paths`` were saved as two tables."""
+        return cls(turns, turns.where("conversations > 1"), paths)
+
 
 def escape(text: Column) -> Column:
     """Break up the template's control strings, and tokenizers' own, which begin with ``<|``."""
@@ -64,70 +76,42 @@ def format_chats(rows: DataFrame, tokenizer: str = BYTE_TOKENIZER, forests: int
 
     Every row is a turn, repeated or not. They are ordered by ``turn``, nulls last, then by role and
     text, in which null counts as empty. Rows without a ``conv_id`` are in no conversation. Other
-    columns are ignored, and no rows give no trees.
+    columns are ignored, and no rows give no trees. ``rows`` is read more than once, and must stay
+    as it is until the turns have been saved.
     """
-    steps = materialize_wide(_with_prefixes(rows, forests))
-    nodes = steps.groupBy("prefix", "depth").agg(
-        F.min("conv_id").alias("branch"),
-        F.count("*").alias("conversations"),
-        escape(F.first("role")).alias("role"),
-        escape(F.first("text")).alias("text"),
-    )
-    nodes = materialize_wide(_tokenized(nodes, tokenizer))
-    paths = materialize(_paths(steps.select("conv_id", "prefix"), nodes))
-
-    so_far = F.sum("tokens").over(Window.partitionBy("branch").orderBy("depth"))
-    cut = "transform(intervals, part -> struct(part.start AS start, least(part.end, start) AS end))"
-    inherited = "aggregate(ancestors, 0L, (total, part) -> total + part.end - part.start)"
-    turns = (
-        nodes.join(paths.withColumnRenamed("conv_id", "branch"), "branch")
-        .withColumn("branch_start", F.element_at("intervals", -1)["start"])
-        .withColumn("start", F.col("branch_start") + so_far - F.col("tokens"))
-        .withColumn("ancestors", F.expr(f"filter({cut}, part -> part.start < part.end)"))
-        .withColumn("position", F.expr(inherited))
-        .selectExpr(
-            "tree_id",
-            "start",
-            "branch_start",
-            "input_ids",
-            "sequence(position, position + tokens - 1) AS position_ids",
-            "loss_mask",
-            "ancestors",
-            "conversations",
-        )
+    encoder = share_encoder(rows.sparkSession, tokenizer)
+    rows = rows.select(F.col("conv_id").cast("bigint"), "turn", or_empty("role"), or_empty("text"))
+    rows = rows.where("conv_id IS NOT NULL")
+    plans = materialize_wide(_plans(_routes(_steps(rows, encoder, forests))))
+    placed = _placed(rows, plans)
+    return ChatTrees(
+        turns=_emitted(placed, encoder),
+        shared_turns=_emitted(placed.where("conversations > 1"), encoder),
+        paths=plans.drop("stretches"),
     )
-    return ChatTrees(turns, paths)
 
 
 def read_chats(trees: ChatTrees, tokenizer: str = BYTE_TOKENIZER) -> DataFrame:
     """Decode the tokens on each conversation's path back into its turns.
 
     Gives ``conv_id``, ``start`` to order them by, ``role``, ``text``, the ``loss_text`` under the
-    mask, and the ``formatted_chars`` of the turn in the template.
+    mask, and the ``formatted_chars`` of the turn in the template. Only shared turns are looked up
+    through the paths, as any other is in no conversation but that of its branch.
     """
     encoder = share_encoder(trees.turns.sparkSession, tokenizer)
-    place = ["tree_id", "branch_start", "start"]
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch["input_ids"]
-            ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
-            trained = np.flatnonzero(batch["loss_mask"].values.to_numpy(zero_copy_only=False))
-            trained_bounds = np.searchsorted(trained, bounds)
-            yield (
-                batch.select(place)
-                .append_column("whole", encoder.value.decode(ids, bounds))
-                .append_column("trained", encoder.value.decode(ids[trained], trained_bounds))
-            )
-
-    schema = ", ".join(f"{name} bigint" for name in place) + ", whole string, trained string"
-    decoded = trees.turns.select(*place, "input_ids", "loss_mask").mapInArrow(decode, schema)
+    own = _decoded(trees.turns.where("conversations = 1"), ["branch", "start"], encoder)
+    place = ["tree_id", "branch_start"]
     intervals = F.inline("intervals").alias("branch_start", "end")
-    stretches = trees.paths.select("conv_id", "tree_id", intervals)
+    shared = hot_key_join(
+        trees.paths.select("conv_id", "tree_id", intervals),
+        _decoded(trees.shared_turns, [*place, "start"], encoder),
+        place,
+        ["conv_id"],
+    )
     template = f"(?s)\\A{TURN}(.*?){TEXT}(.*){END}\\z"
     return (
-        hot_key_join(stretches, decoded, ["tree_id", "branch_start"], ["conv_id"])
-        .where("start < end")
+        own.withColumnRenamed("branch", "conv_id")
+        .unionByName(shared.where("start < end").drop(*place, "end"))
         .select(
             "conv_id",
             "start",
@@ -178,65 +162,73 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     return in_order.mapInArrow(digest, schema)
 
 
-def _with_prefixes(rows: DataFrame, forests: int) -> DataFrame:
-    """Each turn's ``depth``, and as ``prefix`` a 128-bit hash of it and all the turns before."""
-    conversation = Window.partitionBy("conv_id")
-    in_order = conversation.orderBy(F.asc_nulls_last("turn"), "role", "text")
-    forest = F.pmod(F.xxhash64("conv_id"), F.lit(forests))
-    halves = (
-        F.bit_xor(F.xxhash64(F.lit(half), forest, "depth", "role", "text"))
-        .over(conversation.orderBy("depth"))
-        .alias(half)
-        for half in ("high", "low")
-    )
-    return (
-        rows.select(F.col("conv_id").cast("bigint"), "turn", or_empty("role"), or_empty("text"))
-        .where("conv_id IS NOT NULL")
-        .withColumn("depth", F.row_number().over(in_order))
-        .select("conv_id", "depth", F.struct(*halves).alias("prefix"), "role", "text")
-    )
+def _depth(*tie_break: str) -> Column:
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), *tie_break)
+    return F.row_number().over(in_order)
 
 
-def _tokenized(nodes: DataFrame, tokenizer: str) -> DataFrame:
-    """Swap ``role`` and ``text`` for tokens. The text is tokenised apart, so the mask is exact."""
-    encoder = share_encoder(nodes.sparkSession, tokenizer)
+def _escaped() -> list[Column]:
+    return [escape(F.col(name)).alias(name) for name in ("role", "text")]
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder.value.ids
-        closing = ids_of(END)
-        for batch in in_slices(batches, ENCODE_BYTES):
-            roles, ids, masks = batch["role"].to_pylist(), [], []
-            openings = {role: ids_of(f"{TURN}{role}{TEXT}") for role in set(roles)}
-            for role, text in zip(roles, encoder.value.encode(batch["text"])):
-                parts = openings[role], text.values.to_numpy(), closing
-                ids.append(np.concatenate(parts, dtype=np.int32))
-                masks.append(np.repeat([False, role == TRAINED_ROLE, False], list(map(len, parts))))
-            yield (
-                batch.drop_columns(["role", "text"])
-                .append_column("tokens", pa.array(map(len, ids), pa.int64()))
-                .append_column("input_ids", pa.array(ids, pa.list_(pa.int32())))
-                .append_column("loss_mask", pa.array(masks, pa.list_(pa.bool_())))
-            )
 
-    kept = nodes.drop("role", "text").schema.toNullable().toDDL()
-    added = "tokens bigint, input_ids array<int>, loss_mask array<boolean>"
-    return nodes.mapInArrow(encode, f"{kept}, {added}")
+def _steps(rows: DataFrame, encoder: Broadcast[Encoder], forests: int) -> DataFrame:
+    """Each turn's ``depth``, its ``tokens``, and as ``prefix`` a 128-bit hash of the turns so far.
 
+    A text goes into this shuffle only if its conversation has turns of equal number to order.
+    """
+    tied = rows.groupBy("conv_id", "turn").count().where("count > 1")
+    tied = materialize(tied.select("conv_id", F.lit(True).alias("tied")).distinct())
+    halves = ("high", "low")
+    hashed = rows.join(broadcast_if_small(tied), "conv_id", "left").select(
+        "conv_id",
+        "turn",
+        F.when(F.col("tied"), F.array("role", "text")).alias("tie_break"),
+        *(F.xxhash64(F.lit(half), "role", "text").alias(half) for half in halves),
+        *_escaped(),
+    )
+    so_far = Window.partitionBy("conv_id").orderBy("depth")
+    forest = F.pmod(F.xxhash64("conv_id"), F.lit(forests))
+    prefix = F.struct(
+        *(F.bit_xor(F.xxhash64(forest, "depth", half)).over(so_far).alias(half) for half in halves)
+    )
+    counted = _counted(hashed, encoder).withColumn("depth", _depth("tie_break"))
+    return materialize_wide(counted.select("conv_id", "depth", "tokens", prefix.alias("prefix")))
 
-def _paths(steps: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Lay the branches out, and give each conversation an interval of every branch it runs along.
 
-    It takes some ``k * k / 2`` rows to make a conversation run along ``k`` branches, so these
-    lists are short even where trees and conversations are huge.
+def _routes(steps: DataFrame) -> DataFrame:
+    """Each conversation's ``hops``, one for every branch that it runs along.
+
+    The hop on its own branch lists the ``stretches`` of turns that the same conversations share.
+    It takes some ``k * k / 2`` rows to give a conversation ``k`` hops or stretches, so these lists
+    are short even where trees and conversations are huge.
     """
-    owners = nodes.select("prefix", "depth", "branch", "tokens")
-    routes = materialize(
-        hot_key_join(steps, owners, ["prefix"], ["conv_id"])
+    nodes = steps.groupBy("prefix").agg(
+        F.min("conv_id").alias("branch"), F.count("*").alias("conversations")
+    )
+    shared = materialize_wide(nodes.where("conversations > 1"))
+    along = Window.partitionBy("conv_id", "branch").orderBy("depth")
+    stretch = F.when(F.expr("branch = conv_id"), F.struct("depth", "offset", "conversations"))
+    hop = F.struct("fork", "branch", "tokens", "stretches")
+    return materialize_wide(
+        hot_key_join(steps, shared, ["prefix"], ["conv_id"], "left")
+        .fillna({"conversations": 1})
+        .groupBy("conv_id", F.coalesce("branch", "conv_id").alias("branch"), "conversations")
+        .agg(F.min("depth").alias("depth"), F.sum("tokens").alias("tokens"))
+        .repartition("conv_id")
+        .withColumn("offset", F.sum("tokens").over(along) - F.col("tokens"))
         .groupBy("conv_id", "branch")
-        .agg(F.min("depth").alias("fork"), F.sum("tokens").alias("tokens"))
+        .agg(
+            F.min("depth").alias("fork"),
+            F.sum("tokens").alias("tokens"),
+            F.sort_array(F.collect_list(stretch)).alias("stretches"),
+        )
         .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("fork", "branch", "tokens"))).alias("hops"))
+        .agg(F.sort_array(F.collect_list(hop)).alias("hops"))
     )
+
+
+def _plans(routes: DataFrame) -> DataFrame:
+    """Lay the branches out: each conversation's ``tree_id``, ``intervals`` and ``stretches``."""
     branches = routes.where("element_at(hops, -1).branch = conv_id").selectExpr(
         "conv_id AS branch",
         "hops[0].branch AS tree_id",
@@ -250,5 +242,119 @@ def _paths(steps: DataFrame, nodes: DataFrame) -> DataFrame:
     return (
         hot_key_join(routes.select("conv_id", F.inline("hops")), starts, ["branch"], ["conv_id"])
         .groupBy("conv_id", "tree_id")
-        .agg(F.sort_array(F.collect_list(interval)).alias("intervals"))
+        .agg(
+            F.sort_array(F.collect_list(interval)).alias("intervals"),
+            F.max("stretches").alias("stretches"),
+        )
+    )
+
+
+def _placed(rows: DataFrame, plans: DataFrame) -> DataFrame:
+    """The turns of each branch, together and in order. The first of a stretch has its ``start``."""
+    stretch = F.expr("try_element_at(filter(stretches, part -> part.depth <= depth), -1)")
+    return (
+        rows.withColumn("depth", _depth("role", "text"))
+        .join(plans, "conv_id")
+        .where("depth >= get(stretches, 0).depth")
+        .sortWithinPartitions("conv_id", "depth")
+        .withColumns({"stretch": stretch, "branch_start": F.element_at("intervals", -1)["start"]})
+        .select(
+            "tree_id",
+            F.expr("if(depth = stretch.depth, branch_start + stretch.offset, NULL) AS start"),
+            F.col("conv_id").alias("branch"),
+            "branch_start",
+            "intervals",
+            "stretch.conversations",
+            *_escaped(),
+        )
+    )
+
+
+def _emitted(placed: DataFrame, encoder: Broadcast[Encoder]) -> DataFrame:
+    """Whole stretches of placed turns as rows of ``ChatTrees.turns``."""
+    cut = "transform(intervals, part -> struct(part.start AS start, least(part.end, start) AS end))"
+    inherited = "aggregate(ancestors, 0L, (total, part) -> total + part.end - part.start)"
+    return (
+        _tokenized(placed, encoder)
+        .withColumn("ancestors", F.expr(f"filter({cut}, part -> part.start < part.end)"))
+        .withColumn("position", F.expr(inherited))
+        .selectExpr(
+            "tree_id",
+            "start",
+            "branch",
+            "branch_start",
+            "input_ids",
+            "sequence(position, position + size(input_ids) - 1) AS position_ids",
+            "loss_mask",
+            "ancestors",
+            "conversations",
+        )
     )
+
+
+def _parts(batch: pa.RecordBatch, encoder: Encoder) -> Iterator[tuple]:
+    """The ids before, of and after each text. They are tokenised apart, so the mask is exact."""
+    roles, closing = batch["role"].to_pylist(), encoder.ids(END)
+    openings = {role: encoder.ids(f"{TURN}{role}{TEXT}") for role in set(roles)}
+    texts = encoder.encode(batch["text"])
+    ids = texts.values.to_numpy()
+    for role, (start, end) in zip(roles, pairwise(texts.offsets.to_pylist())):
+        yield openings[role], ids[start:end], closing
+
+
+def _schema_after_texts(turns: DataFrame, added: str) -> str:
+    return f"{turns.drop('role', 'text').schema.toNullable().toDDL()}, {added}"
+
+
+def _counted(turns: DataFrame, encoder: Broadcast[Encoder]) -> DataFrame:
+    """Swap ``role`` and ``text`` for the number of ``tokens`` that the turn takes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, ENCODE_BYTES):
+            tokens = [sum(map(len, parts)) for parts in _parts(batch, encoder.value)]
+            yield batch.drop_columns(["role", "text"]).append_column("tokens", pa.array(tokens))
+
+    return turns.mapInArrow(count, _schema_after_texts(turns, "tokens bigint"))
+
+
+def _tokenized(placed: DataFrame, encoder: Broadcast[Encoder]) -> DataFrame:
+    """Swap ``role`` and ``text`` for tokens. A turn with no ``start`` follows the one before."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = None
+        for batch in in_slices(batches, ENCODE_BYTES):
+            starts, ids, masks = [], [], []
+            roles, given = batch["role"].to_pylist(), batch["start"].to_pylist()
+            for role, start, parts in zip(roles, given, _parts(batch, encoder.value)):
+                starts.append(end if start is None else start)
+                ids.append(np.concatenate(parts, dtype=np.int32))
+                masks.append(np.repeat([False, role == TRAINED_ROLE, False], list(map(len, parts))))
+                end = starts[-1] + len(ids[-1])
+            yield (
+                batch.drop_columns(["role", "text", "start"])
+                .append_column("start", pa.array(starts, pa.int64()))
+                .append_column("input_ids", pa.array(ids, pa.list_(pa.int32())))
+                .append_column("loss_mask", pa.array(masks, pa.list_(pa.bool_())))
+            )
+
+    added = "start bigint, input_ids array<int>, loss_mask array<boolean>"
+    return placed.mapInArrow(encode, _schema_after_texts(placed.drop("start"), added))
+
+
+def _decoded(turns: DataFrame, kept: list[str], encoder: Broadcast[Encoder]) -> DataFrame:
+    """Some integer columns of the turns, their ``whole`` text, and its ``trained`` part."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["input_ids"]
+            ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
+            trained = np.flatnonzero(batch["loss_mask"].values.to_numpy(zero_copy_only=False))
+            trained_bounds = np.searchsorted(trained, bounds)
+            yield (
+                batch.select(kept)
+                .append_column("whole", encoder.value.decode(ids, bounds))
+                .append_column("trained", encoder.value.decode(ids[trained], trained_bounds))
+            )
+
+    schema = ", ".join(f"{name} bigint" for name in kept) + ", whole string, trained string"
+    return turns.select(*kept, "input_ids", "loss_mask").mapInArrow(decode, schema)

@@ -2,14 +2,15 @@
 
 import os
 import random
+import re
 from collections import defaultdict
 
 from tokenizers import Tokenizer
 
-from cuadre.llm.chat import chat_digests, format_chats, read_chats
+from cuadre.llm.chat import ChatTrees, chat_digests, format_chats, read_chats
 from cuadre.llm.tokens import BYTE_TOKENIZER
 from tests.llm.support import prose
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -92,5 +93,30 @@ def test_odd_rows_and_markup_come_back_exactly(spark):
     ]
 
 
+def test_saved_trees_are_read_back_across_batches_and_ties(spark, configure, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    opening = [(turn, "assistant", prose(turn, turn + 1)) for turn in range(10)]
+    tied = sorted((10, "user", prose(seed, seed)) for seed in range(1, 9))
+    conversations = [opening + tied, opening[:4], opening + tied[:3], opening, opening[:7] + tied]
+    in_order = [(n, *turn) for n, own in enumerate(conversations) for turn in own]
+    trees = format_chats(frame_of(spark, in_order[::-1]))
+    saved = [str(tmp_path / name) for name in ("turns", "paths")]
+    trees.turns.write.parquet(saved[0])
+    trees.paths.write.parquet(saved[1])
+    stored = ChatTrees.from_stored(*map(spark.read.parquet, saved))
+
+    places = [row.start + at for row in stored.turns.collect() for at in range(len(row.input_ids))]
+    assert sorted(places) == list(range(len(places)))
+    assert sorted(stored.shared_turns.collect()) == sorted(trees.shared_turns.collect())
+    read = sorted(read_chats(stored).collect())
+    assert [(row.conv_id, row.text) for row in read] == [(n, text) for n, *_, text in in_order]
+
+
+def test_texts_are_shuffled_once_and_tokens_never(spark, as_if_large):
+    plan = plan_of(format_chats(frame_of(spark, [(1, 0, "user", "hello")])).turns)
+    exchanged = " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan))
+    assert (exchanged.count("text#"), exchanged.count("input_ids#")) == (1, 0)
+
+
 def test_no_conversations(spark):
     assert rows_of(chat_digests(read_chats(format_chats(frame_of(spark, []))))) == []
