@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -27,7 +27,7 @@ REMEMBERED_BYTES = 32 << 20
 ENCODE_BYTES = 8 << 20
 
 _WORDS_PER_CALL = 500
-_SPACING_PROBE = " It's  one,\ttwo\n\n3 4 of the... \r\n"
+_SPACING_PROBE = " It's  one,\ttwo\n\n3 4 of the... \r\nIt ends.\nSo? No!"
 
 # However texts are cut, no word holds a space after a visible character.
 _BETWEEN_WORDS = "! "
@@ -83,10 +83,16 @@ class Encoder:
     @cached_property
     def _split(self) -> Callable[[pa.Array], Words] | None:
         """A way to cut texts into words that changes no id, if there is one."""
-        for split in (split_words, _split_before_spaces):
-            vocabulary, codes, _ = split(pa.array([_SPACING_PROBE]))
+        splits = [split_words, _split_before_spaces]
+        cutter = self.tokenizer.pre_tokenizer
+        if isinstance(cutter, pre_tokenizers.ByteLevel) and cutter.use_regex:
+            splits.insert(1, partial(_split_before_spaces, marks_apart=True))
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_SPACING_PROBE, *added])
+        for split in splits:
+            vocabulary, codes, _ = split(pa.array([probe]))
             by_word = map(self.ids, vocabulary.take(codes).to_pylist())
-            if sum(by_word, []) == self.ids(_SPACING_PROBE):
+            if sum(by_word, []) == self.ids(probe):
                 return split
         return None
 
@@ -156,13 +162,27 @@ def share_encoder(spark: SparkSession, path: str) -> Broadcast[Encoder]:
     return share(spark, Encoder(definition))
 
 
-def _split_before_spaces(texts: pa.Array) -> Words:
-    """Words that keep their spacing: a new one begins at each space after visible ASCII."""
+def _split_before_spaces(texts: pa.Array, marks_apart: bool = False) -> Words:
+    """Words that keep their spacing: a new one begins at each space after visible ASCII.
+
+    With ``marks_apart``, punctuation after a small letter and a lone line break are cut off too,
+    which leaves far fewer different words.
+    """
     _, offsets, data = texts.buffers()
     edges = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
     content = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]]
-    is_cut = (content[1:] == ord(" ")) & (content[:-1] > ord(" ")) & (content[:-1] <= ord("~"))
-    cuts = np.union1d(edges, np.flatnonzero(is_cut) + edges[0] + 1).astype(np.int32)
+    is_visible = (content > ord(" ")) & (content <= ord("~"))
+    begins = np.zeros(len(content) + 1, bool)
+    begins[1:-1] = is_visible[:-1] & (content[1:] == ord(" "))
+    if marks_apart:
+        is_small = (content >= ord("a")) & (content <= ord("z"))
+        for mark in b",.:;?!":
+            begins[1:-1] |= is_small[:-1] & (content[1:] == mark)
+        is_lone_break = is_visible[:-2] & (content[1:-1] == ord("\n")) & is_visible[2:]
+        begins[1:-2] |= is_lone_break
+        begins[2:-1] |= is_lone_break
+    begins[edges - edges[0]] = True
+    cuts = (np.flatnonzero(begins) + edges[0]).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, edges))
 
