@@ -8,14 +8,15 @@ belongs to the *branch* of the lowest conversation that passes through it. A bra
 stretch of the layout, followed by the branches that fork from it, the latest fork first. So the
 layout is a running total over branches, and no task ever holds a tree.
 
-The trees are planned on hashes and token counts alone. The texts are then shuffled once, to meet
-their conversation's plan, and tokenised there again, so tokens are never shuffled or stored.
+The trees are planned on hashes and token counts alone. Each text is then shuffled once, to meet its
+place, and tokenised there again. So tokens are never shuffled or stored, and even one huge
+conversation is formatted by many tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
@@ -23,7 +24,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm.batches import in_slices
@@ -37,6 +38,10 @@ from cuadre.sources.scratch import materialize, materialize_wide
 TURN, TEXT, END = "<turn>", "<text>", "</turn>\n"
 TRAINED_ROLE = "assistant"
 
+# Two 64-bit hashes of a turn's role and text, and one of its conversation and number.
+_CONTENT = ["high", "low"]
+_ROW = ["slot", *_CONTENT]
+
 
 @dataclass(frozen=True)
 class ChatTrees:
@@ -80,15 +85,26 @@ def format_chats(rows: DataFrame, tokenizer: str = BYTE_TOKENIZER, forests: int
     as it is until the turns have been saved.
     """
     encoder = share_encoder(rows.sparkSession, tokenizer)
-    rows = rows.select(F.col("conv_id").cast("bigint"), "turn", or_empty("role"), or_empty("text"))
-    rows = rows.where("conv_id IS NOT NULL")
-    plans = materialize_wide(_plans(_routes(_steps(rows, encoder, forests))))
-    placed = _placed(rows, plans)
-    return ChatTrees(
-        turns=_emitted(placed, encoder),
-        shared_turns=_emitted(placed.where("conversations > 1"), encoder),
-        paths=plans.drop("stretches"),
+    rows = (
+        rows.select(F.col("conv_id").cast("bigint"), "turn", or_empty("role"), or_empty("text"))
+        .where("conv_id IS NOT NULL")
+        .withColumn("slot", F.xxhash64("conv_id", "turn"))
+        .withColumns({half: F.xxhash64(F.lit(half), "role", "text") for half in _CONTENT})
     )
+    ties = rows.groupBy("slot").count().where("count > 1").select("slot")
+    ties = broadcast_if_small(materialize(ties))
+    alone, tied = rows.join(ties, "slot", "left_anti"), rows.join(ties, "slot", "left_semi")
+
+    ordered = alone.unionByName(tied.withColumn("tie_break", F.array("role", "text")), True)
+    steps = materialize_wide(_steps(materialize_wide(_counted(ordered, encoder)), forests))
+    nodes = materialize_wide(_nodes(steps))
+    paths = materialize_wide(_paths(steps, nodes))
+
+    texts = alone.select(*_ROW, "role", "text").union(tied.select(*_ROW, "role", "text").distinct())
+    placed = materialize_wide(_placed(nodes, paths))
+    filled = hot_key_join(placed, texts, _ROW, ["start"]).drop(*_ROW)
+    shared = filled.where("conversations > 1")
+    return ChatTrees(_tokenized(filled, encoder), _tokenized(shared, encoder), paths)
 
 
 def read_chats(trees: ChatTrees, tokenizer: str = BYTE_TOKENIZER) -> DataFrame:
@@ -162,73 +178,51 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     return in_order.mapInArrow(digest, schema)
 
 
-def _depth(*tie_break: str) -> Column:
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), *tie_break)
-    return F.row_number().over(in_order)
-
-
-def _escaped() -> list[Column]:
-    return [escape(F.col(name)).alias(name) for name in ("role", "text")]
+def _steps(counted: DataFrame, forests: int) -> DataFrame:
+    """Each turn's ``position`` in its conversation, and as ``prefix`` a hash of the turns so far.
 
-
-def _steps(rows: DataFrame, encoder: Broadcast[Encoder], forests: int) -> DataFrame:
-    """Each turn's ``depth``, its ``tokens``, and as ``prefix`` a 128-bit hash of the turns so far.
-
-    A text goes into this shuffle only if its conversation has turns of equal number to order.
+    That hash is made of four running sums, of 32 bits a turn, so it too can be found in slices.
     """
-    tied = rows.groupBy("conv_id", "turn").count().where("count > 1")
-    tied = materialize(tied.select("conv_id", F.lit(True).alias("tied")).distinct())
-    halves = ("high", "low")
-    hashed = rows.join(broadcast_if_small(tied), "conv_id", "left").select(
+    in_order = [F.isnull("turn"), "turn", "tie_break", "number"]
+    numbered = running_totals(counted.withColumn("one", F.lit(1)), ["conv_id"], in_order, ["one"])
+    forest = F.pmod(F.xxhash64("conv_id"), F.lit(forests))
+    terms = {
+        name: F.shiftright(F.xxhash64(F.lit(name), forest, "running_one", *_CONTENT), 32)
+        for name in "abcd"
+    }
+    hashed = numbered.select("conv_id", *_ROW, "tokens", "running_one").withColumns(terms)
+    return running_totals(hashed, ["conv_id"], ["running_one"], ["tokens", *terms]).select(
         "conv_id",
-        "turn",
-        F.when(F.col("tied"), F.array("role", "text")).alias("tie_break"),
-        *(F.xxhash64(F.lit(half), "role", "text").alias(half) for half in halves),
-        *_escaped(),
+        *_ROW,
+        "tokens",
+        F.expr("running_tokens - tokens AS position"),
+        F.struct(*(f"running_{name}" for name in terms)).alias("prefix"),
     )
-    so_far = Window.partitionBy("conv_id").orderBy("depth")
-    forest = F.pmod(F.xxhash64("conv_id"), F.lit(forests))
-    prefix = F.struct(
-        *(F.bit_xor(F.xxhash64(forest, "depth", half)).over(so_far).alias(half) for half in halves)
+
+
+def _nodes(steps: DataFrame) -> DataFrame:
+    """The turns of the trees, each with the hashes of some row that has its text."""
+    return steps.groupBy("prefix", "position", "tokens", *_CONTENT).agg(
+        F.min("slot").alias("slot"),
+        F.min("conv_id").alias("branch"),
+        F.count("*").alias("conversations"),
     )
-    counted = _counted(hashed, encoder).withColumn("depth", _depth("tie_break"))
-    return materialize_wide(counted.select("conv_id", "depth", "tokens", prefix.alias("prefix")))
 
 
-def _routes(steps: DataFrame) -> DataFrame:
-    """Each conversation's ``hops``, one for every branch that it runs along.
+def _paths(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Lay the branches out, and give each conversation an interval of every branch it runs along.
 
-    The hop on its own branch lists the ``stretches`` of turns that the same conversations share.
-    It takes some ``k * k / 2`` rows to give a conversation ``k`` hops or stretches, so these lists
-    are short even where trees and conversations are huge.
+    It takes some ``k * k / 2`` rows to make a conversation run along ``k`` branches, so these
+    lists are short even where trees and conversations are huge.
     """
-    nodes = steps.groupBy("prefix").agg(
-        F.min("conv_id").alias("branch"), F.count("*").alias("conversations")
-    )
-    shared = materialize_wide(nodes.where("conversations > 1"))
-    along = Window.partitionBy("conv_id", "branch").orderBy("depth")
-    stretch = F.when(F.expr("branch = conv_id"), F.struct("depth", "offset", "conversations"))
-    hop = F.struct("fork", "branch", "tokens", "stretches")
-    return materialize_wide(
-        hot_key_join(steps, shared, ["prefix"], ["conv_id"], "left")
-        .fillna({"conversations": 1})
-        .groupBy("conv_id", F.coalesce("branch", "conv_id").alias("branch"), "conversations")
-        .agg(F.min("depth").alias("depth"), F.sum("tokens").alias("tokens"))
-        .repartition("conv_id")
-        .withColumn("offset", F.sum("tokens").over(along) - F.col("tokens"))
-        .groupBy("conv_id", "branch")
-        .agg(
-            F.min("depth").alias("fork"),
-            F.sum("tokens").alias("tokens"),
-            F.sort_array(F.collect_list(stretch)).alias("stretches"),
-        )
+    owners = nodes.where("conversations > 1").select("prefix", "branch")
+    routes = materialize(
+        hot_key_join(steps, owners, ["prefix"], ["conv_id"], "left")
+        .groupBy("conv_id", F.coalesce("branch", "conv_id").alias("branch"))
+        .agg(F.min("position").alias("fork"), F.sum("tokens").alias("tokens"))
         .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(hop)).alias("hops"))
+        .agg(F.sort_array(F.collect_list(F.struct("fork", "branch", "tokens"))).alias("hops"))
     )
-
-
-def _plans(routes: DataFrame) -> DataFrame:
-    """Lay the branches out: each conversation's ``tree_id``, ``intervals`` and ``stretches``."""
     branches = routes.where("element_at(hops, -1).branch = conv_id").selectExpr(
         "conv_id AS branch",
         "hops[0].branch AS tree_id",
@@ -242,53 +236,20 @@ def _plans(routes: DataFrame) -> DataFrame:
     return (
         hot_key_join(routes.select("conv_id", F.inline("hops")), starts, ["branch"], ["conv_id"])
         .groupBy("conv_id", "tree_id")
-        .agg(
-            F.sort_array(F.collect_list(interval)).alias("intervals"),
-            F.max("stretches").alias("stretches"),
-        )
-    )
-
-
-def _placed(rows: DataFrame, plans: DataFrame) -> DataFrame:
-    """The turns of each branch, together and in order. The first of a stretch has its ``start``."""
-    stretch = F.expr("try_element_at(filter(stretches, part -> part.depth <= depth), -1)")
-    return (
-        rows.withColumn("depth", _depth("role", "text"))
-        .join(plans, "conv_id")
-        .where("depth >= get(stretches, 0).depth")
-        .sortWithinPartitions("conv_id", "depth")
-        .withColumns({"stretch": stretch, "branch_start": F.element_at("intervals", -1)["start"]})
-        .select(
-            "tree_id",
-            F.expr("if(depth = stretch.depth, branch_start + stretch.offset, NULL) AS start"),
-            F.col("conv_id").alias("branch"),
-            "branch_start",
-            "intervals",
-            "stretch.conversations",
-            *_escaped(),
-        )
+        .agg(F.sort_array(F.collect_list(interval)).alias("intervals"))
     )
 
 
-def _emitted(placed: DataFrame, encoder: Broadcast[Encoder]) -> DataFrame:
-    """Whole stretches of placed turns as rows of ``ChatTrees.turns``."""
+def _placed(nodes: DataFrame, paths: DataFrame) -> DataFrame:
+    """Add each turn's ``tree_id``, ``branch_start``, ``start`` and ``ancestors``."""
+    path_tokens = "aggregate(intervals, 0L, (total, part) -> total + part.end - part.start)"
     cut = "transform(intervals, part -> struct(part.start AS start, least(part.end, start) AS end))"
-    inherited = "aggregate(ancestors, 0L, (total, part) -> total + part.end - part.start)"
     return (
-        _tokenized(placed, encoder)
+        hot_key_join(nodes, paths.withColumnRenamed("conv_id", "branch"), ["branch"], ["position"])
+        .withColumn("branch_start", F.element_at("intervals", -1)["start"])
+        .withColumn("start", F.expr(f"element_at(intervals, -1).end - {path_tokens} + position"))
         .withColumn("ancestors", F.expr(f"filter({cut}, part -> part.start < part.end)"))
-        .withColumn("position", F.expr(inherited))
-        .selectExpr(
-            "tree_id",
-            "start",
-            "branch",
-            "branch_start",
-            "input_ids",
-            "sequence(position, position + size(input_ids) - 1) AS position_ids",
-            "loss_mask",
-            "ancestors",
-            "conversations",
-        )
+        .drop("prefix", "intervals", "tokens")
     )
 
 
@@ -302,43 +263,52 @@ def _parts(batch: pa.RecordBatch, encoder: Encoder) -> Iterator[tuple]:
         yield openings[role], ids[start:end], closing
 
 
-def _schema_after_texts(turns: DataFrame, added: str) -> str:
-    return f"{turns.drop('role', 'text').schema.toNullable().toDDL()}, {added}"
+def _swap_texts(turns: DataFrame, work: Callable, added: str) -> DataFrame:
+    """Replace ``role`` and ``text`` by the columns that ``work`` makes of them once escaped."""
+    kept = turns.drop("role", "text").schema.toNullable()
+
+    def swap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, ENCODE_BYTES):
+            yield pa.record_batch({name: batch[name] for name in kept.names} | work(batch))
+
+    escaped = turns.withColumns({name: escape(F.col(name)) for name in ("role", "text")})
+    return escaped.mapInArrow(swap, f"{kept.toDDL()}, {added}")
 
 
 def _counted(turns: DataFrame, encoder: Broadcast[Encoder]) -> DataFrame:
-    """Swap ``role`` and ``text`` for the number of ``tokens`` that the turn takes."""
+    """The ``tokens`` that each turn takes, and a ``number`` that tells repeated rows apart."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, ENCODE_BYTES):
-            tokens = [sum(map(len, parts)) for parts in _parts(batch, encoder.value)]
-            yield batch.drop_columns(["role", "text"]).append_column("tokens", pa.array(tokens))
+    def count(batch: pa.RecordBatch) -> dict:
+        return {"tokens": [sum(map(len, parts)) for parts in _parts(batch, encoder.value)]}
 
-    return turns.mapInArrow(count, _schema_after_texts(turns, "tokens bigint"))
+    counted = _swap_texts(turns, count, "tokens bigint")
+    return counted.withColumn("number", F.monotonically_increasing_id())
 
 
 def _tokenized(placed: DataFrame, encoder: Broadcast[Encoder]) -> DataFrame:
-    """Swap ``role`` and ``text`` for tokens. A turn with no ``start`` follows the one before."""
+    """Placed turns with their texts, as rows of ``ChatTrees.turns``."""
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = None
-        for batch in in_slices(batches, ENCODE_BYTES):
-            starts, ids, masks = [], [], []
-            roles, given = batch["role"].to_pylist(), batch["start"].to_pylist()
-            for role, start, parts in zip(roles, given, _parts(batch, encoder.value)):
-                starts.append(end if start is None else start)
-                ids.append(np.concatenate(parts, dtype=np.int32))
-                masks.append(np.repeat([False, role == TRAINED_ROLE, False], list(map(len, parts))))
-                end = starts[-1] + len(ids[-1])
-            yield (
-                batch.drop_columns(["role", "text", "start"])
-                .append_column("start", pa.array(starts, pa.int64()))
-                .append_column("input_ids", pa.array(ids, pa.list_(pa.int32())))
-                .append_column("loss_mask", pa.array(masks, pa.list_(pa.bool_())))
-            )
+    def encode(batch: pa.RecordBatch) -> dict:
+        ids, masks = [], []
+        for role, parts in zip(batch["role"].to_pylist(), _parts(batch, encoder.value)):
+            ids.append(np.concatenate(parts, dtype=np.int32))
+            masks.append(np.repeat([False, role == TRAINED_ROLE, False], list(map(len, parts))))
+        return {
+            "input_ids": pa.array(ids, pa.list_(pa.int32())),
+            "loss_mask": pa.array(masks, pa.list_(pa.bool_())),
+        }
 
-    added = "start bigint, input_ids array<int>, loss_mask array<boolean>"
-    return placed.mapInArrow(encode, _schema_after_texts(placed.drop("start"), added))
+    return _swap_texts(placed, encode, "input_ids array<int>, loss_mask array<boolean>").selectExpr(
+        "tree_id",
+        "start",
+        "branch",
+        "branch_start",
+        "input_ids",
+        "sequence(position, position + size(input_ids) - 1) AS position_ids",
+        "loss_mask",
+        "ancestors",
+        "conversations",
+    )
 
 
 def _decoded(turns: DataFrame, kept: list[str], encoder: Broadcast[Encoder]) -> DataFrame:

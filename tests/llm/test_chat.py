@@ -3,7 +3,7 @@
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from tokenizers import Tokenizer
 
@@ -112,9 +112,25 @@ def test_saved_trees_are_read_back_across_batches_and_ties(spark, configure, tmp
     assert [(row.conv_id, row.text) for row in read] == [(n, text) for n, *_, text in in_order]
 
 
-def test_texts_are_shuffled_once_and_tokens_never(spark, as_if_large):
-    plan = plan_of(format_chats(frame_of(spark, [(1, 0, "user", "hello")])).turns)
-    exchanged = " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan))
+def test_a_huge_conversation_is_spread_over_tasks(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(1, turn, "user", prose(turn, 3)) for turn in range(2_000)]
+    rows += [(1, None, "assistant", "once more")] * 4_000
+    turns = format_chats(frame_of(spark, rows)).turns
+    laid_out = sorted(turns.selectExpr("start", "position_ids", "spark_partition_id()").collect())
+    positions = [position for _, own, _ in laid_out for position in own]
+    assert (len(laid_out), positions) == (len(rows), list(range(len(positions))))
+    assert max(Counter(task for *_, task in laid_out).values()) < len(rows) / 3
+
+
+def test_texts_are_shuffled_once_and_tokens_never(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    turns = format_chats(frame_of(spark, [(1, 0, "user", "hello")])).turns
+    turns.collect()
+    plan = plan_of(turns)
+    run = re.findall(r" Exchange \((\d+)\)", plan.partition("== Initial Plan ==")[0])
+    inputs = dict(re.findall(r"\((\d+)\) Exchange\nInput \[\d+\]: (.*)", plan))
+    exchanged = " ".join(inputs[number] for number in run)
     assert (exchanged.count("text#"), exchanged.count("input_ids#")) == (1, 0)
 
 
