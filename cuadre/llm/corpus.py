@@ -17,10 +17,12 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+_MIN_TASK_BYTES = 1 << 20
+
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A corpus table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """A corpus table under its declared schema, never left to one task if it is worth several."""
+    return _spread_lone_row_group(spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)))
 
 
 def or_empty(name: str) -> Column:
@@ -52,3 +54,19 @@ def once_each(docs: DataFrame) -> DataFrame:
     order = [F.desc(F.length("row.text")), "row.text"]
     chosen = top_rows(rows, ["row.doc_id"], order, 1, "rank").select("row.*")
     return docs.join(repeated, "doc_id", "left_anti").select(docs["*"]).unionByName(chosen)
+
+
+def _spread_lone_row_group(table: DataFrame) -> DataFrame:
+    """Deal out a table that is one file of several splits, all of whose rows lie in one of them.
+
+    Spark cannot cut a Parquet row group. The probe reads no column, and other tables are returned
+    as they are, so at most one row group is ever shuffled.
+    """
+    if len(table.inputFiles()) != 1:
+        return table
+    split = [f"_metadata.file_{field}" for field in ("block_start", "block_length", "size")]
+    filled = table.select(*split).distinct().take(2)
+    if len(filled) != 1 or filled[0].file_block_length == filled[0].file_size:
+        return table
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.repartition(min(tasks, filled[0].file_size // _MIN_TASK_BYTES + 1))
