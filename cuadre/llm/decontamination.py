@@ -45,6 +45,10 @@ UNITS = [
 # Items of fewer tokens occur in ordinary prose by chance.
 MIN_ITEM_TOKENS = 4
 
+# A window found more often than this in the benchmark is a stock phrase, such as an instruction.
+# That changes how it is joined, never the result.
+STOCK_USES = 8
+
 _SIEVE_WORDS = 1 << 20
 
 
@@ -74,9 +78,9 @@ def benchmark_matches(
 ) -> DataFrame:
     """One row per document and item (``item_id``, ``text``) that it holds.
 
-    It holds an item if consistent alignments cover ``min_tokens`` of the item's tokens, or all of a
-    shorter one. ``matched_tokens`` and ``item_tokens`` say how much, and ``changed_slots`` in how
-    many places a slot has another value. Items that are null or under ``MIN_ITEM_TOKENS`` match
+    It holds an item if consistent alignments cover ``min_tokens`` tokens of both, or as many as a
+    shorter item has. ``matched_tokens`` and ``item_tokens`` say how much, and ``changed_slots`` in
+    how many places a slot has another value. Items that are null or under ``MIN_ITEM_TOKENS`` match
     nothing. Repeated rows count once on both sides.
     """
     items = canonicalize(benchmark, "item_id").where(F.size("words") >= MIN_ITEM_TOKENS)
@@ -84,29 +88,36 @@ def benchmark_matches(
     items = materialize(items)
     widths = [row.width for row in items.select("width").distinct().collect()]
 
+    # Inside a struct, a null id joins like any other.
+    doc = F.struct("doc_id").alias("doc")
+    item = F.struct("item_id", F.size("words").alias("item_tokens")).alias("item")
+    enough = F.least("item.item_tokens", F.lit(min_tokens))
+
     # A window that is mostly slots would match any list of names or table of numbers.
     slot_count = F.size(F.filter("pattern", _is_slot))
     item_windows = materialize(
-        _windows(items, ["item_id", F.size("words").alias("item_tokens")])
+        _windows(items, [item])
         .where(2 * slot_count <= F.size("pattern"))
         .withColumnsRenamed({name: f"item_{name}" for name in ("position", "pattern", "values")})
     )
 
     templates = canonicalize(texts_of(docs), "doc_id")
     templates = templates.withColumn("width", F.explode(F.lit(widths or [window])))
-    candidates = materialize(_sieve(_windows(templates, ["doc_id"]), item_windows))
-    hits = hot_key_join(candidates, item_windows, ["key"], ["doc_id", "position"])
+    candidates = materialize(_sieve(_windows(templates, [doc]), item_windows))
+    aligned = _alignments(_hits(candidates, item_windows, enough).where("pattern = item_pattern"))
 
-    aligned = _alignments(hits.where("pattern = item_pattern"))
+    in_item = F.col("tokens.position")
+    in_doc = F.transform(in_item, lambda position: position + F.col("shift"))
     changed = F.filter("tokens", lambda token: token.expected != token.found)
     return (
         aligned.where(_is_consistent(F.col("tokens")))
-        .groupBy("doc_id", "item_id", "item_tokens")
+        .groupBy("doc", "item")
         .agg(
-            F.size(_union_of("tokens.position")).alias("matched_tokens"),
+            F.least(F.size(_union_of(in_item)), F.size(_union_of(in_doc))).alias("matched_tokens"),
             F.max(F.size(changed)).alias("changed_slots"),
         )
-        .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_tokens)))
+        .where(F.col("matched_tokens") >= enough)
+        .select("doc.*", "item.*", "matched_tokens", "changed_slots")
     )
 
 
@@ -180,6 +191,45 @@ def _sieve(windows: DataFrame, wanted: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(sieve), passes).drop("word", "bits", "typed")
 
 
+def _hits(windows: DataFrame, item_windows: DataFrame, enough: Column) -> DataFrame:
+    """Windows joined on ``key``, for every document and item that may share ``enough`` tokens.
+
+    Joining a stock phrase outright would pair each document that uses it with each item that does.
+    So it is looked up only for pairs that share another window, or enough in stock phrases alone.
+    """
+    stock_keys = item_windows.groupBy("key").count().where(F.col("count") > STOCK_USES)
+    stock_keys = materialize(stock_keys.select("key"))
+    if stock_keys.isEmpty():
+        return hot_key_join(windows, item_windows, ["key"], ["doc", "position"])
+    stock, rare = (
+        materialize(hot_key_join(item_windows, stock_keys, ["key"], ["item", "item_position"], how))
+        for how in ("left_semi", "left_anti")
+    )
+    rare_hits = hot_key_join(windows, rare, ["key"], ["doc", "position"])
+    uses = materialize(hot_key_join(windows, stock_keys, ["key"], ["doc", "position"], "left_semi"))
+    pairs = rare_hits.select("doc", "item").union(_pairs_by_stock(uses, stock, enough))
+    wanted = hot_key_join(materialize(pairs.distinct()), stock, ["item"], ["doc"])
+    return rare_hits.unionByName(wanted.join(uses, ["doc", "key"]))
+
+
+def _pairs_by_stock(uses: DataFrame, stock: DataFrame, enough: Column) -> DataFrame:
+    """Each ``doc`` with each ``item`` of which its stock phrases cover ``enough`` tokens.
+
+    Documents with the same set of phrases meet the items once for all of them.
+    """
+    sets = uses.groupBy("doc").agg(F.sort_array(F.collect_set("key")).alias("keys"))
+    sets = materialize(sets.withColumn("phrases", F.xxhash64("keys")))
+    members = sets.select("phrases", F.explode("keys").alias("key")).distinct()
+    covered = F.expr("sequence(item_position, item_position + size(item_pattern) - 1)")
+    reached = (
+        hot_key_join(stock.withColumn("covered", covered), members, ["key"], ["item"])
+        .groupBy("phrases", "item")
+        .agg(F.size(_union_of("covered")).alias("tokens"))
+        .where(F.col("tokens") >= enough)
+    )
+    return hot_key_join(sets, reached, ["phrases"], ["doc"]).select("doc", "item")
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Unite the windows that put an item at the same place in a document, token by token."""
     tokens = F.transform(
@@ -192,7 +242,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
         ),
     )
     shift = F.col("position") - F.col("item_position")
-    placed = hits.groupBy("doc_id", "item_id", "item_tokens", "typed", shift)
+    placed = hits.groupBy("doc", "item", "typed", shift.alias("shift"))
     return placed.agg(_union_of(tokens).alias("tokens"))
 
 

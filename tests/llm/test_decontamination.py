@@ -1,10 +1,11 @@
 """Benchmark decontamination. The questions and the people in them are made up."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
-from cuadre.llm import queries
+from cuadre.llm import decontamination, queries
 from cuadre.llm.decontamination import canonicalize, flag_contamination
 from tests.llm.support import documents, prose, sample_rows
 from tests.support import rows_of
@@ -15,6 +16,8 @@ QUESTION = (
 )
 ORIGINAL = QUESTION.format("Alice", 3, "miles", "Bob", 12, "Alice", "1.50", "Bob", "Alice")
 SHORT = "Name the longest river there."
+OPENING = "which of the following is the best answer"
+CLOSING = "explain your reasoning and show all of your work"
 
 
 @pytest.fixture
@@ -77,6 +80,34 @@ def test_odd_rows_and_a_hot_item(flag, as_if_large):
     )
 
 
+def test_a_phrase_that_an_item_repeats_counts_once(flag):
+    item = f"{OPENING} {prose(1, 10)} {OPENING} {prose(2, 10)}"
+    flagged = flag([f"{prose(3)} {OPENING} {prose(4)}", item], [(1, item)])
+    assert rows_of(flagged, "doc_id", "matched_tokens") == [(0, 0), (1, 36)]
+
+
+def test_stock_phrases_pair_up_only_what_can_match(flag, monkeypatch):
+    bodies = {n: f"{'q' * (n + 1)} {prose(n, 10)} {'q' * (n + 1)}" for n in range(30)}
+    bodies[None] = bodies.pop(0)
+    items = [(n, f"{OPENING} {body} {CLOSING}") for n, body in bodies.items()]
+    five_more = {n: " ".join(body.split()[:5]) for n, body in bodies.items()}
+    cases = {
+        1: (f"{OPENING} {five_more[7]}", [7], 13),
+        2: (f"{OPENING} {five_more[7].rpartition(' ')[0]}", [], 0),
+        3: (f"{CLOSING} and {OPENING}", list(range(1, 30)), 17),
+        None: (f"{OPENING} {five_more[None]}", [], 13),
+        **{n: (f"{prose(n)} {(OPENING, CLOSING)[n % 2]} " * 2, [], 0) for n in range(100, 400)},
+    }
+    align = Mock(wraps=decontamination._alignments)
+    monkeypatch.setattr(decontamination, "_alignments", align)
+
+    flagged = flag([(doc_id, case[0]) for doc_id, case in cases.items()], items).collect()
+    found = {row.doc_id: (row.item_ids, row.matched_tokens) for row in flagged}
+    assert found == {doc_id: case[1:] for doc_id, case in cases.items()}
+    (hits,) = align.call_args.args
+    assert {row.doc_id for row in hits.select("doc.*").collect()} == {1, 2, 3, None}
+
+
 def test_empty_tables(flag):
     assert rows_of(flag([SHORT], [])) == [(0, False, [], 0, 0)]
     assert rows_of(flag([], [(1, SHORT)])) == []
