@@ -105,19 +105,53 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
-_GNU_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+_GNU_GRANT = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
 {name} Public License as published by the Free Software Foundation, either version {version} of the
 License, or (at your option) any later version.
+"""
 
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+_GNU_WARRANTY = """
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
 even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
 {name} Public License for more details.
 
-You should have received a copy of the GNU {name} Public License along with this program. If not,
+You should have received a copy of the GNU {name} Public License along with this {work}. If not,
 see <https://www.gnu.org/licenses/>.
 """
 
+# SPDX identifier, name, version and date of each GNU public licence.
+_GNU_LICENSES = [
+    ("GPL-1.0", "General", "1", "February 1989"),
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+]
+
+# The titles that the full texts of other long licences open with.
+_TITLES = [
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+]
+
+
+def _gnu_texts(name: str, version: str, date: str) -> list[str]:
+    """A GNU licence's title, and its header for programs and libraries, whole and cut short."""
+    headers = [
+        header.format(work=work, name=name, version=version)
+        for work in ("program", "library")
+        for header in (_GNU_GRANT + _GNU_WARRANTY, _GNU_GRANT)
+    ]
+    return [*headers, f"GNU {name} Public License Version {version}, {date}"]
+
+
 TEMPLATES: list[tuple[str, str]] = [
     ("MIT", MIT),
     ("ISC", ISC),
@@ -125,11 +159,8 @@ TEMPLATES: list[tuple[str, str]] = [
     ("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
     ("Apache-2.0", APACHE_HEADER),
     ("MPL-2.0", MPL_HEADER),
-    ("GPL-2.0", _GNU_HEADER.format(name="General", version="2")),
-    ("GPL-3.0", _GNU_HEADER.format(name="General", version="3")),
-    ("LGPL-2.1", _GNU_HEADER.format(name="Lesser General", version="2.1")),
-    ("LGPL-3.0", _GNU_HEADER.format(name="Lesser General", version="3")),
-    ("AGPL-3.0", _GNU_HEADER.format(name="Affero General", version="3")),
+    *((spdx, text) for spdx, *edition in _GNU_LICENSES for text in _gnu_texts(*edition)),
+    *_TITLES,
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),

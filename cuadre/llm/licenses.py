@@ -1,7 +1,7 @@
 """Recognising licences by the Dice coefficient of word bigrams, with built-in functions only.
 
 A licence may be a whole file, a header or one sentence in long prose, so a document is compared as
-passages: its sentences, lines and paragraphs, its legal-sounding paragraphs together, and all of
+passages: its sentences, lines and paragraphs, each run of legal-sounding paragraphs, and all of
 it. Sets of sizes ``a <= b`` reach a coefficient ``t`` only if ``a >= b * t / (2 - t)``, and must
 share that many bigrams. Both bounds prune candidates, and neither can lose a match.
 """
@@ -50,6 +50,7 @@ def license_matches(
 ) -> DataFrame:
     """``doc_id``, ``license`` and best ``dice`` of every licence that a passage is nearest to.
 
+    ``shared`` follows, the most bigrams that such a passage has in common with its template.
     ``templates`` is a catalogue of (licence, text), fixed in size and broadcast. Equally near
     templates tie in favour of the licence that sorts first.
     """
@@ -66,30 +67,32 @@ def license_matches(
         _passages(docs, [row.template for row in catalogue.collect()], share)
         .join(F.broadcast(by_size), "size")
         .join(F.broadcast(catalogue), "number")
-        .withColumn("dice", dice)
+        .withColumns({"dice": dice, "shared": shared})
         .where(F.col("dice") >= min_dice)
         .groupBy("doc_id", F.xxhash64("bigrams"))
-        .agg(F.min(F.struct(-F.col("dice"), "license", "dice")).alias("best"))
+        .agg(F.min(F.struct(-F.col("dice"), "license", "dice", "shared")).alias("best"))
         .groupBy("doc_id", "best.license")
-        .agg(F.max("best.dice").alias("dice"))
+        .agg(F.max("best.dice").alias("dice"), F.max("best.shared").alias("shared"))
     )
 
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.9
 ) -> DataFrame:
-    """``doc_id``, the best ``license`` with its ``dice``, and all ``licenses``, for every row.
+    """``doc_id``, the main ``license`` with its ``dice``, and all ``licenses``, for every row.
 
-    Without a match, as for null and empty texts, the first two are null and the list is empty.
-    Ties go to the licence that sorts first. Rows that share an id, or all lack one, share their
-    result. Other columns are ignored.
+    The main licence is that with the most wording found, so a full text outweighs a short notice.
+    Ties go to the nearer one, then to that which sorts first. Without a match, as for null and
+    empty texts, it is null and the list is empty. Rows that share an id, or all lack one, share
+    their result. Other columns are ignored.
     """
+    rank = F.struct(-F.col("shared"), -F.col("dice"), "license")
     found = (
         license_matches(docs, templates, min_dice)
         .groupBy(F.col("doc_id").alias("found_id"))
         .agg(
-            F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license"),
-            F.max("dice").alias("dice"),
+            F.min_by("license", rank).alias("license"),
+            F.min_by("dice", rank).alias("dice"),
             F.sort_array(F.collect_set("license")).alias("licenses"),
         )
     )
@@ -137,15 +140,20 @@ def _passages(docs: DataFrame, templates: list[list[str]], share: float) -> Data
         .withColumn("text", normalized(or_empty("text")))
         .withColumn("paragraphs", _paragraphs(F.col("text")))
     )
-    legal = F.expr(f"filter(paragraphs, own -> 2 * size({known_in('own')}) > size(own))")
+    is_legal = f"2 * size({known_in('own')}) > size(own)"
+    legal = F.expr(f"array_compact(transform(paragraphs, (own, at) -> if({is_legal}, at, NULL)))")
     passages = F.concat(
         bigram_sets(F.array_union(F.split("text", SENTENCE_BREAK), F.split("text", r"\n"))),
         "paragraphs",
-        F.array(_united(legal), _united("paragraphs")),
+        _runs(F.col("unbroken")),
+        _runs(F.col("bridged")),
+        F.array(_united("paragraphs")),
     )
     return (
         computed_once(texts, "paragraphs")
         .where(f"size({cues_in('flatten(paragraphs)')}) > 0")
+        .withColumn("legal", legal)
+        .withColumns({"unbroken": _run_starts(gap=0), "bridged": _run_starts(gap=1)})
         .select("doc_id", F.explode(passages).alias("bigrams"))
         .where(f"size({cues_in('bigrams')}) > 0")
         .where(f"size({known_in('bigrams')}) >= {share} * size(bigrams)")
@@ -153,6 +161,23 @@ def _passages(docs: DataFrame, templates: list[list[str]], share: float) -> Data
     )
 
 
+def _run_starts(gap: int) -> Column:
+    """Where runs begin in the paragraph numbers ``legal``. They skip up to ``gap`` paragraphs."""
+    begins = f"place = 0 OR at - legal[place - 1] > {gap + 1}"
+    return F.expr(f"array_compact(transform(legal, (at, place) -> if({begins}, place, NULL)))")
+
+
+def _runs(starts: Column) -> Column:
+    """The bigrams of each run of ``legal`` paragraphs."""
+
+    def run(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(starts, number + 1), F.size("legal"))
+        members = F.slice("legal", start + 1, end - start)
+        return _united(F.transform(members, lambda at: F.col("paragraphs")[at]))
+
+    return F.transform(starts, run)
+
+
 def _members_of(bigrams: Iterable[str]) -> Callable[[str], str]:
     """SQL for the part of an array that is among ``bigrams``, which Spark turns into a hash set."""
     listed = ", ".join(f"'{bigram}'" for bigram in ["", *sorted(bigrams)])

@@ -32,7 +32,9 @@ def test_pruning_loses_no_match(spark, min_dice):
     expected = [(n, name, -score) for n, (score, name) in enumerate(nearest) if -score >= min_dice]
     assert 0 < len(expected) < len(texts)
     found = license_matches(documents(spark, texts), templates, min_dice)
-    assert_same_rows(found.collect(), expected)
+    wording = {name: set(pairwise(text.split())) for name, text in templates}
+    shared = [len(wording[name] & set(pairwise(texts[n].split()))) for n, name, _ in expected]
+    assert_same_rows(found.collect(), [(*row, count) for row, count in zip(expected, shared)])
 
 
 def test_files_headers_and_notices_are_recognised(spark):
@@ -53,6 +55,26 @@ def test_files_headers_and_notices_are_recognised(spark):
     assert [row.licenses for row in sorted(scanned.collect())] == list(cases.values())
 
 
+def test_long_licences_and_files_that_hold_several(spark):
+    first = dict(reversed(license_templates.TEMPLATES))
+    mit, bsd, reserved = first["MIT"], first["BSD-3-Clause"], "LicenseRef-All-Rights-Reserved"
+    mention = "Use with the GNU Affero General Public License."
+    by_post = first["LGPL-2.1"].replace("program", "library").partition("see <")[0] + prose(1, 20)
+    cases = {
+        f"GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n{prose(1)}": ["GPL-2.0"],
+        f"GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n{prose(1)}": ["LGPL-3.0"],
+        "\n\n".join([mention, prose(1), prose(2), first["GPL-3.0"]]): ["GPL-3.0"],
+        by_post: ["LGPL-2.1"],
+        "\n\n".join([prose(1, 5), mit, prose(2, 5), bsd]): ["BSD-3-Clause", "MIT"],
+        mit.replace("The above", f"{prose(1)}\n\nThe above"): ["MIT"],
+        f"All rights reserved.\n{mit.replace('hereby ', '')}": ["MIT", reserved],
+    }
+    scanned = sorted(scan_licenses(documents(spark, cases)).collect())
+    assert [(row.license, row.licenses) for row in scanned] == [
+        (names[0], sorted(names)) for names in cases.values()
+    ]
+
+
 def test_the_sample_documents(spark, sample_root):
     telltales = {
         "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
