@@ -4,6 +4,9 @@ A licence may be a whole file, a header or one sentence in long prose, so a docu
 passages: its sentences, lines and paragraphs, each run of legal-sounding paragraphs, and all of
 it. Sets of sizes ``a <= b`` reach a coefficient ``t`` only if ``a >= b * t / (2 - t)``, and must
 share that many bigrams. Both bounds prune candidates, and neither can lose a match.
+
+A licence need not begin or end where a passage does. So each template is also compared with the
+stretches of words around its own bigrams, whatever the punctuation and line breaks.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import json
 import math
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadre.llm.corpus import or_empty, texts_of
@@ -30,14 +33,8 @@ _ROUNDING = 1e-9
 
 def bigram_sets(texts: Column) -> Column:
     """For each of an array of ``normalized`` texts, its different word bigrams."""
-
-    def bigrams(words: Column) -> Column:
-        following = F.slice(words, 2, F.size(words))
-        pairs = F.transform(following, lambda word, index: F.concat(words[index], F.lit(" "), word))
-        return F.array_distinct(pairs)
-
-    words = F.transform(texts, lambda text: F.regexp_extract_all(text, F.lit(WORD), 0))
-    return F.transform(words, bigrams)
+    words = F.transform(texts, _words)
+    return F.transform(words, lambda own: F.array_distinct(_bigrams(own)))
 
 
 def normalized(text: Column) -> Column:
@@ -54,9 +51,7 @@ def license_matches(
     ``templates`` is a catalogue of (licence, text), fixed in size and broadcast. Equally near
     templates tie in favour of the licence that sorts first.
     """
-    if not 0 < min_dice <= 1:
-        raise ValueError("min_dice must be above 0 and at most 1")
-    share = min_dice / (2 - min_dice) - _ROUNDING
+    share = _least_share(min_dice)
     catalogue = _catalogue(docs.sparkSession, templates)
     sizes = F.sequence(F.ceil(F.size("template") * share), F.floor(F.size("template") / share))
     by_size = catalogue.select("number", F.explode(sizes).alias("size"))
@@ -76,6 +71,34 @@ def license_matches(
     )
 
 
+def embedded_matches(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.9
+) -> DataFrame:
+    """Like ``license_matches``, but for stretches of words that may begin and end anywhere.
+
+    A stretch shorter than its template counts as filled up with other words, or the opening of a
+    notice would match whatever name follows. Where licences claim the same words, the nearer wins.
+    """
+    bigrams = F.array_distinct(F.expr("slice(pairs, first + 1, last - first + 1)"))
+    filling = F.greatest(F.expr("length - (last - first + 1)"), F.lit(0))
+    shared = F.size(F.array_intersect(bigrams, "template"))
+    dice = 2 * shared / (F.size(bigrams) + filling + F.size("template"))
+    matches = (
+        _stretches(docs, _catalogue(docs.sparkSession, templates), _least_share(min_dice))
+        .withColumns({"dice": dice, "shared": shared})
+        .where(F.col("dice") >= min_dice)
+        .select("doc_id", "text_hash", "number", "license", "first", "last", "dice", "shared")
+        .distinct()
+    )
+    # Only a template's best fit in a place may displace other licences.
+    fits = _unbeaten(matches, ["doc_id", "text_hash", "number"], "true")
+    return (
+        _unbeaten(fits, ["doc_id", "text_hash"], "other.license <> license")
+        .groupBy("doc_id", "license")
+        .agg(F.max("dice").alias("dice"), F.max("shared").alias("shared"))
+    )
+
+
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.9
 ) -> DataFrame:
@@ -89,6 +112,9 @@ def scan_licenses(
     rank = F.struct(-F.col("shared"), -F.col("dice"), "license")
     found = (
         license_matches(docs, templates, min_dice)
+        .unionByName(embedded_matches(docs, templates, min_dice))
+        .groupBy("doc_id", "license")
+        .agg(F.max("dice").alias("dice"), F.max("shared").alias("shared"))
         .groupBy(F.col("doc_id").alias("found_id"))
         .agg(
             F.min_by("license", rank).alias("license"),
@@ -103,6 +129,22 @@ def scan_licenses(
     )
 
 
+def _least_share(min_dice: float) -> float:
+    """The share of either side's bigrams that a match must have in common with the other."""
+    if not 0 < min_dice <= 1:
+        raise ValueError("min_dice must be above 0 and at most 1")
+    return min_dice / (2 - min_dice) - _ROUNDING
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
+def _bigrams(words: Column) -> Column:
+    following = F.slice(words, 2, F.size(words))
+    return F.transform(following, lambda word, index: F.concat(words[index], F.lit(" "), word))
+
+
 def _paragraphs(text: Column) -> Column:
     return bigram_sets(F.split(text, PARAGRAPH_BREAK))
 
@@ -112,18 +154,24 @@ def _united(sets: Column | str) -> Column:
 
 
 def _catalogue(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """``number``, ``license`` and the bigrams of each ``template`` that has any."""
+    """``number``, ``license`` and the bigrams of each ``template`` that has any.
+
+    ``running`` has them in order, with repeats and with those that span a paragraph break.
+    """
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     entries = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("number", "entry"))
     name, text = F.col("entry")[0], normalized(F.col("entry")[1])
-    described = entries.select(
-        "number", name.alias("license"), _united(_paragraphs(text)).alias("template")
+    described = entries.withColumn("words", _words(text)).select(
+        "number",
+        name.alias("license"),
+        _united(_paragraphs(text)).alias("template"),
+        _bigrams(F.col("words")).alias("running"),
     )
     return computed_once(described, "template").where(F.size("template") > 0)
 
 
-def _passages(docs: DataFrame, templates: list[list[str]], share: float) -> DataFrame:
-    """``doc_id``, ``bigrams`` and ``size`` of the passages that could match some template.
+def _cues(templates: list[list[str]], share: float) -> set[str]:
+    """Bigrams of which every match holds at least one.
 
     A match lacks so few of a template's bigrams that it must have one of any few more. Those cues
     are taken from the longest, which are the rarest, and a text without a cue is not cut up at all.
@@ -132,7 +180,93 @@ def _passages(docs: DataFrame, templates: list[list[str]], share: float) -> Data
     for bigrams in templates:
         may_lack = len(bigrams) - math.ceil(share * len(bigrams))
         cues.update(sorted(bigrams, key=len, reverse=True)[: may_lack + 1])
+    return cues
+
+
+def _stretches(docs: DataFrame, catalogue: DataFrame, share: float) -> DataFrame:
+    """Each template with the ``first`` and ``last`` of a text's ``pairs`` that could match it.
+
+    Taking in one more of the template's bigrams never lowers the coefficient, so a stretch need
+    only begin and end where a run of them does. Stretches reach ``length / share`` bigrams.
+    """
+    catalogue = catalogue.select(
+        "number",
+        "license",
+        F.array_distinct("running").alias("template"),
+        F.size("running").alias("length"),
+    )
+    need = F.greatest(F.ceil(F.size("template") * share), F.lit(1)).cast("int")
+    spare = (F.floor(F.col("length") / share) - need).cast("int")
+
+    def edges(step: int) -> Column:
+        edge = f"if(get(hits, place + {step}) <=> at + {step}, NULL, place)"
+        return F.expr(f"array_compact(transform(hits, (at, place) -> {edge}))")
+
+    # ``head`` and ``tail`` are places in ``hits``, between which ``spare`` other bigrams may lie.
+    may_match = "tail - head + 1 >= need AND hits[tail] - hits[head] - (tail - head) <= spare"
+    reached = f"filter(slice(tails, run + 1, spare + 1), tail -> {may_match})"
+    spans = f"transform({reached}, tail -> named_struct('first', hits[head], 'last', hits[tail]))"
+    return (
+        _with_templates(docs, catalogue.withColumns({"need": need, "spare": spare}), share)
+        .withColumn("hits", F.expr("filter(places, at -> array_contains(template, pairs[at]))"))
+        .withColumns({"heads": edges(-1), "tails": edges(1)})
+        .withColumn("spans", F.expr(f"flatten(transform(heads, (head, run) -> {spans}))"))
+        .transform(computed_once, "spans")
+        .select("*", F.inline("spans"))
+    )
+
+
+def _with_templates(docs: DataFrame, catalogue: DataFrame, share: float) -> DataFrame:
+    """Each text beside each template of whose bigrams it has ``need``, without a shuffle.
+
+    ``pairs`` are the text's bigrams in order, and ``places`` says where those of any template are.
+    """
+    templates = [row.template for row in catalogue.collect()]
+    cues = _cues(templates, share)
     cues_in = _members_of(cues)
+    cue_words = sorted({max(cue.split(" "), key=len) for cue in cues})
+    is_known = f"bigram IN ({_listed({bigram for bigrams in templates for bigram in bigrams})})"
+    places = f"array_compact(transform(pairs, (bigram, at) -> if({is_known}, at, NULL)))"
+    by_cue = catalogue.withColumn("own_cues", F.expr(cues_in("template")))
+    return (
+        texts_of(docs)
+        .withColumns({"text_hash": F.xxhash64("text"), "words": _words(normalized(F.col("text")))})
+        .transform(computed_once, "words")
+        .where(f"arrays_overlap(words, array({_listed(cue_words)}))")
+        .withColumn("pairs", _bigrams(F.col("words")))
+        .withColumn("places", F.expr(places))
+        .withColumn("known", F.expr("array_distinct(transform(places, at -> pairs[at]))"))
+        .withColumn("cues", F.expr(cues_in("known")))
+        .transform(computed_once, "cues")
+        .withColumn("cue", F.explode("cues"))
+        .join(F.broadcast(by_cue.withColumn("cue", F.explode("own_cues"))), "cue")
+        .where("cue = get(array_intersect(own_cues, cues), 0)")
+        .where("size(array_intersect(template, known)) >= need")
+    )
+
+
+def _unbeaten(matches: DataFrame, keys: Sequence[str], is_rival: str) -> DataFrame:
+    """The stretches of which no nearer rival with the same ``keys`` covers over a third.
+
+    A half would spare a stretch made of the end of one licence, a gap and the start of the next.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("first", "last")
+    reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    rank = F.expr("named_struct('far', -dice, 'few', -shared, 'license', license)")
+    others = F.collect_list(F.struct("first", "last", "license", "rank"))
+    covers = "3 * (least(last, other.last) - greatest(first, other.first) + 1) > last - first + 1"
+    return (
+        matches.withColumns({"rank": rank, "apart": F.col("first") > reach})
+        .withColumn("cluster", F.count_if("apart").over(in_order))
+        .withColumn("others", others.over(Window.partitionBy(*keys, "cluster")))
+        .where(f"NOT exists(others, other -> {is_rival} AND other.rank < rank AND {covers})")
+        .select(matches.columns)
+    )
+
+
+def _passages(docs: DataFrame, templates: list[list[str]], share: float) -> DataFrame:
+    """``doc_id``, ``bigrams`` and ``size`` of the passages that could match some template."""
+    cues_in = _members_of(_cues(templates, share))
     known_in = _members_of({bigram for bigrams in templates for bigram in bigrams})
 
     texts = (
@@ -178,7 +312,11 @@ def _runs(starts: Column) -> Column:
     return F.transform(starts, run)
 
 
+def _listed(strings: Iterable[str]) -> str:
+    return ", ".join(f"'{string}'" for string in ["", *sorted(strings)])
+
+
 def _members_of(bigrams: Iterable[str]) -> Callable[[str], str]:
     """SQL for the part of an array that is among ``bigrams``, which Spark turns into a hash set."""
-    listed = ", ".join(f"'{bigram}'" for bigram in ["", *sorted(bigrams)])
+    listed = _listed(bigrams)
     return lambda array: f"filter({array}, bigram -> bigram IN ({listed}))"

@@ -75,6 +75,36 @@ def test_long_licences_and_files_that_hold_several(spark):
     ]
 
 
+def test_every_template_is_found_inside_prose(spark):
+    cases = [
+        (gap.join([prose(1), text.strip().replace("\n\n", inner), prose(2)]), name)
+        for name, text in license_templates.TEMPLATES
+        for gap, inner in (("\n", "\n\n"), (" ", " "))
+    ]
+    scanned = sorted(scan_licenses(documents(spark, [text for text, _ in cases])).collect())
+    right = [(row.licenses, row.dice) == ([name], 1.0) for row, (_, name) in zip(scanned, cases)]
+    assert sum(right) == len(cases)
+
+
+def test_edited_and_adjoining_licences_inside_prose(spark):
+    first = dict(reversed(license_templates.TEMPLATES))
+    mit, bsd = first["MIT"], first["BSD-3-Clause"]
+    cases = {
+        mit.replace("The above", f"{prose(3, 25)} The above"): ["MIT"],
+        mit.replace("hereby ", "").replace("AUTHORS", "MAKERS"): ["MIT"],
+        f"{mit} {bsd}": ["BSD-3-Clause", "MIT"],
+        f"{bsd} {prose(3, 10)} {bsd}": ["BSD-3-Clause"],
+        f"{bsd} {first['BSD-2-Clause']}": ["BSD-2-Clause", "BSD-3-Clause"],
+        f"{first['GPL-2.0']} {first['LGPL-3.0']}": ["GPL-2.0", "LGPL-3.0"],
+        "the parser was released under the MIT licence last spring": ["MIT"],
+        "this work is licensed under the Made-Up License": [],
+        mit[: len(mit) // 2]: [],
+    }
+    texts = [" ".join([prose(1), *text.split(), prose(2)]) for text in cases]
+    scanned = sorted(scan_licenses(documents(spark, texts)).collect())
+    assert [row.licenses for row in scanned] == list(cases.values())
+
+
 def test_the_sample_documents(spark, sample_root):
     telltales = {
         "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
