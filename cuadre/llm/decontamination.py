@@ -2,7 +2,8 @@
 
 Texts become templates, in which those three kinds of token are typed placeholders. Windows of the
 templates are joined on their hash, and matching windows are lined up into alignments of an item
-with a place in a document. An alignment counts if its slots are filled consistently.
+with a place in a document. An alignment counts if its slots are filled consistently and it has
+half a window of fixed words in all, without which any list of names or numbers would match.
 
 A capital may mark a name or merely a sentence, so every text is also read with no slots at all.
 That reading finds copies whose case was changed. Everything here runs as built-in Spark functions.
@@ -92,12 +93,12 @@ def benchmark_matches(
     doc = F.struct("doc_id").alias("doc")
     item = F.struct("item_id", F.size("words").alias("item_tokens")).alias("item")
     enough = F.least("item.item_tokens", F.lit(min_tokens))
+    enough_fixed = F.least("item.item_tokens", F.lit(window)) / 2
 
-    # A window that is mostly slots would match any list of names or table of numbers.
-    slot_count = F.size(F.filter("pattern", _is_slot))
     item_windows = materialize(
-        _windows(items, [item])
-        .where(2 * slot_count <= F.size("pattern"))
+        _windows(items.withColumn("fixed", _fixed_words("template")), [item, "fixed"])
+        .where(~F.col("typed") | (F.col("fixed") >= enough_fixed))
+        .drop("fixed")
         .withColumnsRenamed({name: f"item_{name}" for name in ("position", "pattern", "values")})
     )
 
@@ -111,6 +112,7 @@ def benchmark_matches(
     changed = F.filter("tokens", lambda token: token.expected != token.found)
     return (
         aligned.where(_is_consistent(F.col("tokens")))
+        .where(_fixed_words("tokens.kind") >= enough_fixed)
         .groupBy("doc", "item")
         .agg(
             F.least(F.size(_union_of(in_item)), F.size(_union_of(in_doc))).alias("matched_tokens"),
@@ -156,6 +158,14 @@ def _is_slot(token: Column) -> Column:
     return token.startswith("<")
 
 
+def _fixed_words(pattern: str) -> Column:
+    return F.size(F.filter(pattern, lambda token: ~_is_slot(token)))
+
+
+def _is_mostly_slots(pattern: str) -> Column:
+    return 2 * _fixed_words(pattern) < F.size(pattern)
+
+
 def _union_of(arrays: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
@@ -196,8 +206,10 @@ def _hits(windows: DataFrame, item_windows: DataFrame, enough: Column) -> DataFr
 
     Joining a stock phrase outright would pair each document that uses it with each item that does.
     So it is looked up only for pairs that share another window, or enough in stock phrases alone.
+    A window that is mostly slots fits many lists and tables, and is joined in the same way.
     """
-    stock_keys = item_windows.groupBy("key").count().where(F.col("count") > STOCK_USES)
+    is_stock = (F.count("*") > STOCK_USES) | F.bool_or(_is_mostly_slots("item_pattern"))
+    stock_keys = item_windows.groupBy("key").agg(is_stock.alias("is_stock")).where("is_stock")
     stock_keys = materialize(stock_keys.select("key"))
     if stock_keys.isEmpty():
         return hot_key_join(windows, item_windows, ["key"], ["doc", "position"])
@@ -215,23 +227,29 @@ def _hits(windows: DataFrame, item_windows: DataFrame, enough: Column) -> DataFr
 def _pairs_by_stock(uses: DataFrame, stock: DataFrame, enough: Column) -> DataFrame:
     """Each ``doc`` with each ``item`` of which its stock phrases cover ``enough`` tokens.
 
-    Documents with the same set of phrases meet the items once for all of them.
+    Documents with the same set of phrases meet the items once for all of them. Slots alone make
+    no pair, as they make no alignment.
     """
     sets = uses.groupBy("doc").agg(F.sort_array(F.collect_set("key")).alias("keys"))
     sets = materialize(sets.withColumn("phrases", F.xxhash64("keys")))
     members = sets.select("phrases", F.explode("keys").alias("key")).distinct()
     covered = F.expr("sequence(item_position, item_position + size(item_pattern) - 1)")
+    stock = stock.withColumns({"covered": covered, "fixed": _fixed_words("item_pattern")})
     reached = (
-        hot_key_join(stock.withColumn("covered", covered), members, ["key"], ["item"])
+        hot_key_join(stock, members, ["key"], ["item"])
         .groupBy("phrases", "item")
-        .agg(F.size(_union_of("covered")).alias("tokens"))
-        .where(F.col("tokens") >= enough)
+        .agg(F.size(_union_of("covered")).alias("tokens"), F.max("fixed").alias("fixed"))
+        .where((F.col("tokens") >= enough) & (F.col("fixed") > 0))
     )
     return hot_key_join(sets, reached, ["phrases"], ["doc"]).select("doc", "item")
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
-    """Unite the windows that put an item at the same place in a document, token by token."""
+    """Unite the windows that put an item at the same place in a document, token by token.
+
+    Those that are not mostly slots also make an alignment by themselves, so that a clash in a list
+    of values does not hide the copied wording beside it.
+    """
     tokens = F.transform(
         "pattern",
         lambda kind, index: F.struct(
@@ -243,7 +261,10 @@ def _alignments(hits: DataFrame) -> DataFrame:
     )
     shift = F.col("position") - F.col("item_position")
     placed = hits.groupBy("doc", "item", "typed", shift.alias("shift"))
-    return placed.agg(_union_of(tokens).alias("tokens"))
+    wording = F.when(~_is_mostly_slots("pattern"), tokens)
+    united = placed.agg(F.array(_union_of(tokens), _union_of(wording)).alias("tokens"))
+    different = "if(size(tokens[0]) = size(tokens[1]), slice(tokens, 1, 1), tokens)"
+    return united.withColumn("tokens", F.explode(F.expr(different)))
 
 
 def _is_consistent(tokens: Column) -> Column:

@@ -57,6 +57,27 @@ def test_copies_and_consistent_variants_are_caught(flag, as_if_large):
     assert dict(zip(cases, verdicts)) == cases
 
 
+def test_variants_of_items_that_are_mostly_slots(flag):
+    run = (
+        "{} ran {} miles on Monday, {} miles on Tuesday and {} miles on Friday. "
+        "How many miles did {} run?"
+    )
+    # No window of this one has four fixed words, and some have none.
+    sums = "add {} {} {} to {} {} {} {} {} {} {} {} {} then {} {} {} minus {} {}"
+    mean = "find the mean and then the median of all the values in this list: {} {} {} {} {} {}"
+    items = [run.format("Tom", 5, 3, 4, "Tom"), sums.format(*range(17)), mean.format(*"123451")]
+    cases = {
+        run.format("Tom", 7, 2, 9, "Tom"): ([0], 21, 3),
+        run.format("Eva", 7, 2, 9, "Eva"): ([0], 21, 5),
+        run.format("Eva", 7, 2, 9, "Max"): ([], 0, 0),
+        sums.format(*range(50, 67)): ([1], 21, 17),
+        "50 51 52 to " + " ".join(map(str, range(60, 90))): ([], 0, 0),
+        mean.format(*"678923"): ([2], 18, 4),
+    }
+    flagged = flag([f"{prose(1)} {text} {prose(2)}" for text in cases], list(enumerate(items)))
+    assert dict(zip(cases, (row[2:] for row in sorted(flagged.collect())))) == cases
+
+
 def test_the_sample_documents_against_plain_thirteen_grams(spark, sample_root):
     def grams(text):
         words = re.findall(r"[^\W\d_]+|\d+", text.lower())
