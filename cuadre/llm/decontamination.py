@@ -22,8 +22,18 @@ from cuadre.sources.scratch import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
-# A number with its separators, a word, or a percent, degree or currency sign.
-TOKEN = r"[a-zA-Z\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%°\p{Sc}]"
+# Scripts written without spaces, and the kana length and voicing marks, which belong to no script.
+_UNSPACED = (
+    r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+    r"ーｰﾞﾟ"
+)
+
+# A word, a number with its separators, a percent, degree or currency sign, or one letter of a
+# script without spaces. Latin letters come first to spare them the lookup of their script.
+TOKEN = (
+    rf"[a-zA-Z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]++"
+    r"|[0-9]++(?:[.,][0-9]++)*+|[%°\p{Sc}]|\p{L}\p{M}*+"
+)
 
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -43,8 +53,9 @@ UNITS = [
     *"% ° $ € £ ¥ mm cm km ft mg kg lb lbs oz ml mph kph percent inch inches foot feet yen".split(),
 ]
 
-# Items of fewer tokens occur in ordinary prose by chance.
+# Items of fewer tokens occur in ordinary prose by chance, unless they are long in characters.
 MIN_ITEM_TOKENS = 4
+LONG_ITEM_CHARACTERS = 30
 
 # A window found more often than this in the benchmark is a stock phrase, such as an instruction.
 # That changes how it is joined, never the result.
@@ -81,10 +92,12 @@ def benchmark_matches(
 
     It holds an item if consistent alignments cover ``min_tokens`` tokens of both, or as many as a
     shorter item has. ``matched_tokens`` and ``item_tokens`` say how much, and ``changed_slots`` in
-    how many places a slot has another value. Items that are null or under ``MIN_ITEM_TOKENS`` match
-    nothing. Repeated rows count once on both sides.
+    how many places a slot has another value. An item under ``MIN_ITEM_TOKENS`` matches only word
+    for word, and only if it has ``LONG_ITEM_CHARACTERS``. Null items match nothing. Repeated rows
+    count once on both sides.
     """
-    items = canonicalize(benchmark, "item_id").where(F.size("words") >= MIN_ITEM_TOKENS)
+    is_long = F.length(F.array_join("words", "")) >= LONG_ITEM_CHARACTERS
+    items = canonicalize(benchmark, "item_id").where((F.size("words") >= MIN_ITEM_TOKENS) | is_long)
     items = items.distinct().withColumn("width", F.least(F.size("words"), F.lit(window)))
     items = materialize(items)
     widths = [row.width for row in items.select("width").distinct().collect()]
@@ -95,9 +108,10 @@ def benchmark_matches(
     enough = F.least("item.item_tokens", F.lit(min_tokens))
     enough_fixed = F.least("item.item_tokens", F.lit(window)) / 2
 
+    may_vary = (F.col("fixed") >= enough_fixed) & (F.col("item.item_tokens") >= MIN_ITEM_TOKENS)
     item_windows = materialize(
         _windows(items.withColumn("fixed", _fixed_words("template")), [item, "fixed"])
-        .where(~F.col("typed") | (F.col("fixed") >= enough_fixed))
+        .where(~F.col("typed") | may_vary)
         .drop("fixed")
         .withColumnsRenamed({name: f"item_{name}" for name in ("position", "pattern", "values")})
     )

@@ -78,6 +78,25 @@ def test_variants_of_items_that_are_mostly_slots(flag):
     assert dict(zip(cases, (row[2:] for row in sorted(flagged.collect())))) == cases
 
 
+def test_items_with_few_spaces_or_none(flag):
+    items = [
+        "世界上最长的河流是哪一条，它流经哪些国家？",
+        "日本で一番高いタワーはどこにありますか",
+        "แม่น้ำที่ยาวที่สุดในโลกคืออะไร",
+        "Define pneumonoultramicroscopicsilicovolcanoconiosis.",
+    ]
+    cases = {
+        f"老师问我们{items[0][:-1]}但是没有人知道": [0],
+        f"先生は{items[1]}と聞いた": [1],
+        f"ครูถามว่า{items[2]}ครับ": [2],
+        f"{prose(1)} {items[3]} {prose(2)}": [3],
+        "世界上最长的桥在哪里？": [],
+        items[3].replace("Define", "Chronic"): [],
+    }
+    flagged = sorted(flag(cases, list(enumerate(items))).collect())
+    assert [row.item_ids for row in flagged] == list(cases.values())
+
+
 def test_the_sample_documents_against_plain_thirteen_grams(spark, sample_root):
     def grams(text):
         words = re.findall(r"[^\W\d_]+|\d+", text.lower())
