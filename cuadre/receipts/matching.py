@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.operators.frames import union_all
+from cuadre.operators.frames import computed_once, union_all
 from cuadre.operators.running import running_totals
 from cuadre.operators.skew import hot_key_join
 from cuadre.receipts.reading import RECEIPT, receipt_number, vendor_key
@@ -87,10 +87,24 @@ def _papers(photos: DataFrame, expenses: DataFrame) -> DataFrame:
         .agg(F.min("receipt_id").alias("first_photo"), F.lit(1).alias("opens"))
         .withColumnRenamed("receipt_date", "day")
     )
-    papers = printed.unionByName(booked, allowMissingColumns=True)
+    papers = printed.unionByName(_claimable(booked, photos), allowMissingColumns=True)
     return papers.withColumn("pesos", F.rint("amount_clp"))
 
 
+def _claimable(booked: DataFrame, photos: DataFrame) -> DataFrame:
+    """The expenses whose amount or number is on a receipt of the workbook. No rule pairs others.
+
+    Neither side is aggregated, so adaptive execution can split an amount that is very frequent.
+    """
+    printed = photos.selectExpr("workbook_id AS buyer", "number AS issued", "amount_clp AS paid")
+    same_workbook = F.col("workbook_id").eqNullSafe(F.col("buyer"))
+    same_amount = same_workbook & (F.rint("amount_clp") == F.rint("paid"))
+    same_number = same_workbook & (F.col("number") == F.col("issued"))
+    by_amount = computed_once(booked, "amount_clp").join(printed, same_amount, "left_semi")
+    by_number = booked.join(printed, same_number, "left_semi")
+    return by_amount.unionByName(by_number.join(printed, same_amount, "left_anti"))
+
+
 def _with_partners(papers: DataFrame, keys: Sequence[str], max_days_late: int | None) -> DataFrame:
     """Add ``partner``, the expense of the pair, to both rows of every pair that a rule makes.
 

@@ -3,16 +3,19 @@
 import struct
 import zlib
 from datetime import date
+from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from cuadre.catalog import EXPENSES
+from cuadre.receipts import matching, till_print
 from cuadre.receipts.matching import match_receipts
 from cuadre.receipts.queries import receipt_photo_matching
 from cuadre.receipts.reading import read_photos, read_receipts, till_print_recogniser
-from cuadre.receipts.till_print import CELL, grey_pixels
+from cuadre.receipts.till_print import CELL, TillPrint, grey_pixels
 from cuadre.sources.inputs import read_input
 from cuadre.staging.sheets import read_staged
 from tests.support import rows_of
@@ -48,6 +51,55 @@ def test_every_png_filter_is_undone():
     assert pixels.tolist() == [[10, 20, 30], [5, 6, 5], [6, 8, 8], [4, 7, 8], [5, 8, 9]]
 
 
+@pytest.fixture
+def blots():
+    """A recogniser of a made-up typeface of three blots and a point."""
+    shapes = np.zeros((4, *CELL), int)
+    shapes[:3, 3:17, 2:12] = np.random.default_rng(1).random((3, 14, 10)) < 0.3
+    shapes[3, 15:17, 6:8] = 1
+    return TillPrint("ABC.", shapes.reshape(4, -1))
+
+
+def blotted_page(blots, margins):
+    lines = [[blots.glyphs[at].reshape(CELL) for at in line] for line in ([1, 2, 3], [3, 0, 4])]
+    return np.pad(np.block(lines), margins)
+
+
+def test_a_photo_is_not_cut_up_again_for_every_grid_tried(blots):
+    photo = as_png(220 - 150 * blotted_page(blots, ((9, 16), (23, 11))))
+    with patch.object(till_print, "_cells", wraps=till_print._cells) as cut:
+        assert blots(photo) == "ABC\nC ."
+    assert cut.call_count <= 5
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_passing_over_blank_cells_leaves_the_best_grid_and_its_fit(blots, seed):
+    random = np.random.default_rng(seed)
+    page = blotted_page(blots, random.integers(0, 60, (2, 2)))
+    ink = np.maximum(page * (random.random(page.shape) < 0.9), random.random(page.shape) < 0.002)
+    fits = {
+        corner: ((till_print._cells(ink, *corner) - 0.35) @ blots.glyphs.T).max(axis=2).sum()
+        for corner in product(*map(range, CELL))
+    }
+    fit, *corner = blots._best_grid(ink)
+    assert tuple(np.mod(corner, CELL)) == max(fits, key=fits.get)
+    assert fit == pytest.approx(max(fits.values()), rel=1e-5)
+
+
+@pytest.mark.parametrize("width", [20, 341, 2000])
+def test_levelling_by_strips_equals_shifting_every_column_by_every_slope(width):
+    across = np.arange(width)
+    lines = (np.arange(90)[:, None] + across // 41) % 20 < 9
+    ink = (lines * np.random.default_rng(width).random(lines.shape)).astype(np.float32)
+    columns = np.pad(ink, ((CELL[0], CELL[0]), (0, 0))).T
+    sheared = [
+        np.transpose([np.roll(column, -shift) for column, shift in zip(columns, shifts)])
+        for shifts in np.rint(np.outer(till_print._SLOPES, across - across.mean())).astype(int)
+    ]
+    sharpest = max(sheared, key=lambda image: (image.sum(axis=1) ** 2).sum())
+    assert np.array_equal(till_print._levelled(ink), sharpest)
+
+
 def test_photos_are_read_and_a_damaged_one_stops_nothing(spark, sample_root, photograph, tmp_path):
     printed = ["TINTAS SUR", "BOLETA NO. 0042", "FECHA 05-03-2025", "SUBTOTAL $9", "TOTAL $45.990"]
     files = {
@@ -107,6 +159,32 @@ def test_each_expense_is_claimed_by_its_nearest_receipt(spark, books, tmp_path,
     assert [outcome[1:] for outcome in outcomes] == list(receipts.values())
 
 
+def test_only_expenses_that_a_receipt_could_claim_are_sorted(spark, books, tmp_path, as_if_large):
+    day = date(2025, 3, 1)
+    books.entry(EXPENSES, day=day, amount=10, description="Tinta (boleta 1)")
+    books.entry(EXPENSES, day=day, amount="", description="Tinta (boleta 2)")
+    books.entry(EXPENSES, day=day, amount="29.6", description="Tinta (boleta 9)")
+    for amount in range(100, 150):
+        books.entry(EXPENSES, day=day, amount=amount, description=f"Tinta (boleta {amount})")
+    books.entry(EXPENSES, workbook=2, day=day, amount=10, description="Tinta (boleta 1)")
+    receipts = spark.range(1, 4).selectExpr(
+        "1L AS workbook_id",
+        "id AS receipt_id",
+        "'tintas sur' AS vendor",
+        "id AS number",
+        f"DATE '{day}' AS receipt_date",
+        "id * 10D AS amount_clp",
+    )
+    with patch.object(matching, "running_totals", wraps=matching.running_totals) as sort:
+        matched = match_receipts(receipts, read_staged(spark, books.write(tmp_path), EXPENSES))
+    assert rows_of(matched, "receipt_id", "matched_by", "status") == [
+        (1, "number", "booked"),
+        (2, "number", "amount_differs"),
+        (3, "amount", "booked"),
+    ]
+    assert sort.call_args_list[0].args[0].count() == 6
+
+
 def test_most_sample_photos_are_read_and_find_an_expense_of_their_own(spark, sample_root):
     rows = receipt_photo_matching(spark, sample_root).collect()
     assert len(rows) == read_input(spark, sample_root, "receipt_photos").count()
