@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.catalog import CLIENT
@@ -24,12 +26,13 @@ def filter_cube(sales: DataFrame) -> DataFrame:
     """Sales, revenue and clients per workbook for every subset of year, line and payment method.
 
     ``rolled_up`` tells a dimension left out from a null value: it adds 4 for the year, 2 for the
-    line and 1 for the payment method. ``cube`` with a distinct count would shuffle eight copies of
-    every client. Here a client's few combinations are fanned out and merged where they lie.
+    line and 1 for the payment method. ``cube`` with a distinct count would hold and shuffle eight
+    copies of every client. Here a client counts at the first of their combinations in each cell.
+    Clients are dealt out in ranges, which cut through a large workbook and keep a small one
+    together, so a task holds only the cells of its own workbooks.
     """
     bits = {"year": 4, "business_line": 2, "payment_method": 1}
-    cell = ("workbook_id", "rolled_up", *bits)
-    return (
+    combinations = (
         sales.withColumn("payment_method", fold("payment_method"))
         .groupBy(*CLIENT, *bits)
         .agg(
@@ -37,23 +40,47 @@ def filter_cube(sales: DataFrame) -> DataFrame:
             F.count("price_clp").alias("priced"),
             F.sum("price_clp").alias("spent"),
         )
-        .repartition(*CLIENT)
+        .repartitionByRange(*CLIENT)
+    )
+    is_first = F.getbit("first_in", "rolled_up") == 1
+    return (
+        _with_first_in(combinations, bits)
         .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
         .withColumns(
             {name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in bits.items()}
         )
-        .groupBy(*cell, "client_key")
-        .agg(*(F.sum(name).alias(name) for name in ("sales", "priced", "spent")))
-        .groupBy(*cell)
+        .groupBy("workbook_id", "rolled_up", *bits)
         .agg(
             F.sum("sales").alias("sale_rows"),
             total("spent").alias("revenue"),
             F.try_divide(F.sum("spent"), F.sum("priced")).alias("mean_price"),
-            F.count("client_key").alias("client_count"),
+            F.count(F.when(is_first, F.col("client_key"))).alias("client_count"),
         )
     )
 
 
+def _with_first_in(combinations: DataFrame, bits: Mapping[str, int]) -> DataFrame:
+    """Add ``first_in``, whose bit ``rolled_up`` is set on one row of each client in such a cell.
+
+    Every subset of three dimensions begins one of their rotations. Sorted by that rotation, a
+    client's rows of one cell are neighbours.
+    """
+    names, everything = list(bits), sum(bits.values())
+    marked = combinations.withColumn("first_in", F.lit(1))
+    for turn in range(len(names)):
+        order = names[turn:] + names[:turn]
+        in_order = Window.partitionBy(*CLIENT).orderBy(*order)
+        is_first, rolled_up = F.row_number().over(in_order) == 1, everything
+        firsts = {} if turn else {everything: is_first}
+        for name in order[:-1]:
+            is_first |= ~F.lag(name).over(in_order).eqNullSafe(F.col(name))
+            rolled_up -= bits[name]
+            firsts[rolled_up] = is_first
+        flags = (first.cast("int") * (1 << bit) for bit, first in firsts.items())
+        marked = marked.withColumn("first_in", sum(flags, F.col("first_in")))
+    return marked
+
+
 def price_positions(sales: DataFrame) -> DataFrame:
     """Each workbook's median price per line and style, beside the exact quartiles of all."""
     product = ("business_line", "style")

@@ -4,10 +4,11 @@ from collections import defaultdict
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from cuadre.catalog import ARTWORKS, EXPENSES, MAKEUP, TATTOOS, WITHDRAWALS
 from cuadre.definitions import definition
-from cuadre.marts import campaigns, clients, queries
+from cuadre.marts import campaigns, clients, market, queries
 from cuadre.marts.facts import read_sales
 from cuadre.policy import CLOSING_DATE
 from cuadre.sources.inputs import read_input
@@ -160,3 +161,31 @@ def test_quantiles_are_estimated_within_one_percent_of_rank(spark, any_root):
         for share, estimate in {0.1: row.p10, 0.5: row.p50, 0.9: row.p90, 0.99: row.p99}.items():
             assert sum(value < estimate for value in values) <= (share + 0.01) * len(values)
             assert sum(value <= estimate for value in values) >= (share - 0.01) * len(values)
+
+
+def test_a_task_of_the_cube_holds_only_the_cells_of_its_own_workbooks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sales = spark.range(6000).selectExpr(
+        "if(id < 2000, 0, id % 100) AS workbook_id",
+        "string(nullif(pmod(hash(id, 1), 15), 0)) AS client_key",
+        "nullif(pmod(hash(id, 2), 3), 0) + 2020 AS year",
+        "string(nullif(pmod(hash(id, 3), 3), 0)) AS business_line",
+        "string(nullif(pmod(hash(id, 4), 3), 0)) AS payment_method",
+        "double(nullif(id % 7, 0)) AS price_clp",
+    )
+    filters = ("year", "business_line", "payment_method")
+    plain = sales.cube("workbook_id", *filters).agg(
+        F.grouping_id().alias("rolled_up"),
+        F.count("*").alias("sale_rows"),
+        F.coalesce(F.sum("price_clp"), F.lit(0.0)).alias("revenue"),
+        F.avg("price_clp").alias("mean_price"),
+        F.count_distinct("client_key").alias("client_count"),
+    )
+    cube = market.filter_cube(sales)
+    cells = cube.collect()
+    assert_same_rows(cells, rows_of(plain.where("rolled_up < 8"), *cube.columns))
+
+    step = cube._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("shuffleRecordsWritten").value() < 1.2 * len(cells)
