sheet_row_history: shuffle unchanged rereads only once

Symptom: Building the history shuffled 743 MB for 0.07 GB of input.
Evidence: The cells of every data row crossed three shuffles: to their header (239 MB), to be counted per fetch (237 MB) and to be ordered per content (261 MB).
Fix: A month's rereads of the same rows of a sheet now meet their headers in one task, where unchanged entries cancel out. Only the rises and falls are shuffled again, and their running sum gives the same history.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 701 -> 699 s, shuffle 7.89 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.74 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 906 -> 248 MB; at 6 GB of input CPU 3183 -> 2654 s, shuffle 47.49 -> 22.48 GB, spill 0.00 -> 0.00 GB, read 10.52 -> 10.52 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 1225 -> 822 MB; with hot keys, at 1 GB of input CPU 779 -> 652 s, shuffle 7.89 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.74 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 906 -> 248 MB.

@@ -16,7 +16,9 @@ from cuadre.catalog import SHEETS
 from cuadre.ingest.deliveries import Arrivals, arrivals, fetch_sizes
 from cuadre.ingest.grids import (
     FETCH,
+    LANE_ROWS,
     WORKSHEET,
+    Placement,
     destination,
     good_fetches,
     latest_run_date,
@@ -29,6 +31,9 @@ from cuadre.sources.scratch import materialize
 
 _CONTENT = ("workbook_id", "table_name", "cells")
 
+# A month's rereads of a lane go to one task. Together they are no longer than one ordinary lane.
+_REREAD_LANE_ROWS = LANE_ROWS // 31
+
 
 def change_feed(grid: DataFrame) -> DataFrame:
     """By how many copies each content rose or fell since the sheet's previous good fetch.
@@ -64,7 +69,7 @@ def record_history(grid: DataFrame, root: str) -> DataFrame:
     if previous:
         tables = _amended(previous, arrivals(grid, previous.read("fetch_sizes")))
     else:
-        fetches = materialize(_linked(good_fetches(grid)))
+        fetches = materialize(_linked(good_fetches(grid, lane_rows=_REREAD_LANE_ROWS)))
         tables = {
             "history": _stretches(_sightings(grid, fetches)),
             "good_fetches": fetches.select(*FETCH),
@@ -77,7 +82,8 @@ def record_history(grid: DataFrame, root: str) -> DataFrame:
 
 def _amended(previous: Release, new: Arrivals) -> dict[str, DataFrame]:
     """Cut the recorded stretches wherever a new fetch falls, put it in, and join them up again."""
-    fresh = good_fetches(new.grid).join(new.fetches, list(FETCH), "left_semi")
+    good = good_fetches(new.grid, lane_rows=_REREAD_LANE_ROWS)
+    fresh = good.join(new.fetches, list(FETCH), "left_semi")
     recorded = previous.read("good_fetches").join(new.fetches, list(FETCH), "left_anti")
     fetches = materialize(_linked(fresh.unionByName(recorded, allowMissingColumns=True)))
     undisturbed = (
@@ -99,35 +105,58 @@ def _amended(previous: Release, new: Arrivals) -> dict[str, DataFrame]:
         )
         .where("next_run_date IS NULL OR run_date < next_run_date")
     )
-    sightings = _sightings(new.grid, fetches.where("header IS NOT NULL")).unionByName(carried)
+    moves = _sightings(new.grid, fetches.where("header IS NOT NULL")).unionByName(_moves(carried))
     return {
-        "history": _stretches(sightings).unionByName(history.where(is_settled)),
+        "history": _stretches(moves).unionByName(history.where(is_settled)),
         "good_fetches": fetches.select(*FETCH),
         "fetch_sizes": new.sizes,
     }
 
 
 def _sightings(grid: DataFrame, fetches: DataFrame) -> DataFrame:
-    by_fetch = raw_rows(grid, fetches).groupBy(*_CONTENT, "run_date", "next_run_date")
-    return by_fetch.agg(F.count("*").alias("copies"))
+    """The ``_moves`` of the contents that some fetches hold."""
+    moves = _moves(_reread_rows(grid, fetches).withColumn("copies", F.lit(1)), "task")
+    return _net(moves, "task", *_CONTENT, "run_date").drop("task")
+
+
+def _moves(held: DataFrame, *carry: str) -> DataFrame:
+    """Some ``copies`` as a ``delta`` up on their ``run_date`` and down on the next one."""
+    both_ends = "stack(2, run_date, copies, next_run_date, -copies) AS (run_date, delta)"
+    return held.selectExpr(*carry, *_CONTENT, both_ends).where("run_date IS NOT NULL")
 
 
-def _stretches(sightings: DataFrame) -> DataFrame:
+def _stretches(moves: DataFrame) -> DataFrame:
+    """A content's moves add up to its ``copies``. Each day that changes them ends a stretch."""
     in_time = Window.partitionBy(*_CONTENT).orderBy("run_date")
-    was_absent = F.lag("next_run_date").over(in_time) != F.col("run_date")
-    was_different = F.lag("copies").over(in_time) != F.col("copies")
+    through_the_day = in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        sightings.withColumn("is_break", was_absent | was_different)
-        .withColumn("stretch", F.count_if("is_break").over(in_time))
-        .groupBy(*_CONTENT, "stretch", "copies")
-        .agg(
-            F.min("run_date").alias("valid_from"),
-            F.max_by("next_run_date", "run_date").alias("valid_to"),
-        )
-        .select(*_CONTENT, "valid_from", "valid_to", "copies")
+        moves.withColumn("copies", F.sum("delta").over(through_the_day))
+        .withColumn("copies_before", F.lag("copies", default=0).over(in_time))
+        .where("copies <> copies_before")
+        .withColumn("valid_to", F.lead("run_date").over(in_time))
+        .where("copies > 0")
+        .selectExpr(*_CONTENT, "run_date AS valid_from", "valid_to", "copies")
     )
 
 
+def _reread_rows(grid: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The ``raw_rows``, with the same part of a sheet in the same ``task`` from day to day.
+
+    An entry that stays as it is then cancels out within its task and is not shuffled again. One
+    that has crossed into another lane or month cancels out when the tasks' sums are added up.
+    """
+
+    def by_month(lanes: DataFrame, tasks: int) -> DataFrame:
+        rereads = F.hash(*WORKSHEET, "lane", F.trunc("run_date", "month"))
+        return lanes.withColumn("task", F.pmod(rereads, F.lit(tasks)))
+
+    return raw_rows(grid, fetches, placement=Placement(by_month, _REREAD_LANE_ROWS))
+
+
+def _net(moves: DataFrame, *keys: str) -> DataFrame:
+    return moves.groupBy(*keys).agg(F.sum("delta").alias("delta")).where("delta <> 0")
+
+
 def _linked(fetches: DataFrame) -> DataFrame:
     """Give each fetch the dates of its sheet's fetches before and after it."""
     return fetches.withColumns(

@@ -9,7 +9,8 @@ A bad sheet is an outcome, never an error, so it cannot stop the others. Its sta
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from cuadre.catalog import SHEETS, Sheet
 from cuadre.functions.text import choose, has_content
 from cuadre.operators.counting import count_in_word, word_of
+from cuadre.operators.frames import top_rows
 
 RUN = ("workbook_id", "run_date")
 FETCH = (*RUN, "sheet_name")
@@ -31,6 +33,22 @@ LANE_ROWS = 1 << 15
 LANES = 1 << 12
 
 
+@dataclass(frozen=True)
+class Placement:
+    """Which lanes meet their headers in the same task, so that the next step needs no shuffle.
+
+    ``assign`` takes a frame and the number of tasks. It adds the integer ``task``, going only by
+    ``FETCH`` and ``lane``. ``lane_rows`` must be the one that the fetches were found with.
+    """
+
+    assign: Callable[[DataFrame, int], DataFrame]
+    lane_rows: int | None = None
+
+    def apply(self, lanes: DataFrame) -> DataFrame:
+        tasks = int(lanes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self.assign(lanes, tasks).repartitionById(tasks, "task")
+
+
 def run_dates(rows: DataFrame) -> list[date]:
     """The different ``run_date`` values, ascending. There is at most one for each day."""
     return sorted(row.run_date for row in rows.select("run_date").distinct().collect())
@@ -112,14 +130,19 @@ def fetch_profiles(grid: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> DataFra
     )
 
 
-def good_fetches(grid: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> DataFrame:
+def good_fetches(
+    grid: DataFrame, sheets: Sequence[Sheet] = SHEETS, lane_rows: int | None = None
+) -> DataFrame:
     """The fetches whose status is ``ok``, with their ``header`` cells and ``lanes``."""
-    row_num = F.col("row_num")
+    row_num, lane_rows = F.col("row_num"), lane_rows or LANE_ROWS
     could_be_header = row_num.isin(sorted({sheet.header_row for sheet in sheets}))
     return (
-        grid.where(is_configured(sheets) & (could_be_header | (row_num >= LANE_ROWS)))
+        grid.where(is_configured(sheets) & (could_be_header | (row_num >= lane_rows)))
         .groupBy(*FETCH)
-        .agg(F.max(_header_cells(sheets)).alias("header"), F.collect_set(_lane()).alias("lanes"))
+        .agg(
+            F.max(_header_cells(sheets)).alias("header"),
+            F.collect_set(_lane(lane_rows)).alias("lanes"),
+        )
         .where(header_status("header") == OK)
     )
 
@@ -145,12 +168,17 @@ def promote_headers(
 
 
 def raw_rows(
-    grid: DataFrame, fetches: DataFrame, sheets: Sequence[Sheet] = SHEETS, extras: bool = False
+    grid: DataFrame,
+    fetches: DataFrame,
+    sheets: Sequence[Sheet] = SHEETS,
+    extras: bool = False,
+    placement: Placement | None = None,
 ) -> DataFrame:
     """The data rows of some good fetches, with ``cells`` in the order of their ``table_name``.
 
     Columns are found by exact header, so moving them changes nothing. With ``extras``, the cells
-    under all other headers follow, and ``extra_headers`` names them.
+    under all other headers follow, and ``extra_headers`` names them. With a ``placement``, the rows
+    are partitioned by their ``task``.
     """
     positions = stored_positions("header", sheets)
     if extras:
@@ -158,24 +186,31 @@ def raw_rows(
         fetches = fetches.withColumn("extra_headers", others)
         positions = F.concat(positions, _positions("header", F.col("extra_headers")))
     located = fetches.withColumn("positions", positions).drop("header")
-    return _data_rows(grid, located, sheets).withColumn("table_name", destination(sheets))
+    rows = _data_rows(grid, located, sheets, placement)
+    return rows.withColumn("table_name", destination(sheets))
 
 
-def _data_rows(grid: DataFrame, fetches: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
+def _data_rows(
+    grid: DataFrame, fetches: DataFrame, sheets: Sequence[Sheet], placement: Placement | None = None
+) -> DataFrame:
     """The ``cells`` at each fetch's ``positions``, with the fetch's other columns.
 
     Repeats are dropped after the join, where they already lie together and the rows of other
     fetches are gone. The grid is thus shuffled once, whether or not the fetches are broadcast.
+    With a ``placement`` that shuffle comes first, and one sort serves to drop repeats and to join.
     """
     copies = fetches.withColumn("lane", F.explode("lanes")).drop("lanes")
-    return (
-        grid.where(is_configured(sheets) & is_data_row(sheets))
-        .select(*FETCH, _lane().alias("lane"), "row_num", "cells")
-        .join(copies, [*FETCH, "lane"])
-        .distinct()
-        .withColumn("cells", cells_at("cells", "positions"))
-        .drop("positions", "lane")
+    lane = _lane(placement.lane_rows if placement else None)
+    rows = grid.where(is_configured(sheets) & is_data_row(sheets)).select(
+        *FETCH, lane.alias("lane"), "row_num", "cells"
     )
+    if placement:
+        keys = [*FETCH, "lane", "task"]
+        once = top_rows(placement.apply(rows), [*keys, "row_num", "cells"], ["row_num"], 1, "copy")
+        joined = once.drop("copy").join(placement.apply(copies), keys)
+    else:
+        joined = rows.join(copies, [*FETCH, "lane"]).distinct()
+    return joined.withColumn("cells", cells_at("cells", "positions")).drop("positions", "lane")
 
 
 def _positions(header: Column | str, wanted: Column) -> Column:
@@ -186,5 +221,5 @@ def _header_cells(sheets: Sequence[Sheet]) -> Column:
     return F.when(F.col("row_num") == header_row(sheets), F.col("cells"))
 
 
-def _lane() -> Column:
-    return F.expr(f"pmod(row_num div {LANE_ROWS}, {LANES})")
+def _lane(lane_rows: int | None = None) -> Column:
+    return F.expr(f"pmod(row_num div {lane_rows or LANE_ROWS}, {LANES})")

@@ -1,6 +1,7 @@
 """Comparing results."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -71,6 +72,13 @@ def plan_of(frame):
     return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def rows_shuffled(frame):
+    """Compute a frame and count the rows, to three digits, that all its shuffles move."""
+    frame.collect()
+    counts = re.findall(r"ShuffleQueryStage \(\d+\), .*rowCount=([\d.E+]+)", plan_of(frame))
+    return sum(map(float, counts))
+
+
 def _agree(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
