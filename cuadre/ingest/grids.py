extract_all_sheets: write raw tables without a second shuffle

Symptom: Extraction shuffled 500 MB for 0.07 GB of input.
Evidence: Every data row was shuffled to its header (239 MB) and then again, with the header names attached, to gather the files of each day and table (249 MB).
Fix: The shuffle to the headers now also gathers each day and table, in as many tasks as its rows fill, and those tasks write the files. Only the row count per day and configured sheet is broadcast, which does not grow with workbooks or rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 656 -> 731 s, shuffle 4.99 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 923 -> 243 MB; at 6 GB of input CPU 2837 -> 2402 s, shuffle 29.91 -> 14.87 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 8.25 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 1292 -> 906 MB; with hot keys, at 1 GB of input CPU 730 -> 697 s, shuffle 4.99 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 923 -> 243 MB.

@@ -153,7 +153,10 @@ def good_among(profiles: DataFrame) -> DataFrame:
 
 
 def promote_headers(
-    grid: DataFrame, sheets: Sequence[Sheet] = SHEETS, fetches: DataFrame | None = None
+    grid: DataFrame,
+    sheets: Sequence[Sheet] = SHEETS,
+    fetches: DataFrame | None = None,
+    placement: Placement | None = None,
 ) -> DataFrame:
     """The data rows of some good fetches, or all, as verbatim ``headers`` and ``cell_values``.
 
@@ -163,7 +166,7 @@ def promote_headers(
     located = (good_fetches(grid, sheets) if fetches is None else fetches).select(
         *FETCH, "lanes", header_names("header").alias("headers"), named.alias("positions")
     )
-    rows = _data_rows(grid, located, sheets)
+    rows = _data_rows(grid, located, sheets, placement)
     return rows.select(*FETCH, "row_num", "headers", F.col("cells").alias("cell_values"))
 
 

@@ -123,13 +123,19 @@ class Table:
 
 
 class DailyTable(Table):
-    """A table partitioned by ``run_date``, whose days are read and replaced one by one."""
+    """A table partitioned by ``run_date``, whose days are read and replaced one by one.
+
+    Partitions ``then_by`` other columns are gathered by a shuffle. A writer whose tasks each hold
+    few of them anyway turns ``gather`` off.
+    """
 
     _lists_partitions = True
 
-    def __init__(self, spark: SparkSession, root: str, then_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, root: str, then_by: Sequence[str] = (), gather: bool = True
+    ):
         super().__init__(spark, root, ("run_date", *then_by))
-        self._gather_partitions = bool(then_by)
+        self._gather_partitions = gather and bool(then_by)
 
     def days(self) -> set[date]:
         """The days that have rows."""

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from cuadre.catalog import ARTWORKS
-from cuadre.ingest import changes, grids, queries
+from cuadre.catalog import ARTWORKS, SHEETS
+from cuadre.ingest import changes, extraction, grids, queries
 from cuadre.sources.inputs import read_input
 from tests.books import Books, cells_of, january
 from tests.support import assert_matches_definition, rows_of, rows_shuffled
@@ -105,3 +105,37 @@ def test_history_of_rows_that_lack_a_key_or_share_a_position(spark, odd_root):
         ("Eva", january(1), january(2), 1),
         ("Luz", january(2), None, 1),
     ]
+
+
+def test_extraction_shuffles_each_row_once(spark, steady_root, as_if_large, written):
+    queries.extract_all_sheets(spark, steady_root)
+    assert 1 <= rows_shuffled(written("/raw/")) / (DAYS * ENTRIES) < 1.2
+
+
+def test_extraction_splits_large_folders_only(spark, books, tmp_path, as_if_large, monkeypatch):
+    for module in (grids, extraction):
+        monkeypatch.setattr(module, "LANE_ROWS", 4)
+    books.fetch(ARTWORKS, january(1), sales(*range(900)))
+    for workbook in range(20):
+        for sheet in SHEETS:
+            books.fetch(sheet, january(2), [["x"]], workbook)
+    store = extraction.Extraction(spark, str(tmp_path / "out"))
+    store.run(read_input(spark, books.write(tmp_path), "sheet_rows"))
+    by_file = [row[1] for row in store.rows.read().groupBy(F.input_file_name()).count().collect()]
+    tasks, folders = int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + len(SHEETS)
+    assert sum(by_file) == 1_000
+    assert len(by_file) < tasks + folders
+    assert max(by_file) < 2 * 1_000 / tasks
+
+
+def test_extraction_of_rows_that_lack_a_key_or_share_a_position(spark, odd_root, tmp_path):
+    outcomes = queries.extract_all_sheets(spark, odd_root, str(tmp_path)).where("status = 'ok'")
+    assert rows_of(outcomes, "workbook_id", "data_rows") == [(1, 1), (1, 2), (None, 1), (None, 2)]
+    stored = extraction.Extraction(spark, str(tmp_path)).rows.read()
+    assert rows_of(stored, "workbook_id", "run_date", "row_num", "cells.Nombre") == [
+        (1, january(1), 7, "Ana"),
+        (1, january(1), 8, "Eva"),
+        (1, january(2), 7, "Ana"),
+        (1, january(2), 7, "Ana"),
+        (1, january(2), 7, "Luz"),
+    ]
