fetch_changes: cancel unchanged entries before the second shuffle

Symptom: The change feed shuffled 486 MB for 0.07 GB of input.
Evidence: Rows met their headers in tasks chosen by day, so nothing could cancel there. The second shuffle moved 1,907,064 rows (243 MB) to find 92,685 changes.
Fix: A month's rereads of the same rows of a sheet now share a task, as they do for the history. Each task adds up its own differences and passes on only those that are not zero.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 502 -> 501 s, shuffle 5.19 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 889 -> 214 MB; at 6 GB of input CPU 1794 -> 1575 s, shuffle 31.36 -> 15.47 GB, spill 0.00 -> 0.00 GB, read 8.28 -> 8.28 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 1191 -> 623 MB; with hot keys, at 1 GB of input CPU 492 -> 466 s, shuffle 5.19 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 889 -> 214 MB.

@@ -38,22 +38,20 @@ _REREAD_LANE_ROWS = LANE_ROWS // 31
 def change_feed(grid: DataFrame) -> DataFrame:
     """By how many copies each content rose or fell since the sheet's previous good fetch.
 
-    A row counts for its own fetch and against the next, so one aggregation takes the place of an
-    outer join between consecutive fetches. An edit shows as one fall and one rise.
+    A row counts for its own fetch and against the next, so adding up takes the place of an outer
+    join between consecutive fetches. An edit shows as one fall and one rise.
     """
-    fetches = _linked(good_fetches(grid))
+    fetches = _linked(good_fetches(grid, lane_rows=_REREAD_LANE_ROWS))
     compared = fetches.where("coalesce(previous_run_date, next_run_date) IS NOT NULL")
-    moves = raw_rows(grid, compared).selectExpr(
+    moves = _reread_rows(grid, compared).selectExpr(
+        "task",
         *_CONTENT,
         "stack(2, previous_run_date, run_date, 1, run_date, next_run_date, -1)"
         " AS (previous_run_date, run_date, delta)",
     )
-    return (
-        moves.where("previous_run_date IS NOT NULL AND run_date IS NOT NULL")
-        .groupBy("workbook_id", "table_name", "run_date", "cells", "previous_run_date")
-        .agg(F.sum("delta").alias("delta"))
-        .where("delta <> 0")
-    )
+    between = moves.where("previous_run_date IS NOT NULL AND run_date IS NOT NULL")
+    change = ("workbook_id", "table_name", "run_date", "cells", "previous_run_date")
+    return _net(_net(between, "task", *change), *change)
 
 
 def record_history(grid: DataFrame, root: str) -> DataFrame:

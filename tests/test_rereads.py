@@ -139,3 +139,17 @@ def test_extraction_of_rows_that_lack_a_key_or_share_a_position(spark, odd_root,
         (1, january(2), 7, "Ana"),
         (1, january(2), 7, "Luz"),
     ]
+
+
+def test_the_change_feed_shuffles_unchanged_entries_once(spark, steady_root, as_if_large):
+    assert 1 <= rows_shuffled(queries.fetch_changes(spark, steady_root)) / (DAYS * ENTRIES) < 1.1
+
+
+def test_the_change_feed_follows_entries_across_lanes_and_months(spark, restless_root, as_if_large):
+    feed = queries.fetch_changes(spark, restless_root)
+    assert_matches_definition(feed, restless_root, "fetch_changes")
+
+
+def test_the_change_feed_of_rows_that_lack_a_key_or_share_a_position(spark, odd_root):
+    feed = queries.fetch_changes(spark, odd_root)
+    assert rows_of(feed, F.get("cells", 0), "delta") == [("Ana", 1), ("Eva", -1), ("Luz", 1)]
